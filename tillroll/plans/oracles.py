@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+Filled in per query module; collected here for callers that want them all.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
