@@ -7,6 +7,10 @@ from oracle import assert_same
 from tillroll.plans import sales, sales_sql
 
 CASES = {
+    "normalize_column_names": sales_sql.NORMALIZE_COLUMN_NAMES_SQL,
+    "validate_extract_header": sales_sql.VALIDATE_EXTRACT_HEADER_SQL,
+    "profile_types": sales_sql.PROFILE_TYPES_SQL,
+    "profile_preview": sales_sql.PROFILE_PREVIEW_SQL,
     "read_raw_extract": sales_sql.READ_RAW_EXTRACT_SQL,
     "parse_dates_dayfirst": sales_sql.PARSE_DATES_DAYFIRST_SQL,
     "drop_duplicate_rows": sales_sql.DROP_DUPLICATE_ROWS_SQL,

@@ -196,3 +196,25 @@ FITTED_TREND_FORECAST_SQL = _with(f"""
 SELECT (anchor + i::INT)::DATE AS date,
        {_r2("a + b * datediff('day', f, (anchor + i::INT)::DATE)")} AS trend_revenue
 FROM fit, bounds, range(1, 61) t(i) WHERE n >= 2""")
+
+NORMALIZE_COLUMN_NAMES_SQL = """SELECT ordinal_position::INT AS position, column_name AS raw_name,
+    replace(replace(lower(trim(column_name)), ' ', '_'), '-', '_') AS name
+  FROM information_schema.columns WHERE table_name = 'store_order_lines'"""
+VALIDATE_EXTRACT_HEADER_SQL = """WITH names AS (
+    SELECT replace(replace(lower(trim(column_name)), ' ', '_'), '-', '_') AS name
+    FROM information_schema.columns WHERE table_name = 'store_order_lines')
+  SELECT need AS "column", (SELECT count(*) FROM names WHERE name = need) = 1 AS present
+  FROM (VALUES ('order_id'), ('order_date'), ('ship_date'), ('ship_mode'), ('segment'), ('region'),
+               ('category'), ('sales')) t(need)"""
+_WHOLE = "[+-]?[0-9]+"
+PROFILE_TYPES_SQL = f"WITH {RAW_CTE} " + " UNION ALL ".join(
+    ["SELECT 1 AS position, 'row_id' AS \"column\", 'bigint' AS type"]
+    + [f"""SELECT {i + 2}, '{c}', CASE
+         WHEN count({c}) > 0 AND bool_and(regexp_full_match({c}, '{_WHOLE}') AND try_cast({c} AS BIGINT) IS NOT NULL)
+                FILTER (WHERE {c} IS NOT NULL) THEN 'bigint'
+         WHEN coalesce(bool_and(regexp_full_match({c}, '{_NUMBER}')), true) THEN 'double'
+         ELSE 'string' END FROM raw""" for i, c in enumerate(_TEXT)])
+_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ("row_id",) + _TEXT)
+PROFILE_PREVIEW_SQL = f"""WITH {RAW_CTE}
+  SELECT row_number() OVER (ORDER BY {_ORDER})::INT AS row_number, *
+  FROM (SELECT * FROM raw ORDER BY {_ORDER} LIMIT 5)"""
