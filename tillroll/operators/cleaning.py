@@ -92,16 +92,23 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return finish(drop_duplicate_rows(conform(raw)))
 
 
-def audit_counts(copies: DataFrame) -> DataFrame:
-    """Cleaning counts from the distinct rows and their copy counts."""
+def audit_measures() -> dict[str, Column]:
+    """Aggregates over the distinct rows and their copy counts giving the
+    cleaning counts: rows in, repeats dropped, rows lacking a required value,
+    rows kept."""
     n = F.col(COPIES)
     missing = lacks_required()
-    return copies.agg(
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("rows_in"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("duplicates_dropped"),
-        F.count_if(missing).cast("bigint").alias("missing_dropped"),
-        F.count_if(~missing).cast("bigint").alias("rows_out"),
-    )
+    return {
+        "rows_in": F.coalesce(F.sum(n), F.lit(0)).cast("bigint"),
+        "duplicates_dropped": F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint"),
+        "missing_dropped": F.count_if(missing).cast("bigint"),
+        "rows_out": F.count_if(~missing).cast("bigint"),
+    }
+
+
+def audit_counts(copies: DataFrame) -> DataFrame:
+    """Cleaning counts from the distinct rows and their copy counts."""
+    return copies.agg(*[c.alias(name) for name, c in audit_measures().items()])
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

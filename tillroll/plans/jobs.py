@@ -4,7 +4,8 @@
 table, the quarantine table and the audit counts from that one result.
 ``forecast_exports_job`` fixes one anchor date for all of its exports, reads
 only the trailing window of the clean table (a literal date filter that
-reaches the Parquet scan, and month partitions that are pruned), and reduces
+reaches the Parquet scan; the clean table is written sorted by order date
+inside each file, so row-group statistics let the scan skip older rows), and reduces
 the window in one pass to a small cube of (date, region, category) partial
 sums; the daily history, the month x category table and the region summary
 are all rolled up from that cube. ``daily_refresh`` runs both and publishes
@@ -18,7 +19,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,12 +45,7 @@ CLEAN_SCHEMA = T.StructType(
         T.StringType(), T.BooleanType(), T.IntegerType(), T.StringType(), T.StringType()))]
 )
 CLEAN_COLUMNS = tuple(f.name for f in CLEAN_SCHEMA.fields)
-# The clean table is stored in one folder per order month, so a date window
-# reads only the months it covers.
-CLEAN_PARTITIONS = ("year", "month_num")
 
-AUDIT_SCHEMA = T.StructType([T.StructField(c, T.LongType(), False) for c in
-                             ("rows_in", "duplicates_dropped", "missing_dropped", "rows_out")])
 QUARANTINE_SCHEMA = T.StructType([T.StructField("row_id", T.LongType(), True),
                                   T.StructField("reason", T.StringType(), False)])
 
@@ -79,7 +77,13 @@ EXPORTS = {
 
 
 def write_clean_table(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").partitionBy(*CLEAN_PARTITIONS).parquet(path)
+    """Write the clean table with each file sorted by order date.
+
+    The sort is local to each task (no shuffle). Parquet keeps min and max
+    order dates per row group, so a filter on a recent date range skips the
+    row groups of older dates in every file.
+    """
+    df.sortWithinPartitions("order_date").write.mode("errorifexists").parquet(path)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
@@ -95,29 +99,37 @@ def write_export(df: DataFrame, path: str) -> None:
 class CleanOutputs:
     clean: str
     quarantine: str
-    audit: str
+    audit: dict
 
 
 def clean_sales_job(spark: SparkSession, raw: DataFrame, run: Run) -> CleanOutputs:
-    """Write the clean sales table, the quarantine table and the audit counts."""
-    tables = ("clean_sales", "quarantine", "cleaning_audit")
-    done = {t: run.finished(t) for t in tables}
-    if all(done.values()):
-        run.tables.update(done)
-        return CleanOutputs(*(done[t] for t in tables))
+    """Write the clean sales table and the quarantine table; note the audit counts.
+
+    The distinct rows are computed once and kept (memory, then disk) for the
+    three consumers. The audit counts are observed while the clean table is
+    written, in the same stage, so they cost no extra pass.
+    """
+    clean_path, quarantine_path = run.finished("clean_sales"), run.finished("quarantine")
+    audit = run.noted("cleaning_audit")
+    if clean_path and quarantine_path and audit:
+        run.tables.update(clean_sales=clean_path, quarantine=quarantine_path)
+        return CleanOutputs(clean_path, quarantine_path, audit)
     copies = cleaning.count_copies(cleaning.conform(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean = cleaning.finish(copies.drop(cleaning.COPIES)).select(*CLEAN_COLUMNS)
-        clean_path = run.write("clean_sales", clean, write_clean_table)
+        observed = Observation("cleaning_audit")
+        counted = copies.observe(observed, *[c.alias(n) for n, c in cleaning.audit_measures().items()])
+        clean = cleaning.finish(counted.drop(cleaning.COPIES)).select(*CLEAN_COLUMNS)
+        if clean_path is None:
+            clean_path = run.write("clean_sales", clean, write_clean_table)
+            audit = {k: int(v or 0) for k, v in observed.get.items()}
+        elif audit is None:
+            audit = cleaning.audit_counts(copies).first().asDict()
+        run.note("cleaning_audit", audit)
         quarantine_path = run.write("quarantine", cleaning.quarantine_rows(copies))
-        counts = cleaning.audit_counts(copies).first()
-        audit = spark.createDataFrame([tuple(counts)], AUDIT_SCHEMA)
-        audit_path = run.write("cleaning_audit", audit.coalesce(1))
     finally:
         copies.unpersist()
-    log.info("cleaning: %s rows in, %s repeats dropped, %s lacking a required value, %s kept",
-             *tuple(counts))
-    return CleanOutputs(clean_path, quarantine_path, audit_path)
+    log.info("cleaning audit: %s", audit)
+    return CleanOutputs(clean_path, quarantine_path, audit)
 
 
 def window_cube(window: DataFrame) -> DataFrame:
@@ -165,21 +177,23 @@ def forecast_exports_job(spark: SparkSession, clean: DataFrame, run: Run, as_of:
     anchor = as_of or timeseries.anchor_date(clean)
     if anchor is None:
         outputs = {name: spark.createDataFrame([], schema) for name, schema in EXPORTS.items()}
-        return {name: run.write(name, df, write_export) for name, df in outputs.items()}
+        return write_exports(run, outputs)
     cutoff = timeseries.cutoff_date(anchor)
-    month_index = F.col("year") * 12 + F.col("month_num")
-    window = clean.filter(
-        (F.col("order_date") >= F.lit(cutoff)) & (F.col("order_date") <= F.lit(anchor))
-        & (month_index >= F.lit(cutoff.year * 12 + cutoff.month))
-    )
+    window = clean.filter((F.col("order_date") >= F.lit(cutoff)) & (F.col("order_date") <= F.lit(anchor)))
     cube = window_cube(window).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        outputs = exports_from_cube(cube, anchor)
-        return {name: run.write(name, df.coalesce(1), write_export) for name, df in outputs.items()}
+        return write_exports(run, exports_from_cube(cube, anchor))
     finally:
         cube.unpersist()
 
 
+def write_exports(run: Run, outputs: dict[str, DataFrame]) -> dict[str, str]:
+    """Write the small export tables as concurrent Spark jobs, one file each."""
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = {name: pool.submit(run.write, name, df.coalesce(1), write_export) for name, df in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_csv(spark, path, EXPORTS[name])
 

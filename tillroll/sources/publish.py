@@ -61,6 +61,7 @@ class Run:
         self.root = root.rstrip("/")
         self.run_id = run_id or new_run_id()
         self.tables: dict[str, str] = {}
+        self.notes: dict[str, dict] = {}
 
     def finished(self, table: str) -> str | None:
         """Folder of a finished attempt at a table of this run, if any."""
@@ -81,9 +82,30 @@ class Run:
         self.tables[table] = folder
         return folder
 
+    def note(self, name: str, facts: dict) -> None:
+        """Small facts about the run (such as row counts) kept in its manifest,
+        and in a file beside its tables so a restarted run can find them."""
+        self.notes[name] = facts
+        hidden, fs = _fs(self.spark, f"{self.root}/runs/{self.run_id}/_notes/.{uuid.uuid4().hex}")
+        out = fs.create(hidden, False)
+        out.write(bytearray(json.dumps(facts, sort_keys=True).encode("utf-8")))
+        out.close()
+        final, _ = _fs(self.spark, f"{self.root}/runs/{self.run_id}/_notes/{name}.json")
+        if not fs.exists(final):
+            fs.rename(hidden, final)
+
+    def noted(self, name: str) -> dict | None:
+        """Facts noted by this run, or by an earlier attempt at it."""
+        if name in self.notes:
+            return self.notes[name]
+        text = _read_text(self.spark, f"{self.root}/runs/{self.run_id}/_notes/{name}.json")
+        if text is not None:
+            self.notes[name] = json.loads(text)
+        return self.notes.get(name)
+
     def commit(self) -> None:
         """Make every table written so far visible at once."""
-        body = json.dumps({"run_id": self.run_id, "tables": self.tables}, sort_keys=True)
+        body = json.dumps({"run_id": self.run_id, "tables": self.tables, "notes": self.notes}, sort_keys=True)
         hidden, fs = _fs(self.spark, f"{self.root}/_commits/.{uuid.uuid4().hex}")
         out = fs.create(hidden, False)
         out.write(bytearray(body.encode("utf-8")))
@@ -93,12 +115,10 @@ class Run:
             raise OSError(f"could not commit run {self.run_id} under {self.root}")
 
 
-def latest_manifest(spark: SparkSession, root: str) -> dict | None:
-    """The newest committed manifest under a root, or None."""
-    names = [n for n in _list_names(spark, f"{root.rstrip('/')}/_commits") if n.endswith(".json")]
-    if not names:
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
         return None
-    p, fs = _fs(spark, f"{root.rstrip('/')}/_commits/{names[-1]}")
     stream = fs.open(p)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -110,7 +130,15 @@ def latest_manifest(spark: SparkSession, root: str) -> dict | None:
             line = reader.readLine()
     finally:
         stream.close()
-    return json.loads("\n".join(lines))
+    return "\n".join(lines)
+
+
+def latest_manifest(spark: SparkSession, root: str) -> dict | None:
+    """The newest committed manifest under a root, or None."""
+    names = [n for n in _list_names(spark, f"{root.rstrip('/')}/_commits") if n.endswith(".json")]
+    if not names:
+        return None
+    return json.loads(_read_text(spark, f"{root.rstrip('/')}/_commits/{names[-1]}"))
 
 
 def published_path(spark: SparkSession, root: str, table: str) -> str:
