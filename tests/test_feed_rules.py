@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.streaming.feed import FEED_SCHEMA, classify
-from tillroll.streaming.ingest import FeedTables, ingest_feed
+from tillroll.streaming.ingest import FeedTables, ingest_feed, read_lines
 from tillroll.streaming.upsert import current_lines, merge_changes
 
 BASE = {"row_id": 7, "op": "upsert", "order_id": "OR-1", "order_date": "2024-07-02", "ship_date": "2024-07-04",
@@ -84,11 +84,11 @@ def test_ingest_survives_restart_without_loss_or_repeats(spark, scratch):
     spark.createDataFrame(first, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, "a"))
     tables = FeedTables(os.path.join(scratch, "tables"))
     ingest_feed(spark, feed + "/*", tables)
-    assert spark.read.parquet(tables.lines).count() == 40
+    assert read_lines(spark, tables).count() == 40
     spark.createDataFrame(second, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, "b"))
     ingest_feed(spark, feed + "/*", tables)
     ingest_feed(spark, feed + "/*", tables)
-    lines = spark.read.parquet(tables.lines)
+    lines = read_lines(spark, tables)
     assert lines.count() == 70 and lines.select("msg_id").distinct().count() == 70
 
 

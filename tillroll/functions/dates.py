@@ -10,10 +10,11 @@ DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def parse_day_first(c: Column, what: str = "date") -> Column:
+def parse_day_first(c: Column, what: str = "date", parsed: Column | None = None) -> Column:
     """Parse ``d/M/yyyy`` text to a date. Null stays null; any other text, or a
-    day that does not exist such as 31/02/2024, fails the query."""
-    parsed = F.try_to_date(c, "d/M/yyyy")
+    day that does not exist such as 31/02/2024, fails the query. ``parsed`` may
+    carry ``try_to_date(c, 'd/M/yyyy')`` already computed."""
+    parsed = F.try_to_date(c, "d/M/yyyy") if parsed is None else parsed
     return (
         F.when(c.isNull(), F.lit(None).cast("date"))
         .when(c.rlike(DAY_FIRST) & parsed.isNotNull(), parsed)

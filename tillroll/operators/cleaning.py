@@ -42,8 +42,14 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 
 
 def parse_dates_dayfirst(df: DataFrame, cols: tuple[str, ...] = DATE_COLUMNS) -> DataFrame:
-    """Parse day-first date texts; a text that is not a real date fails the job."""
-    return df.withColumns({c: parse_day_first(F.col(c), c) for c in cols})
+    """Parse day-first date texts; a text that is not a real date fails the job.
+
+    Each text is parsed once into a staging column, then checked.
+    """
+    staged = df.withColumns({f"_parsed_{c}": F.try_to_date(F.col(c), "d/M/yyyy") for c in cols})
+    checked = staged.withColumns(
+        {c: parse_day_first(F.col(c), c, F.col(f"_parsed_{c}")) for c in cols})
+    return checked.drop(*[f"_parsed_{c}" for c in cols])
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

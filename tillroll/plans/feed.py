@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import scratch_dir
 from tillroll.streaming import metrics
-from tillroll.streaming.feed import LINE_SCHEMA, QUARANTINE_SCHEMA, read_feed
-from tillroll.streaming.ingest import FeedTables, await_all, ingest_feed
+from tillroll.streaming.feed import read_feed
+from tillroll.streaming.ingest import FeedTables, await_all, ingest_feed, read_lines, read_quarantine, stream_lines
 from tillroll.streaming.upsert import STATE_SCHEMA, current_lines, read_state, start_upsert_stream
 
 FEED = "line_feed"
@@ -29,17 +29,17 @@ def _ingested(spark: SparkSession, data_dir: str) -> FeedTables:
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LINE_SCHEMA).parquet(_ingested(spark, data_dir).lines)
+    return read_lines(spark, _ingested(spark, data_dir))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(_ingested(spark, data_dir).quarantine)
+    return read_quarantine(spark, _ingested(spark, data_dir))
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed, stream its lines into the keyed state, return current lines."""
     tables = _ingested(spark, data_dir)
-    lines = spark.readStream.schema(LINE_SCHEMA).parquet(tables.lines)
+    lines = stream_lines(spark, tables)
     await_all([start_upsert_stream(lines, tables.state, tables.checkpoint("state"))])
     state = read_state(spark, tables.state)
     return current_lines(state if state is not None else spark.createDataFrame([], STATE_SCHEMA))

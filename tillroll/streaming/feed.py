@@ -62,16 +62,6 @@ ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _kind(v: Column, field: str) -> Column:
-    """JSON type of a payload field: null when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-
-
-def _absent(v: Column, field: str) -> Column:
-    k = _kind(v, field)
-    return k.isNull() | (k == "VOID")
-
-
 def _is_integer(k: Column) -> Column:
     return k.isin(*_INTEGER_KINDS)
 
@@ -80,52 +70,71 @@ def _is_number(k: Column) -> Column:
     return _is_integer(k) | k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")
 
 
-def _text(v: Column, field: str) -> Column:
-    return F.variant_get(v, f"$.{field}", "string")
+_FIELDS = ("row_id", "op", "updated_at", "order_date", "sales", "region", "category", "ship_date",
+           "discount", *OPTIONAL_TEXT)
+_TEXT_FIELDS = ("op", "updated_at", "order_date", "ship_date", "region", "category", *OPTIONAL_TEXT)
 
 
-def _utc_time(s: Column) -> Column:
-    return F.when(s.rlike(ISO_UTC), s.try_cast("timestamp"))
+def classify(feed: DataFrame) -> DataFrame:
+    """Add the parsed payload fields and ``reason`` (null for a valid message).
 
+    The work is staged in projections so that each payload is parsed once and
+    each field is looked up once: the JSON type of every field (``k_<field>``:
+    null when absent, 'VOID' for JSON null) and its text, then the checks.
+    """
+    parsed = feed.select("*", F.try_parse_json(F.col("payload")).alias("_v"))
+    v = F.col("_v")
+    kinds = parsed.select(
+        *feed.columns,
+        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_object"),
+        *[F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"k_{f}") for f in _FIELDS],
+        *[F.try_variant_get(v, f"$.{f}", "string").alias(f"s_{f}") for f in _TEXT_FIELDS],
+        F.try_variant_get(v, "$.row_id", "bigint").alias("v_row_id"),
+        F.try_variant_get(v, "$.sales", "double").alias("v_sales"),
+        F.try_variant_get(v, "$.discount", "double").alias("v_discount"),
+    )
 
-def classify(feed: DataFrame) -> DataFrame:
-    """Add the parsed payload fields and ``reason`` (null for a valid message)."""
-    v = F.try_parse_json(F.col("payload"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    op = F.when(_kind(v, "op") == "STRING", _text(v, "op"))
-    upsert = F.coalesce(op == "upsert", F.lit(False))
-
-    required = ["row_id", "op", "updated_at"]
-    upsert_required = ["order_date", "sales", "region", "category"]
-    missing = F.lit(False)
-    for f in required:
-        missing = missing | _absent(v, f)
-    for f in upsert_required:
-        missing = missing | (upsert & _absent(v, f))
+    def k(f: str) -> Column:
+        return F.col(f"k_{f}")
+
+    def text(f: str) -> Column:
+        return F.when(k(f) == "STRING", F.col(f"s_{f}"))
 
-    updated = _utc_time(F.when(_kind(v, "updated_at") == "STRING", _text(v, "updated_at")))
-    order_date = parse_iso_date(F.when(_kind(v, "order_date") == "STRING", _text(v, "order_date")))
-    ship_date = parse_iso_date(F.when(_kind(v, "ship_date") == "STRING", _text(v, "ship_date")))
+    def absent(f: str) -> Column:
+        return k(f).isNull() | (k(f) == "VOID")
 
+    values = kinds.select(
+        "*",
+        text("op").alias("v_op"),
+        F.coalesce(text("op") == "upsert", F.lit(False)).alias("v_upsert"),
+        F.when(text("updated_at").rlike(ISO_UTC), text("updated_at").try_cast("timestamp")).alias("v_updated_at"),
+        parse_iso_date(text("order_date")).alias("v_order_date"),
+        parse_iso_date(text("ship_date")).alias("v_ship_date"),
+    )
+    upsert = F.col("v_upsert")
+    missing = F.lit(False)
+    for f in ("row_id", "op", "updated_at"):
+        missing = missing | absent(f)
+    for f in ("order_date", "sales", "region", "category"):
+        missing = missing | (upsert & absent(f))
     bad = (
-        ~_is_integer(_kind(v, "row_id"))
-        | ~F.coalesce(op.isin("upsert", "delete"), F.lit(False))
-        | updated.isNull()
+        ~_is_integer(k("row_id"))
+        | ~F.coalesce(F.col("v_op").isin("upsert", "delete"), F.lit(False))
+        | F.col("v_updated_at").isNull()
     )
     upsert_bad = (
-        order_date.isNull()
-        | ~_is_number(_kind(v, "sales"))
-        | (_kind(v, "region") != "STRING")
-        | (_kind(v, "category") != "STRING")
-        | (~_absent(v, "ship_date") & ship_date.isNull())
-        | (~_absent(v, "discount") & ~F.coalesce(_is_number(_kind(v, "discount")), F.lit(False)))
+        F.col("v_order_date").isNull()
+        | ~_is_number(k("sales"))
+        | (k("region") != "STRING")
+        | (k("category") != "STRING")
+        | (~absent("ship_date") & F.col("v_ship_date").isNull())
+        | (~absent("discount") & ~F.coalesce(_is_number(k("discount")), F.lit(False)))
     )
     for f in OPTIONAL_TEXT:
-        upsert_bad = upsert_bad | (~_absent(v, f) & (_kind(v, f) != "STRING"))
+        upsert_bad = upsert_bad | (~absent(f) & (k(f) != "STRING"))
     bad = bad | (upsert & F.coalesce(upsert_bad, F.lit(True)))
-
     reason = (
-        F.when(~is_object, "not_json")
+        F.when(~F.col("_object"), "not_json")
         .when(missing, "missing_field")
         .when(F.coalesce(bad, F.lit(True)), "bad_value")
     )
@@ -133,22 +142,22 @@ def classify(feed: DataFrame) -> DataFrame:
     def only_upsert(c: Column) -> Column:
         return F.when(upsert, c)
 
-    return feed.select(
+    return values.select(
         *LOG_COLUMNS, "payload",
-        F.try_variant_get(v, "$.row_id", "bigint").alias("row_id"),
-        op.alias("op"),
-        only_upsert(_text(v, "order_id")).alias("order_id"),
-        only_upsert(order_date).alias("order_date"),
-        only_upsert(ship_date).alias("ship_date"),
-        only_upsert(_text(v, "ship_mode")).alias("ship_mode"),
-        only_upsert(_text(v, "customer_id")).alias("customer_id"),
-        only_upsert(_text(v, "segment")).alias("segment"),
-        only_upsert(_text(v, "region")).alias("region"),
-        only_upsert(_text(v, "category")).alias("category"),
-        only_upsert(_text(v, "product_id")).alias("product_id"),
-        only_upsert(F.try_variant_get(v, "$.sales", "double")).alias("sales"),
-        only_upsert(F.try_variant_get(v, "$.discount", "double")).alias("discount"),
-        updated.alias("updated_at"),
+        F.col("v_row_id").alias("row_id"),
+        F.col("v_op").alias("op"),
+        only_upsert(text("order_id")).alias("order_id"),
+        only_upsert(F.col("v_order_date")).alias("order_date"),
+        only_upsert(F.col("v_ship_date")).alias("ship_date"),
+        only_upsert(text("ship_mode")).alias("ship_mode"),
+        only_upsert(text("customer_id")).alias("customer_id"),
+        only_upsert(text("segment")).alias("segment"),
+        only_upsert(text("region")).alias("region"),
+        only_upsert(text("category")).alias("category"),
+        only_upsert(text("product_id")).alias("product_id"),
+        only_upsert(F.col("v_sales")).alias("sales"),
+        only_upsert(F.col("v_discount")).alias("discount"),
+        F.col("v_updated_at").alias("updated_at"),
         reason.alias("reason"),
     )
 

@@ -1,12 +1,14 @@
-"""Structured Streaming jobs that land the message feed in tables.
-
-Two queries share the parsing code: one appends each valid message once to
-the line table, the other each invalid message once to the quarantine table.
-Both deduplicate by message id with a watermark on arrival time, and both
-write through Spark's file sink, whose commit log together with the query
-checkpoint makes the output exactly-once: a query stopped at any point and
-started again with the same checkpoint neither loses nor repeats a message,
-whatever the batch boundaries.
+"""The Structured Streaming job that lands the message feed.
+
+One query deduplicates the feed by message id (with a watermark on arrival
+time), validates each message once and appends it to a landing table
+partitioned by ``status``: 'valid' rows carry the parsed line fields and
+'invalid' rows the payload as delivered and the reason. The line table and the
+quarantine table are the two partitions, read with partition pruning. The
+query writes through Spark's file sink, whose commit log together with the
+query checkpoint makes the output exactly-once: stopped at any point and
+started again with the same checkpoint, it neither loses nor repeats a
+message, whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -14,9 +16,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.streaming.feed import classify, distinct_messages, read_feed_stream, rejected_messages, valid_lines
+from tillroll.streaming.feed import (
+    LINE_COLUMNS, LINE_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, classify, distinct_messages,
+    read_feed_stream,
+)
+
+LANDING_COLUMNS = (*LINE_COLUMNS, "payload", "reason")
+LANDING_SCHEMA = T.StructType(
+    list(LINE_SCHEMA.fields)
+    + [QUARANTINE_SCHEMA["payload"], QUARANTINE_SCHEMA["reason"], T.StructField("status", T.StringType(), True)]
+)
 
 
 @dataclass
@@ -26,12 +39,8 @@ class FeedTables:
     root: str
 
     @property
-    def lines(self) -> str:
-        return f"{self.root}/lines"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def landing(self) -> str:
+        return f"{self.root}/landing"
 
     @property
     def state(self) -> str:
@@ -41,26 +50,30 @@ class FeedTables:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet").outputMode("append")
-        .option("path", path).option("checkpointLocation", checkpoint).queryName(name)
+def landing_rows(classified: DataFrame) -> DataFrame:
+    """Valid messages without their payload text; invalid ones with it."""
+    valid = F.col("reason").isNull()
+    return classified.select(
+        *LINE_COLUMNS,
+        F.when(~valid, F.col("payload")).alias("payload"),
+        "reason",
+        F.when(valid, "valid").otherwise("invalid").alias("status"),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
 
 def start_feed_ingest(spark: SparkSession, feed_folder: str, tables: FeedTables, available_now: bool = True,
                       delay: str = "6 hours", file_pattern: str | None = None,
-                      files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start the line and quarantine queries over the feed files in ``feed_folder``."""
+                      files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start landing the feed files in ``feed_folder``."""
     source = read_feed_stream(spark, feed_folder, file_pattern, files_per_trigger)
-    parsed = classify(distinct_messages(source, delay))
-    return [
-        _sink(valid_lines(parsed), tables.lines, tables.checkpoint("lines"), available_now, "feed_lines"),
-        _sink(rejected_messages(parsed), tables.quarantine, tables.checkpoint("quarantine"), available_now,
-              "feed_quarantine"),
-    ]
+    writer = (
+        landing_rows(classify(distinct_messages(source, delay)))
+        .writeStream.format("parquet").outputMode("append").partitionBy("status")
+        .option("path", tables.landing).option("checkpointLocation", tables.checkpoint("landing"))
+        .queryName("feed_landing")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -75,5 +88,23 @@ def await_all(queries: list[StreamingQuery]) -> None:
 def ingest_feed(spark: SparkSession, feed_folder: str, tables: FeedTables, delay: str = "6 hours",
                 file_pattern: str | None = None) -> None:
     """Process every feed file present now, then stop."""
-    await_all(start_feed_ingest(spark, feed_folder, tables, available_now=True, delay=delay,
-                                file_pattern=file_pattern))
+    await_all([start_feed_ingest(spark, feed_folder, tables, available_now=True, delay=delay,
+                                 file_pattern=file_pattern)])
+
+
+def read_lines(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The line table: one row per valid message."""
+    return (spark.read.schema(LANDING_SCHEMA).parquet(tables.landing)
+            .filter(F.col("status") == "valid").select(*LINE_COLUMNS))
+
+
+def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The quarantine table: one row per invalid message, with its reason."""
+    return (spark.read.schema(LANDING_SCHEMA).parquet(tables.landing)
+            .filter(F.col("status") == "invalid").select(*QUARANTINE_COLUMNS))
+
+
+def stream_lines(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The line table as a stream of newly landed valid messages."""
+    return (spark.readStream.schema(LANDING_SCHEMA).parquet(tables.landing)
+            .filter(F.col("status") == "valid").select(*LINE_COLUMNS))
