@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.money import exact_mean, round_cents
+from tillroll.functions.money import CENTS, exact_mean, round_cents
 from tillroll.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, is_missing_token
 from tillroll.operators.ranking import number_rows
 
@@ -90,30 +90,35 @@ def profile_describe(clean: DataFrame, col: str = "sales") -> DataFrame:
     """count, mean, sample std, min, exact quartiles (linear interpolation) and
     max, rounded to cents.
 
-    Values are first counted per distinct amount (a distributed aggregation),
-    and the quartiles are taken from those (value, count) pairs, so the final
-    step holds one entry per distinct amount rather than one per row.
+    One pass over the lines counts each distinct amount (a distributed
+    aggregation with map-side combining); everything else comes from those
+    (amount, count) pairs, so the final step holds one entry per distinct
+    amount rather than one per row. The standard deviation uses exact decimal
+    sums of the amounts and their squares, so it suffers no cancellation.
     """
     v = F.col(col)
     per_value = clean.filter(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("k"))
-    quartiles = per_value.agg(
-        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("k")).alias("q"))
-    stats = clean.agg(
-        F.count(v).alias("count"),
-        exact_mean(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
+    amount = F.col("v").try_cast(CENTS)
+    k = F.col("k")
+    moments = per_value.agg(
+        F.coalesce(F.sum(k), F.lit(0)).alias("count"),
+        F.sum(amount * k).alias("s1"),
+        F.sum(amount * amount * k).alias("s2"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), k).alias("q"),
     )
-    q = quartiles.scalar()
-    return stats.select(
-        "count",
-        round_cents("mean").alias("mean"),
-        round_cents("std").alias("std"),
+    n = F.col("count")
+    variance = F.when(n > 1, (n * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
+                      / (n.cast("double") * (n - 1).cast("double")))
+    return moments.select(
+        F.col("count").cast("bigint").alias("count"),
+        round_cents(F.col("s1").cast("double") / n).alias("mean"),
+        round_cents(F.sqrt(variance)).alias("std"),
         round_cents("min").alias("min"),
-        round_cents(q[0]).alias("p25"),
-        round_cents(q[1]).alias("p50"),
-        round_cents(q[2]).alias("p75"),
+        round_cents(F.col("q")[0]).alias("p25"),
+        round_cents(F.col("q")[1]).alias("p50"),
+        round_cents(F.col("q")[2]).alias("p75"),
         round_cents("max").alias("max"),
     )
 
