@@ -84,6 +84,16 @@ def conform(raw: DataFrame) -> DataFrame:
     return parse_dates_dayfirst(normalize_column_names(raw))
 
 
+def latest_order_date(raw: DataFrame) -> Column:
+    """The latest order date of the clean sales, as a scalar subquery.
+
+    Repeated rows do not change a maximum, so it is taken over the parsed rows
+    that have every required value, without the repeated-row shuffle: each
+    task reads four columns and sends one value.
+    """
+    return conform(raw).filter(~lacks_required()).agg(F.max("order_date")).scalar()
+
+
 def finish(distinct_rows: DataFrame) -> DataFrame:
     """Steps 4 and 5 and the derived columns, on rows already made distinct."""
     kept = distinct_rows.filter(~lacks_required())

@@ -166,10 +166,15 @@ def profile_date_range(clean: DataFrame, col: str = "order_date") -> DataFrame:
     return clean.agg(lo.alias("earliest"), hi.alias("latest"), F.datediff(hi, lo).alias("span_days"))
 
 
-def approx_distinct_values(clean: DataFrame, cols: tuple[str, ...] = APPROX_COLUMNS, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-null values per column (HyperLogLog++), within
-    about ``rsd`` relative error, in bounded memory."""
-    wide = clean.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
+def approx_distinct_values(clean: DataFrame, cols: tuple[str, ...] = APPROX_COLUMNS, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-null values per column, in bounded memory.
+
+    Each column gets a HyperLogLog sketch of 2**``lg_k`` buckets (about
+    1.04 / sqrt(2**lg_k) relative standard error: 0.8% by default). Sketches
+    are merged across tasks as compact binary buffers, and small counts are
+    kept as exact lists of hashes until they outgrow them.
+    """
+    wide = clean.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(c) for c in cols])
     return _long_form(wide, list(cols), "approx_distinct").select("column", F.col("approx_distinct").cast("bigint"))
 
 

@@ -44,22 +44,20 @@ def cutoff_date(anchor: dt.date, months: int = WINDOW_MONTHS) -> dt.date:
     return dt.date(y, m, min(anchor.day, last))
 
 
-def _anchor(clean: DataFrame, as_of: dt.date | None, col: str) -> Column:
-    if as_of is not None:
-        return F.lit(as_of)
-    return clean.agg(F.max(col)).scalar()
-
-
 def trailing_months(clean: DataFrame, months: int = WINDOW_MONTHS, col: str = "order_date",
-                    as_of: dt.date | None = None) -> DataFrame:
+                    as_of: dt.date | None = None, anchor: Column | None = None) -> DataFrame:
     """Rows on or after the anchor minus ``months`` calendar months (inclusive).
 
-    Without ``as_of`` the anchor is a scalar subquery: Spark computes the one
+    The anchor is ``as_of`` when given (a literal cutoff, pushed to the scan),
+    else ``anchor`` (for example ``cleaning.latest_order_date``), else the
+    latest date in ``clean`` as a scalar subquery: Spark computes the one
     maximum first and then filters, with no join.
     """
     if as_of is not None:
         return clean.filter(F.col(col) >= F.lit(cutoff_date(as_of, months)))
-    return clean.filter(F.col(col) >= F.add_months(_anchor(clean, None, col), -months))
+    if anchor is None:
+        anchor = clean.agg(F.max(col)).scalar()
+    return clean.filter(F.col(col) >= F.add_months(anchor, -months))
 
 
 def daily_totals(window: DataFrame, date_col: str = "order_date", by: tuple[str, ...] = ()) -> DataFrame:

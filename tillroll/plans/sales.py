@@ -33,7 +33,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.trailing_months(clean(spark, data_dir))
+    return timeseries.trailing_months(clean(spark, data_dir), anchor=_anchor(spark, data_dir))
 
 
 def _dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,11 +192,11 @@ def history_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _anchor(spark: SparkSession, data_dir: str):
-    return clean(spark, data_dir).agg(F.max("order_date")).scalar()
+    return cleaning.latest_order_date(raw_extract(spark, data_dir))
 
 
 def future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    anchor = clean(spark, data_dir).agg(F.max("order_date").alias("anchor"))
+    anchor = spark.range(1).select(_anchor(spark, data_dir).alias("anchor"))
     return anchor.filter(F.col("anchor").isNotNull()).select(
         F.explode(timeseries.future_dates(F.col("anchor"))).alias("d")).select("d.day_number", "d.date")
 
