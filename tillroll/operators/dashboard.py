@@ -43,11 +43,17 @@ def forecast_part(series: DataFrame) -> DataFrame:
     return series.filter(~is_history())
 
 
+def split_parts(series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(history rows, forecast rows) of the series."""
+    return history_part(series), forecast_part(series)
+
+
 def in_range(start: dt.date | None, end: dt.date | None) -> Column:
-    """Inclusive date range; with either bound missing every row passes."""
+    """Inclusive date range; with either bound missing every row passes. A
+    row without a date is outside any range."""
     if start is None or end is None:
         return F.lit(True)
-    return F.col("date").between(F.lit(start), F.lit(end))
+    return F.coalesce(F.col("date").between(F.lit(start), F.lit(end)), F.lit(False))
 
 
 def date_range_filter(series: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
@@ -57,18 +63,19 @@ def date_range_filter(series: DataFrame, start: dt.date | None = None, end: dt.d
 
 def trend_series(series: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Long table (scope, date, series, value) for a trend chart: revenue and
-    moving average of the filtered history, and the whole forecast."""
-    hist = date_range_filter(series, start, end)
-    parts = [
-        hist.select("scope", "date", F.lit(name).alias("series"), F.col(col).alias("value"))
-        for name, col in TREND_SERIES
-    ]
-    name, col = FORECAST_SERIES
-    parts.append(forecast_part(series).select("scope", "date", F.lit(name).alias("series"), F.col(col).alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("date").isNotNull() & F.col("value").isNotNull())
+    moving average of the filtered history, and the whole forecast.
+
+    One scan: each row expands to the series it contributes to.
+    """
+    def point(name: str, col: str) -> Column:
+        return F.struct(F.lit(name).alias("series"), F.col(col).alias("value"))
+
+    history = F.array(*[point(name, col) for name, col in TREND_SERIES])
+    forecast = F.array(point(*FORECAST_SERIES))
+    chosen = F.when(is_history() & in_range(start, end), history).when(~is_history(), forecast)
+    points = series.select("scope", "date", F.explode(chosen).alias("p"))
+    return points.select("scope", "date", "p.series", "p.value").filter(
+        F.col("date").isNotNull() & F.col("value").isNotNull())
 
 
 def daily_order_volume(series: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:

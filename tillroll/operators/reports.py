@@ -51,14 +51,22 @@ def monthly_order_volume(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"))
 
 
+def sort_by_total(df: DataFrame, key: str, total: str = "total_sales", ascending: bool = True,
+                  name: str = "position") -> DataFrame:
+    """Number rows 1 to n by ``total`` (ascending or descending); equal totals
+    are ordered by ``key`` in code-point order."""
+    by_total = F.col(total).asc() if ascending else F.col(total).desc()
+    return number_rows(df, [], [by_total, F.col(key).asc_nulls_first()], name)
+
+
 def category_totals_sorted(totals: DataFrame) -> DataFrame:
     """Category totals numbered from the smallest total; ties by category."""
-    return number_rows(totals, [], [F.col("total_sales").asc(), F.col("category").asc_nulls_first()], "position")
+    return sort_by_total(totals, "category", ascending=True)
 
 
 def region_totals_sorted(regions: DataFrame) -> DataFrame:
     """Region summaries numbered from the largest total; ties by region."""
-    return number_rows(regions, [], [F.col("total_sales").desc(), F.col("region").asc_nulls_first()], "position")
+    return sort_by_total(regions, "region", ascending=False)
 
 
 def quarterly_revenue(clean: DataFrame) -> DataFrame:

@@ -172,6 +172,18 @@ def exports_from_cube(cube: DataFrame, anchor: dt.date) -> dict[str, DataFrame]:
     }
 
 
+def forecast_tables(clean: DataFrame, as_of: dt.date | None = None) -> dict[str, DataFrame]:
+    """The five export tables of clean sales as lazy DataFrames (empty
+    without clean rows), for callers that write or combine them themselves."""
+    anchor = as_of or timeseries.anchor_date(clean)
+    if anchor is None:
+        spark = clean.sparkSession
+        return {name: spark.createDataFrame([], schema) for name, schema in EXPORTS.items()}
+    window = clean.filter((F.col("order_date") >= F.lit(timeseries.cutoff_date(anchor)))
+                          & (F.col("order_date") <= F.lit(anchor)))
+    return exports_from_cube(window_cube(window), anchor)
+
+
 def forecast_exports_job(spark: SparkSession, clean: DataFrame, run: Run, as_of: dt.date | None = None) -> dict[str, str]:
     """Write the history, forecast, combined, month x category and region exports."""
     anchor = as_of or timeseries.anchor_date(clean)

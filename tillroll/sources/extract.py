@@ -62,11 +62,13 @@ def read_raw_extract(spark: SparkSession, path: str, schema: T.StructType = RAW_
     return null_tokens(spark.read.schema(schema).parquet(path))
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered CSV extract with every column as text, tokens as nulls.
+def read_raw_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Read a headered CSV extract, tokens as nulls.
 
-    Quotes are doubled inside quoted fields, as spreadsheet tools write them.
-    Headers are kept as written; rename them with ``normalize_columns``.
+    Every column is read as text; with ``infer`` each column is then cast to
+    the type its values support (see ``infer_types``). Quotes are doubled
+    inside quoted fields, as spreadsheet tools write them. Headers are kept as
+    written; rename them with ``normalize_columns``.
     """
     header = (
         spark.read.option("header", True).option("escape", '"')
@@ -81,7 +83,21 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    return null_tokens(df)
+    df = null_tokens(df)
+    return infer_types(df) if infer else df
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Cast each text column to 'bigint' or 'double' when all of its values are
+    whole or decimal numbers, as one distributed pass over the data decides."""
+    from tillroll.operators.profiling import profile_types
+
+    kinds = {r["column"]: r["type"] for r in profile_types(df).collect()}
+    return df.select(*[
+        F.col(f"`{c}`").cast(kinds[c]).alias(c) if kinds.get(c) in ("bigint", "double")
+        and isinstance(df.schema[c].dataType, T.StringType) else F.col(f"`{c}`")
+        for c in df.columns
+    ])
 
 
 def renamed_columns(names: list[str] | tuple[str, ...]) -> list[tuple[int, str, str]]:
