@@ -101,3 +101,15 @@ def test_window_filter_reaches_the_scan(spark, scratch):
     plan = _plan(window)
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in plan
     assert "ReadSchema: struct<order_date:date,sales:double>" in plan
+
+
+def test_cleaning_job_tables_match_reference_sql(spark, scratch):
+    from oracle import assert_same, duck
+    from tillroll.plans import jobs, sales_sql
+    data_dir = f"{data_root()}/odd"
+    run = Run(spark, os.path.join(scratch, "clean"))
+    out = jobs.clean_sales_job(spark, sales.raw_extract(spark, data_dir), run)
+    assert_same(jobs.read_clean_table(spark, out.clean), sales_sql.CLEAN_SALES_SQL, data_dir)
+    assert_same(jobs.read_quarantine_table(spark, out.quarantine), sales_sql.QUARANTINE_INVALID_LINES_SQL, data_dir)
+    want = duck(data_dir).execute(sales_sql.CLEANING_AUDIT_SQL).fetchall()[0]
+    assert tuple(out.audit[k] for k in ("rows_in", "duplicates_dropped", "missing_dropped", "rows_out")) == want

@@ -57,11 +57,30 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+LACKING = "_lacking"
+BAD_AMOUNT = "_bad_amount"
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """One row per distinct row, with ``_copies``: how many times it occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
+def flagged_copies(conformed: DataFrame) -> DataFrame:
+    """Distinct rows with their copy count and two flags: ``_lacking`` (a
+    required value is missing) and ``_bad_amount`` (the amount text is no number).
+
+    The flags are computed inside the aggregation, so filters on them stay
+    above it: every consumer of this DataFrame shares one shuffle, which Spark
+    reuses instead of planning one per consumer.
+    """
+    return conformed.groupBy(*conformed.columns).agg(
+        F.count(F.lit(1)).alias(COPIES),
+        F.max(lacks_required()).alias(LACKING),
+        F.max(F.col("sales").isNotNull() & parse_decimal(F.col("sales")).isNull()).alias(BAD_AMOUNT),
+    )
+
+
 def lacks_required(cols: tuple[str, ...] = REQUIRED) -> Column:
     cond = F.lit(False)
     for c in cols:
@@ -108,12 +127,12 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return finish(drop_duplicate_rows(conform(raw)))
 
 
-def audit_measures() -> dict[str, Column]:
+def audit_measures(missing: Column | None = None) -> dict[str, Column]:
     """Aggregates over the distinct rows and their copy counts giving the
     cleaning counts: rows in, repeats dropped, rows lacking a required value,
     rows kept."""
     n = F.col(COPIES)
-    missing = lacks_required()
+    missing = lacks_required() if missing is None else missing
     return {
         "rows_in": F.coalesce(F.sum(n), F.lit(0)).cast("bigint"),
         "duplicates_dropped": F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint"),
@@ -133,22 +152,28 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     return audit_counts(count_copies(conform(raw)))
 
 
-def repeated_copies(copies: DataFrame, key: str = "row_id") -> DataFrame:
-    """One ``key`` row for every copy beyond the first of each repeated row.
+def expand_counts(df: DataFrame, count_col: str, per_task: int = REPEATS_PER_TASK) -> DataFrame:
+    """Repeat each row ``count_col`` times, dropping that column.
 
-    A group of k equal rows yields k - 1 rows. Large groups are cut into
-    slices of ``REPEATS_PER_TASK`` copies, and the slices are spread over tasks
-    before they are expanded, so no task lists a whole hot group.
+    Large counts are cut into slices of at most ``per_task`` rows and the
+    slices are spread over tasks before they are expanded, so no task lists a
+    whole hot group.
     """
-    extra = F.col(COPIES) - 1
+    cols = [c for c in df.columns if c != count_col]
+    n = F.col(count_col)
     slices = (
-        copies.filter(F.col(COPIES) > 1)
-        .select(F.col(key), extra.alias("_extra"))
-        .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / REPEATS_PER_TASK))))
-        .withColumn("_size", F.least(F.lit(REPEATS_PER_TASK), F.col("_extra") - F.col("_slice") * REPEATS_PER_TASK))
+        df.filter(n > 0)
+        .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / per_task))))
+        .withColumn("_size", F.least(F.lit(per_task), n - F.col("_slice") * per_task))
     )
-    spread = slices.repartition(key, "_slice")
-    return spread.select(F.col(key), F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))).alias("_n")).select(key)
+    spread = slices.repartition(*cols[:1], "_slice")
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))).alias("_n")).select(*cols)
+
+
+def repeated_copies(copies: DataFrame, key: str = "row_id") -> DataFrame:
+    """One ``key`` row for every copy beyond the first of each repeated row
+    (a group of k equal rows yields k - 1 rows)."""
+    return expand_counts(copies.select(key, (F.col(COPIES) - 1).alias("_extra")), "_extra")
 
 
 def quarantine_rows(copies: DataFrame) -> DataFrame:
@@ -156,13 +181,14 @@ def quarantine_rows(copies: DataFrame) -> DataFrame:
 
     'duplicate': the extra copies of each repeated row; 'missing_required':
     distinct rows lacking a required value; 'bad_amount': kept rows whose amount
-    text is not a number.
+    text is not a number. ``copies`` may carry the flags of ``flagged_copies``.
     """
-    missing = lacks_required()
+    has_flags = LACKING in copies.columns
+    missing = F.col(LACKING) if has_flags else lacks_required()
+    bad_amount = F.col(BAD_AMOUNT) if has_flags else parse_decimal(F.col("sales")).isNull()
     dup = repeated_copies(copies).withColumn("reason", F.lit("duplicate"))
     lacking = copies.filter(missing).select("row_id", F.lit("missing_required").alias("reason"))
-    bad = copies.filter(~missing & parse_decimal(F.col("sales")).isNull()).select(
-        "row_id", F.lit("bad_amount").alias("reason"))
+    bad = copies.filter(~missing & bad_amount).select("row_id", F.lit("bad_amount").alias("reason"))
     return dup.unionByName(lacking).unionByName(bad)
 
 

@@ -19,6 +19,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.sql import Column
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +32,7 @@ from tillroll.operators import cleaning, timeseries
 from tillroll.operators.features import FEATURE_COLUMNS
 from tillroll.sources.csv_io import read_csv, write_csv
 from tillroll.sources.extract import RAW_COLUMNS, read_raw_extract
-from tillroll.sources.publish import Run
+from tillroll.sources.publish import Run, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,9 @@ CLEAN_SCHEMA = T.StructType(
 CLEAN_COLUMNS = tuple(f.name for f in CLEAN_SCHEMA.fields)
 
 QUARANTINE_SCHEMA = T.StructType([T.StructField("row_id", T.LongType(), True),
-                                  T.StructField("reason", T.StringType(), False)])
+                                  T.StructField("reason", T.StringType(), True)])
+# As stored: ``lines`` raw lines share each row (repeats of one row are one row).
+STORED_QUARANTINE_SCHEMA = T.StructType(list(QUARANTINE_SCHEMA.fields) + [T.StructField("lines", T.LongType(), True)])
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()), T.StructField("actual_revenue", T.DoubleType()),
@@ -76,19 +79,21 @@ EXPORTS = {
 }
 
 
-def write_clean_table(df: DataFrame, path: str) -> None:
-    """Write the clean table with each file sorted by order date.
-
-    The sort is local to each task (no shuffle). Parquet keeps min and max
-    order dates per row group, so a filter on a recent date range skips the
-    row groups of older dates in every file.
-    """
-    df.sortWithinPartitions("order_date").write.mode("errorifexists").parquet(path)
+def _read_kind(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean sales table as written by ``clean_sales_job``, in table order."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+    return _read_kind(spark, path, CLEAN_SCHEMA)
+
+
+def read_quarantine_table(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine table written by ``clean_sales_job``, one row per raw line."""
+    stored = _read_kind(spark, path, STORED_QUARANTINE_SCHEMA)
+    return cleaning.expand_counts(stored, "lines")
 
 
 def write_export(df: DataFrame, path: str) -> None:
@@ -102,34 +107,75 @@ class CleanOutputs:
     audit: dict
 
 
+CLEANING_TABLE = "cleaning"
+
+
+def cleaning_rows(raw: DataFrame, observed: Observation) -> DataFrame:
+    """Clean rows and quarantine rows as one table, tagged by ``kind``.
+
+    Each distinct row expands, in the same task, to its clean row (when it
+    has every required value) and to its quarantine rows: 'missing_required',
+    'bad_amount', and one 'duplicate' row standing for its k - 1 repeats
+    (``lines`` = k - 1; ``read_quarantine_table`` lists them one by one). So
+    one shuffle feeds both tables, and a hot group of repeats is one stored
+    row. The audit counts are observed on the distinct rows as they pass.
+    """
+    copies = cleaning.flagged_copies(cleaning.conform(raw))
+    counted = copies.observe(observed, *[c.alias(n) for n, c in
+                                         cleaning.audit_measures(F.col(cleaning.LACKING)).items()])
+    lacking, bad, n = F.col(cleaning.LACKING), F.col(cleaning.BAD_AMOUNT), F.col(cleaning.COPIES)
+
+    def out(kind: str, reason: str | None, lines: int | Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(reason).cast("string").alias("reason"),
+                        F.lit(lines).cast("bigint").alias("lines") if isinstance(lines, int) else
+                        lines.cast("bigint").alias("lines"))
+
+    outputs = F.array(
+        F.when(~lacking, out("clean", None, 1)),
+        F.when(lacking, out("quarantine", "missing_required", 1)),
+        F.when(~lacking & bad, out("quarantine", "bad_amount", 1)),
+        F.when(n > 1, out("quarantine", "duplicate", n - 1)),
+    )
+    expanded = counted.select("*", F.explode(F.filter(outputs, lambda o: o.isNotNull())).alias("_out"))
+    is_clean = F.col("_out.kind") == "clean"
+    clean_cols = cleaning.add_features(cleaning.coerce_amount(expanded)).select(
+        *[F.col(c) if c == "row_id" else F.when(is_clean, F.col(c)).alias(c) for c in CLEAN_COLUMNS],
+        F.col("_out.reason").alias("reason"),
+        F.when(~is_clean, F.col("_out.lines")).alias("lines"),
+        F.col("_out.kind").alias("kind"),
+    )
+    return clean_cols
+
+
+def write_cleaning_table(df: DataFrame, path: str) -> None:
+    """Write clean and quarantine rows in one folder per kind, each file sorted
+    by order date.
+
+    The sort is local to each task (no shuffle). Parquet keeps min and max
+    order dates per row group, so a filter on a recent date range skips the
+    row groups of older dates in every file.
+    """
+    df.sortWithinPartitions("kind", "order_date").write.mode("errorifexists").partitionBy("kind").parquet(path)
+
+
 def clean_sales_job(spark: SparkSession, raw: DataFrame, run: Run) -> CleanOutputs:
     """Write the clean sales table and the quarantine table; note the audit counts.
 
-    The distinct rows are computed once and kept (memory, then disk) for the
-    three consumers. The audit counts are observed while the clean table is
-    written, in the same stage, so they cost no extra pass.
+    One Spark job: the distinct rows are computed once and feed both tables,
+    which land as the two ``kind`` folders of one written table.
     """
-    clean_path, quarantine_path = run.finished("clean_sales"), run.finished("quarantine")
+    folder = run.finished(CLEANING_TABLE)
     audit = run.noted("cleaning_audit")
-    if clean_path and quarantine_path and audit:
-        run.tables.update(clean_sales=clean_path, quarantine=quarantine_path)
-        return CleanOutputs(clean_path, quarantine_path, audit)
-    copies = cleaning.count_copies(cleaning.conform(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    if folder is None or audit is None:
         observed = Observation("cleaning_audit")
-        counted = copies.observe(observed, *[c.alias(n) for n, c in cleaning.audit_measures().items()])
-        clean = cleaning.finish(counted.drop(cleaning.COPIES)).select(*CLEAN_COLUMNS)
-        if clean_path is None:
-            clean_path = run.write("clean_sales", clean, write_clean_table)
-            audit = {k: int(v or 0) for k, v in observed.get.items()}
-        elif audit is None:
-            audit = cleaning.audit_counts(copies).first().asDict()
+        folder = run.write(CLEANING_TABLE, cleaning_rows(raw, observed), write_cleaning_table)
+        audit = {k: int(v or 0) for k, v in observed.get.items()}
         run.note("cleaning_audit", audit)
-        quarantine_path = run.write("quarantine", cleaning.quarantine_rows(copies))
-    finally:
-        copies.unpersist()
+    run.tables.pop(CLEANING_TABLE, None)
+    outputs = CleanOutputs(f"{folder}/kind=clean", f"{folder}/kind=quarantine", audit)
+    run.tables.update(clean_sales=outputs.clean, quarantine=outputs.quarantine)
     log.info("cleaning audit: %s", audit)
-    return CleanOutputs(clean_path, quarantine_path, audit)
+    return outputs
 
 
 def window_cube(window: DataFrame) -> DataFrame:
