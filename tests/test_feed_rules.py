@@ -116,3 +116,24 @@ def test_merge_keeps_the_newest_change(spark):
     assert rows == {1: 20.0}
     assert sorted(current_lines(again).collect()) == sorted(current_lines(state).collect())
     assert state.select(*cols).count() == 2
+
+
+def test_streamed_window_counts_equal_a_batch_count_after_restarts(spark, scratch):
+    from tillroll.streaming import metrics
+    from tillroll.streaming.feed import read_feed_stream
+    from tillroll.streaming.ingest import stream_landed
+    from tillroll.streaming.ingest import await_all
+
+    feed = os.path.join(scratch, "feed")
+    tables = FeedTables(os.path.join(scratch, "tables"))
+    root = os.path.join(scratch, "windows")
+    batches = [_feed_rows(40), _feed_rows(40, start=30) + [(999, 1, 999, dt.datetime(2024, 7, 3, 5), "not json")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
+        ingest_feed(spark, feed + "/*", tables)
+        await_all(metrics.start_window_counts(read_feed_stream(spark, feed + "/*"), stream_landed(spark, tables), root))
+    got = sorted(tuple(r) for r in metrics.read_window_counts(spark, root).collect())
+    whole = spark.read.schema(FEED_SCHEMA).parquet(feed + "/*")
+    want = sorted(tuple(r) for r in metrics.arrival_windows(whole).select(
+        "window_start", "deliveries", "messages", "valid", "invalid").collect())
+    assert got == want and sum(r[1] for r in got) == 81

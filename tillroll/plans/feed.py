@@ -11,17 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import scratch_dir
 from tillroll.streaming import metrics
-from tillroll.streaming.feed import read_feed
-from tillroll.streaming.ingest import FeedTables, await_all, ingest_feed, read_lines, read_quarantine, stream_lines
+from tillroll.streaming.feed import read_feed_stream
+from tillroll.streaming.ingest import (
+    FeedTables, await_all, ingest_feed, read_lines, read_quarantine, stream_landed, stream_lines,
+)
 from tillroll.streaming.upsert import STATE_SCHEMA, current_lines, read_state, start_upsert_stream
 
 FEED = "line_feed"
 
 
-def _feed_path(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/{FEED}.parquet"
-
-
 def _ingested(spark: SparkSession, data_dir: str) -> FeedTables:
     tables = FeedTables(scratch_dir(spark, "feed"))
     ingest_feed(spark, data_dir.rstrip("/"), tables, file_pattern=f"{FEED}.parquet")
@@ -58,4 +56,9 @@ def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.arrival_windows(read_feed(spark, _feed_path(data_dir)))
+    """Land the feed, then stream per-hour delivery and message counts."""
+    tables = _ingested(spark, data_dir)
+    feed_stream = read_feed_stream(spark, data_dir.rstrip("/"), f"{FEED}.parquet")
+    root = f"{tables.root}/arrival_windows"
+    await_all(metrics.start_window_counts(feed_stream, stream_landed(spark, tables), root))
+    return metrics.read_window_counts(spark, root)

@@ -104,6 +104,11 @@ def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
             .filter(F.col("status") == "invalid").select(*QUARANTINE_COLUMNS))
 
 
+def stream_landed(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Every newly landed message (valid and invalid) as a stream."""
+    return spark.readStream.schema(LANDING_SCHEMA).parquet(tables.landing)
+
+
 def stream_lines(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The line table as a stream of newly landed valid messages."""
     return (spark.readStream.schema(LANDING_SCHEMA).parquet(tables.landing)

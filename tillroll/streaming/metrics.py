@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import exact_sum
+from tillroll.sources.publish import Run, latest_manifest
 from tillroll.streaming.feed import classify
 
 # A message is late from 00:00 UTC on order_date + LATE_AFTER_DAYS: more than
@@ -50,3 +52,62 @@ def arrival_windows(feed: DataFrame, width: str = "1 hour") -> DataFrame:
         F.count_if(F.col("valid")).alias("valid"),
         F.count_if(~F.col("valid")).alias("invalid"),
     )
+
+
+def deliveries_per_window(feed: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Rows of the feed, repeats included, per tumbling window of arrival time."""
+    return feed.groupBy(F.window("arrived_at", width).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("deliveries"))
+
+
+def messages_per_window(landed: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Distinct, valid and invalid messages per window, from the landing table
+    (one row per distinct message, with its ``status``)."""
+    valid = F.col("status") == "valid"
+    return landed.groupBy(F.window("arrived_at", width).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("invalid"))
+
+
+def _snapshots(counts: DataFrame, root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep the whole result of a complete-mode aggregation as a new version
+    after every micro-batch (named after the batch, so a replay rewrites nothing)."""
+    spark = counts.sparkSession
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        run = Run(spark, root, f"batch-{batch_id:012d}")
+        run.write("counts", batch.coalesce(1))
+        run.commit()
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def start_window_counts(feed_stream: DataFrame, landed_stream: DataFrame, root: str,
+                        available_now: bool = True, width: str = "1 hour") -> list[StreamingQuery]:
+    """Stream per-window delivery and message counts into two versioned tables.
+
+    Both are complete-mode aggregations whose state is one row per window of
+    arrival time, so it grows with the feed's time span, not its volume.
+    """
+    return [
+        _snapshots(deliveries_per_window(feed_stream, width), f"{root}/deliveries",
+                   f"{root}/_checkpoints/deliveries", available_now),
+        _snapshots(messages_per_window(landed_stream, width), f"{root}/messages",
+                   f"{root}/_checkpoints/messages", available_now),
+    ]
+
+
+def read_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The newest per-window counts: deliveries, messages, valid and invalid."""
+    def latest(name: str, schema: str) -> DataFrame:
+        manifest = latest_manifest(spark, f"{root}/{name}")
+        if manifest is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(manifest["tables"]["counts"])
+
+    deliveries = latest("deliveries", "window_start timestamp, deliveries bigint")
+    messages = latest("messages", "window_start timestamp, messages bigint, valid bigint, invalid bigint")
+    return deliveries.join(messages, "window_start", "left").select(
+        "window_start", "deliveries",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("messages", "valid", "invalid")])
