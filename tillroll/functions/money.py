@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Precision used to sum cent amounts exactly: 36 integer digits and 2 decimals.
 CENTS = "decimal(38,2)"
+# Precision for amounts not promised to be whole cents: 6 decimals.
+MICROS = "decimal(38,6)"
 
 
 def to_col(c: Column | str) -> Column:
@@ -28,9 +30,13 @@ def round_cents(c: Column | str) -> Column:
     return F.rint(to_col(c).cast("double") * F.lit(100.0)) / F.lit(100.0)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Exact sum of cent amounts as a double; nulls count 0 and no rows give 0."""
-    total = F.sum(to_col(c).try_cast(CENTS))
+def exact_sum(c: Column | str, precision: str = CENTS) -> Column:
+    """Exact sum of cent amounts as a double; nulls count 0 and no rows give 0.
+
+    ``precision`` is the decimal type the amounts are summed in; the default
+    holds whole cents exactly.
+    """
+    total = F.sum(to_col(c).try_cast(precision))
     return F.coalesce(total.cast("double"), F.lit(0.0))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_key
+from tillroll.functions.money import exact_sum
 from tillroll.operators.ranking import number_rows
 
 HISTORY_TAG = "Historical"
@@ -87,7 +88,7 @@ def monthly_revenue(series: DataFrame, start: dt.date | None = None, end: dt.dat
     """Filtered history revenue per scope and 'yyyy-MM' month."""
     hist = date_range_filter(series, start, end)
     return hist.groupBy("scope", month_key(F.col("date")).alias("month")).agg(
-        F.coalesce(F.sum(F.col("actual_revenue").try_cast("decimal(38,2)")), F.lit(0)).cast("double").alias("revenue"))
+        exact_sum("actual_revenue").alias("revenue"))
 
 
 def dashboard_kpis(series: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
@@ -95,15 +96,16 @@ def dashboard_kpis(series: DataFrame, start: dt.date | None = None, end: dt.date
     and the total of the whole forecast (null when the scope has no forecast).
 
     One pass: each figure is a conditional aggregate over the scope's rows.
+    Revenue figures are exact sums of the cent amounts.
     """
     hist = is_history() & in_range(start, end)
-    rev = F.col("actual_revenue")
+    rev = F.when(hist, F.col("actual_revenue"))
     return series.groupBy("scope").agg(
-        F.coalesce(F.sum(F.when(hist, rev)), F.lit(0.0)).alias("total_revenue"),
-        F.avg(F.when(hist, rev)).alias("avg_daily_revenue"),
+        exact_sum(rev).alias("total_revenue"),
+        F.try_divide(exact_sum(rev), F.count(rev).cast("double")).alias("avg_daily_revenue"),
         F.coalesce(F.sum(F.when(hist, F.col("order_count"))), F.lit(0.0)).cast("bigint").alias("total_orders"),
         F.when(F.count_if(~is_history()) > 0,
-               F.coalesce(F.sum(F.when(~is_history(), F.col("forecast_revenue"))), F.lit(0.0))).alias("forecast_total"),
+               exact_sum(F.when(~is_history(), F.col("forecast_revenue")))).alias("forecast_total"),
     )
 
 

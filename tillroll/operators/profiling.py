@@ -7,7 +7,7 @@ one row per column with ``unpivot``, so a table of any width is scanned once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,8 +176,3 @@ def approx_distinct_values(clean: DataFrame, cols: tuple[str, ...] = APPROX_COLU
     """
     wide = clean.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(c) for c in cols])
     return _long_form(wide, list(cols), "approx_distinct").select("column", F.col("approx_distinct").cast("bigint"))
-
-
-def column_names(spark: SparkSession, names: list[str], rows: list[tuple]) -> DataFrame:
-    """A small table of per-column facts built from a schema (not from data)."""
-    return spark.createDataFrame(rows, names)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.money import exact_sum
+from tillroll.functions.money import MICROS, exact_sum
 from tillroll.sources.publish import Run, latest_manifest
 from tillroll.streaming.feed import classify
 
@@ -18,7 +18,7 @@ LATE_AFTER_DAYS = 4
 def daily_revenue(current: DataFrame) -> DataFrame:
     """Lines and exact revenue per order date and region of the current lines."""
     return current.groupBy("order_date", "region").agg(
-        F.count(F.lit(1)).alias("lines"), exact_sum("sales").alias("revenue"))
+        F.count(F.lit(1)).alias("lines"), exact_sum("sales", MICROS).alias("revenue"))
 
 
 def late_lines(lines: DataFrame, allowance_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -31,7 +31,7 @@ def late_lines(lines: DataFrame, allowance_days: int = LATE_AFTER_DAYS) -> DataF
     return ups.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(late).alias("late_messages"),
-        exact_sum(F.when(~late, F.col("sales"))).alias("on_time_revenue"),
+        exact_sum(F.when(~late, F.col("sales")), MICROS).alias("on_time_revenue"),
     )
 
 
