@@ -113,3 +113,26 @@ def test_cleaning_job_tables_match_reference_sql(spark, scratch):
     assert_same(jobs.read_quarantine_table(spark, out.quarantine), sales_sql.QUARANTINE_INVALID_LINES_SQL, data_dir)
     want = duck(data_dir).execute(sales_sql.CLEANING_AUDIT_SQL).fetchall()[0]
     assert tuple(out.audit[k] for k in ("rows_in", "duplicates_dropped", "missing_dropped", "rows_out")) == want
+
+
+# A made-up extract in the export's CSV layout, headers as the order system writes them.
+EXPORT_CSV = '''Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,City,State,Postal Code,Region,Product ID,Category,Sub-Category,Product Name,Sales
+1,OR-1,04/01/2021,08/01/2021,Ground,CU-1,"Doe, Jo",Retail,Town,State,01234,Pacific,P-1,Apparel,Hats,"Hat ""Big""",10.005
+2,OR-1,4/1/2021,8/1/2021,Ground,CU-1,"Doe, Jo",Retail,Town,State,01234,Pacific,P-2,Apparel,Hats,Cap,abc
+2,OR-1,04/01/2021,08/01/2021,Ground,CU-1,"Doe, Jo",Retail,Town,State,01234,Pacific,P-2,Apparel,Hats,Cap,abc
+3,OR-2,05/01/2021,,Pickup,CU-2,Ann,Business,City,State,99999,NA,P-3,Stationery,Pens,Pen,2
+'''
+
+
+def test_refresh_from_a_csv_extract_on_the_command_line(spark, scratch):
+    from tillroll.plans import refresh
+    path = os.path.join(scratch, "extract.csv")
+    with open(path, "w") as fh:
+        fh.write(EXPORT_CSV)
+    out = os.path.join(scratch, "out")
+    refresh.main(["--extract", path, "--out", out])
+    manifest = latest_manifest(spark, out)
+    assert manifest["notes"]["cleaning_audit"] == {
+        "rows_in": 4, "duplicates_dropped": 1, "missing_dropped": 1, "rows_out": 2}
+    history = spark.read.option("header", True).csv(manifest["tables"]["history"]).collect()
+    assert [(r.date, r.actual_revenue, r.order_count) for r in history] == [("2021-01-04", "10.01", "2")]

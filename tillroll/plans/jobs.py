@@ -31,7 +31,7 @@ from tillroll.functions.money import CENTS, round_cents
 from tillroll.operators import cleaning, timeseries
 from tillroll.operators.features import FEATURE_COLUMNS
 from tillroll.sources.csv_io import read_csv, write_csv
-from tillroll.sources.extract import RAW_COLUMNS, read_raw_extract
+from tillroll.sources.extract import RAW_COLUMNS, ExtractError, read_raw_csv, read_raw_extract
 from tillroll.sources.publish import Run, path_exists
 
 log = logging.getLogger(__name__)
@@ -110,6 +110,18 @@ class CleanOutputs:
 CLEANING_TABLE = "cleaning"
 
 
+def conform_extract(raw: DataFrame) -> DataFrame:
+    """Renamed headers and parsed dates, checked against the extract's columns;
+    a text ``row_id`` (from CSV) becomes a whole number."""
+    conformed = cleaning.conform(raw)
+    absent = [c for c in RAW_COLUMNS if c not in conformed.columns]
+    if absent:
+        raise ExtractError(f"extract lacks columns: {absent}")
+    if dict(conformed.dtypes)["row_id"] == "string":
+        conformed = conformed.withColumn("row_id", F.col("row_id").cast("bigint"))
+    return conformed
+
+
 def cleaning_rows(raw: DataFrame, observed: Observation) -> DataFrame:
     """Clean rows and quarantine rows as one table, tagged by ``kind``.
 
@@ -120,7 +132,7 @@ def cleaning_rows(raw: DataFrame, observed: Observation) -> DataFrame:
     one shuffle feeds both tables, and a hot group of repeats is one stored
     row. The audit counts are observed on the distinct rows as they pass.
     """
-    copies = cleaning.flagged_copies(cleaning.conform(raw))
+    copies = cleaning.flagged_copies(conform_extract(raw))
     counted = copies.observe(observed, *[c.alias(n) for n, c in
                                          cleaning.audit_measures(F.col(cleaning.LACKING)).items()])
     lacking, bad, n = F.col(cleaning.LACKING), F.col(cleaning.BAD_AMOUNT), F.col(cleaning.COPIES)
@@ -257,14 +269,15 @@ def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, extract_path: str, out_root: str, run_id: str | None = None,
-                  as_of: dt.date | None = None) -> DataFrame:
+                  as_of: dt.date | None = None, csv: bool = False) -> DataFrame:
     """Clean the extract, build the exports and publish all of them at once.
 
     Pass the ``run_id`` of a stopped run to finish it: tables it completed are
-    kept and the rest are written. Returns the combined history and forecast.
+    kept and the rest are written. ``csv`` reads a CSV extract with the
+    export's headers. Returns the combined history and forecast.
     """
     run = Run(spark, out_root, run_id)
-    raw = read_raw_extract(spark, extract_path)
+    raw = read_raw_csv(spark, extract_path) if csv else read_raw_extract(spark, extract_path)
     cleaned = clean_sales_job(spark, raw, run)
     clean = read_clean_table(spark, cleaned.clean)
     exports = forecast_exports_job(spark, clean, run, as_of)
