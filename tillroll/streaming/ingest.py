@@ -13,6 +13,7 @@ message, whatever the batch boundaries.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ def start_feed_ingest(spark: SparkSession, feed_folder: str, tables: FeedTables,
         landing_rows(classify(distinct_messages(source, delay)))
         .writeStream.format("parquet").outputMode("append").partitionBy("status")
         .option("path", tables.landing).option("checkpointLocation", tables.checkpoint("landing"))
-        .queryName("feed_landing")
+        .queryName(f"feed_landing_{zlib.crc32(tables.root.encode()):08x}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
