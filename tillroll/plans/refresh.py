@@ -1,8 +1,10 @@
 """Command-line entry point for the daily refresh.
 
-    spark-submit -m tillroll.plans.refresh --extract s3://.../store_order_lines.parquet \\
+    python -m tillroll.plans.refresh --extract s3://.../store_order_lines.parquet \\
         --out s3://.../sales-refresh [--run-id ID] [--as-of 2024-12-30]
 
+(on a cluster, ``spark-submit --py-files tillroll.zip tillroll/plans/refresh.py ...``).
+
 Cleans the extract, builds the history, forecast and summary exports and
 publishes every table at once (see ``tillroll.plans.jobs.daily_refresh``).
 A run that stopped part-way is finished by passing its ``--run-id`` again.
