@@ -80,3 +80,46 @@ def test_moving_average_window_only_sees_daily_rows(spark):
     plan = sales.history_window(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     window_at = plan.index("Window [")
     assert "HashAggregate" in plan[window_at:]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_backtest_against_brute_force(spark, tables):
+    import datetime as dt
+    data_dir = f"{data_root()}/{tables}"
+    clean = sales.clean(spark, data_dir)
+    rows = clean.select("order_date", "order_id", "sales").collect()
+    anchor = max(r.order_date for r in rows)
+    split = anchor - dt.timedelta(days=60)
+    cutoff = timeseries.cutoff_date(split)
+
+    def daily(lo, hi, lo_inclusive):
+        out = {}
+        for r in rows:
+            d = r.order_date
+            if (d >= lo if lo_inclusive else d > lo) and d <= hi:
+                out[d] = out.get(d, Decimal(0)) + (Decimal(str(r.sales)) if r.sales is not None else 0)
+        return {d: float(v) for d, v in out.items()}
+
+    train, actual = daily(cutoff, split, True), daily(split, anchor, False)
+    base = sum(Decimal(str(v)) for v in train.values()) / len(train)
+    first = min(train)
+    t = np.array([(d - first).days for d in sorted(train)], dtype=float)
+    y = np.array([train[d] for d in sorted(train)])
+    b, a = np.polyfit(t, y, 1)
+    want = {}
+    for method in ("growth", "fitted_trend"):
+        errs, pct = [], []
+        for d, act in actual.items():
+            i = (d - split).days
+            pred = float(np.round(float(base) * (1 + 0.00033 * i), 2)) if method == "growth" \
+                else float(np.round(a + b * (d - first).days, 2))
+            errs.append(pred - act)
+            if act > 0:
+                pct.append(abs(pred - act) / act)
+        want[method] = (len(errs), np.mean(np.abs(errs)), np.mean(errs), np.mean(pct))
+    got = {r.method: r for r in sales.forecast_backtest(spark, data_dir).collect()}
+    for method, (n, mae, bias, mape) in want.items():
+        r = got[method]
+        assert r.days == n
+        assert r.mae == pytest.approx(mae, abs=0.006) and r.bias == pytest.approx(bias, abs=0.006)
+        assert r.mape == pytest.approx(mape, abs=1e-5)

@@ -172,3 +172,34 @@ def fitted_trend(history: DataFrame, anchor: Column, horizon: int = HORIZON_DAYS
     days = fit.select("a", "b", "first", F.explode(future_dates(F.col("anchor"), horizon)).alias("d"))
     tt = F.datediff(F.col("d.date"), F.col("first")).cast("double")
     return days.select(F.col("d.date").alias("date"), round_cents(F.col("a") + F.col("b") * tt).alias("trend_revenue"))
+
+
+def forecast_backtest(clean: DataFrame, anchor: Column, holdout: int = HORIZON_DAYS,
+                      months: int = WINDOW_MONTHS, rate: float = DAILY_GROWTH) -> DataFrame:
+    """How well each forecast method would have predicted the last ``holdout`` days.
+
+    The split date is ``anchor`` minus ``holdout`` days. Both methods see only
+    the ``months`` calendar months up to the split (the trailing window as of
+    that day) and forecast the ``holdout`` days after it: the growth forecast
+    and the fitted trend. They are scored on the days after the split that
+    have sales: ``days``, mean absolute error ``mae``, mean signed error
+    ``bias`` (forecast minus actual), both in cents, and ``mape``, the mean of
+    absolute error over actual revenue on days with positive revenue.
+    """
+    split = F.date_sub(anchor, holdout)
+    day = F.col("order_date")
+    train = clean.filter((day >= F.add_months(split, -months)) & (day <= split))
+    daily_train = daily_totals(train)
+    growth = forecast_rows(forecast_bases(daily_train, split), holdout, rate).select(
+        "date", F.lit("growth").alias("method"), F.col("forecast_revenue").alias("predicted"))
+    trend = fitted_trend(history_rows(daily_train), split, holdout).select(
+        "date", F.lit("fitted_trend").alias("method"), F.col("trend_revenue").alias("predicted"))
+    actual = daily_totals(clean.filter((day > split) & (day <= anchor))).select("date", "actual_revenue")
+    scored = growth.unionByName(trend).join(actual, "date", "inner")
+    err = F.col("predicted") - F.col("actual_revenue")
+    return scored.groupBy("method").agg(
+        F.count(F.lit(1)).alias("days"),
+        round_cents(F.avg(F.abs(err))).alias("mae"),
+        round_cents(F.avg(err)).alias("bias"),
+        F.round(F.avg(F.when(F.col("actual_revenue") > 0, F.abs(err) / F.col("actual_revenue"))), 6).alias("mape"),
+    )

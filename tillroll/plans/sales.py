@@ -222,6 +222,11 @@ def fitted_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.fitted_trend(history_window(spark, data_dir), _anchor(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the growth and fitted-trend forecasts on the last 60 days held out."""
+    return timeseries.forecast_backtest(clean(spark, data_dir), _anchor(spark, data_dir))
+
+
 def forecast_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract, write the five exports and return the combined one."""
     run = Run(spark, scratch_dir(spark, "forecast_exports"))
