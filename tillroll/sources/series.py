@@ -13,7 +13,7 @@ SERIES_COLUMNS = (
     "data_type", "forecast_revenue",
 )
 
-# The series as stored: counts are floats, as a pandas union leaves them.
+# The series as stored: order counts are whole numbers held in floats.
 STORED_SERIES_SCHEMA = T.StructType([
     T.StructField("scope", T.StringType(), True),
     T.StructField("date", T.DateType(), True),
