@@ -8,7 +8,7 @@ totals are exact decimal sums of cent amounts (``exact_sum``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_mean, exact_sum, round_cents
@@ -97,3 +97,32 @@ def shipping_days_by_mode(clean: DataFrame) -> DataFrame:
         F.avg(d.cast("double")).alias("avg_shipping_days"),
         F.count_if(d < 0).alias("shipped_before_order"),
     )
+
+
+def customer_revenue_concentration(clean: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` customers by exact revenue, with their lines and their share
+    of all revenue, ranked from the largest (ties by customer id).
+
+    Revenue per customer is one hash aggregation (a customer holding a large
+    share of the lines costs no more than others); Spark then keeps only the
+    best ``top`` customers of each task before merging them, and the overall
+    total is a scalar subquery.
+    """
+    per_customer = clean.groupBy("customer_id").agg(
+        exact_sum("sales").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    total = clean.agg(exact_sum("sales")).scalar()
+    order = [F.col("revenue").desc(), F.col("customer_id").asc_nulls_first()]
+    best = per_customer.orderBy(*order).limit(top)
+    return best.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "customer_id", "revenue", "lines",
+        F.try_divide(F.col("revenue"), total).alias("revenue_share"),
+    )
+
+
+def refund_lines(clean: DataFrame) -> DataFrame:
+    """Clean lines with a negative amount per month and region: lines and
+    their exact total."""
+    refunds = clean.filter(F.col("sales") < 0)
+    return refunds.groupBy(F.trunc("order_date", "month").alias("month_start"), "region").agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum("sales").alias("refund_total"))

@@ -301,3 +301,11 @@ def sale_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_days_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shipping_days_by_mode(clean(spark, data_dir))
+
+
+def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_revenue_concentration(clean(spark, data_dir))
+
+
+def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.refund_lines(clean(spark, data_dir))

@@ -218,3 +218,14 @@ _ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ("row_id",) + _TEXT)
 PROFILE_PREVIEW_SQL = f"""WITH {RAW_CTE}
   SELECT row_number() OVER (ORDER BY {_ORDER})::INT AS row_number, *
   FROM (SELECT * FROM raw ORDER BY {_ORDER} LIMIT 5)"""
+CUSTOMER_REVENUE_CONCENTRATION_SQL = _with("""
+, pc AS (SELECT customer_id, coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS revenue, count(*)::BIGINT AS lines
+         FROM clean GROUP BY customer_id),
+  tot AS (SELECT coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS total FROM clean)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY revenue DESC, customer_id COLLATE "C" ASC NULLS FIRST)::INT AS rank,
+         customer_id, revenue, lines, CASE WHEN total <> 0 THEN revenue / total END AS revenue_share
+  FROM pc, tot) WHERE rank <= 10""")
+REFUND_LINES_SQL = _with("""SELECT date_trunc('month', order_date)::DATE AS month_start, region,
+    count(*)::BIGINT AS lines, coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS refund_total
+    FROM clean WHERE sales < 0 GROUP BY ALL""")
