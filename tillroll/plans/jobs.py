@@ -5,9 +5,9 @@ table, the quarantine table and the audit counts from that one result.
 ``forecast_exports_job`` fixes one anchor date for all of its exports, reads
 only the trailing window of the clean table (a literal date filter that
 reaches the Parquet scan; the clean table is written sorted by order date
-inside each file, so row-group statistics let the scan skip older rows), and reduces
-the window in one pass to a small cube of (date, region, category) partial
-sums; the daily history, the month x category table and the region summary
+inside each file, so row-group statistics let the scan skip older rows), and
+reduces the window in one pass to a small cube of (date, region, category)
+partial sums; the daily history, the month x category table and the region summary
 are all rolled up from that cube. ``daily_refresh`` runs both and publishes
 every output at once.
 """
@@ -16,13 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,13 +148,12 @@ def cleaning_rows(raw: DataFrame, observed: Observation) -> DataFrame:
     )
     expanded = counted.select("*", F.explode(F.filter(outputs, lambda o: o.isNotNull())).alias("_out"))
     is_clean = F.col("_out.kind") == "clean"
-    clean_cols = cleaning.add_features(cleaning.coerce_amount(expanded)).select(
+    return cleaning.add_features(cleaning.coerce_amount(expanded)).select(
         *[F.col(c) if c == "row_id" else F.when(is_clean, F.col(c)).alias(c) for c in CLEAN_COLUMNS],
         F.col("_out.reason").alias("reason"),
         F.when(~is_clean, F.col("_out.lines")).alias("lines"),
         F.col("_out.kind").alias("kind"),
     )
-    return clean_cols
 
 
 def write_cleaning_table(df: DataFrame, path: str) -> None:
@@ -230,6 +227,13 @@ def exports_from_cube(cube: DataFrame, anchor: dt.date) -> dict[str, DataFrame]:
     }
 
 
+def _window_cube(clean: DataFrame, anchor: dt.date) -> DataFrame:
+    """The cube of the trailing window as of ``anchor``: literal bounds, so the
+    filter reaches the Parquet scan."""
+    day = F.col("order_date")
+    return window_cube(clean.filter((day >= F.lit(timeseries.cutoff_date(anchor))) & (day <= F.lit(anchor))))
+
+
 def forecast_tables(clean: DataFrame, as_of: dt.date | None = None) -> dict[str, DataFrame]:
     """The five export tables of clean sales as lazy DataFrames (empty
     without clean rows), for callers that write or combine them themselves."""
@@ -237,20 +241,19 @@ def forecast_tables(clean: DataFrame, as_of: dt.date | None = None) -> dict[str,
     if anchor is None:
         spark = clean.sparkSession
         return {name: spark.createDataFrame([], schema) for name, schema in EXPORTS.items()}
-    window = clean.filter((F.col("order_date") >= F.lit(timeseries.cutoff_date(anchor)))
-                          & (F.col("order_date") <= F.lit(anchor)))
-    return exports_from_cube(window_cube(window), anchor)
+    return exports_from_cube(_window_cube(clean, anchor), anchor)
 
 
 def forecast_exports_job(spark: SparkSession, clean: DataFrame, run: Run, as_of: dt.date | None = None) -> dict[str, str]:
-    """Write the history, forecast, combined, month x category and region exports."""
+    """Write the history, forecast, combined, month x category and region exports.
+
+    The anchor is computed once, so every export shares it; the small cube is
+    kept in memory for the five concurrent writes.
+    """
     anchor = as_of or timeseries.anchor_date(clean)
     if anchor is None:
-        outputs = {name: spark.createDataFrame([], schema) for name, schema in EXPORTS.items()}
-        return write_exports(run, outputs)
-    cutoff = timeseries.cutoff_date(anchor)
-    window = clean.filter((F.col("order_date") >= F.lit(cutoff)) & (F.col("order_date") <= F.lit(anchor)))
-    cube = window_cube(window).persist(StorageLevel.MEMORY_AND_DISK)
+        return write_exports(run, {name: spark.createDataFrame([], schema) for name, schema in EXPORTS.items()})
+    cube = _window_cube(clean, anchor).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return write_exports(run, exports_from_cube(cube, anchor))
     finally:
