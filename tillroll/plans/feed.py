@@ -15,7 +15,7 @@ from tillroll.streaming.feed import read_feed_stream
 from tillroll.streaming.ingest import (
     FeedTables, await_all, ingest_feed, read_lines, read_quarantine, stream_landed, stream_lines,
 )
-from tillroll.streaming.upsert import STATE_SCHEMA, current_lines, read_state, start_upsert_stream
+from tillroll.streaming.upsert import STATE_SCHEMA, current_lines, read_derived, read_state, start_upsert_stream
 
 FEED = "line_feed"
 
@@ -34,12 +34,18 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quarantine(spark, _ingested(spark, data_dir))
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed, stream its lines into the keyed state, return current lines."""
+def _merged(spark: SparkSession, data_dir: str) -> FeedTables:
+    """Ingest the feed and stream its lines into the keyed state, publishing
+    the daily revenue of each new state with it."""
     tables = _ingested(spark, data_dir)
     lines = stream_lines(spark, tables)
-    await_all([start_upsert_stream(lines, tables.state, tables.checkpoint("state"))])
-    state = read_state(spark, tables.state)
+    await_all([start_upsert_stream(lines, tables.state, tables.checkpoint("state"),
+                                   derived={"daily_revenue": metrics.daily_revenue})])
+    return tables
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = read_state(spark, _merged(spark, data_dir).state)
     return current_lines(state if state is not None else spark.createDataFrame([], STATE_SCHEMA))
 
 
@@ -48,11 +54,17 @@ def upsert_lines_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.daily_revenue(_current(spark, data_dir))
+    """Daily revenue as published with the newest merged state."""
+    tables = _merged(spark, data_dir)
+    return read_derived(spark, tables.state, "daily_revenue", metrics.DAILY_REVENUE_SCHEMA)
 
 
 def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.late_lines(stream_ingest_lines(spark, data_dir))
+    """Late and on-time messages per order date, kept by a streaming aggregation."""
+    tables = _ingested(spark, data_dir)
+    root = f"{tables.root}/late_lines"
+    await_all([metrics.start_late_lines(stream_lines(spark, tables), root)])
+    return metrics.read_snapshot(spark, root, metrics.LATE_LINES_SCHEMA)
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:

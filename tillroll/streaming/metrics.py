@@ -68,7 +68,7 @@ def messages_per_window(landed: DataFrame, width: str = "1 hour") -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("invalid"))
 
 
-def _snapshots(counts: DataFrame, root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def snapshots(counts: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the whole result of a complete-mode aggregation as a new version
     after every micro-batch (named after the batch, so a replay rewrites nothing)."""
     spark = counts.sparkSession
@@ -91,23 +91,36 @@ def start_window_counts(feed_stream: DataFrame, landed_stream: DataFrame, root:
     arrival time, so it grows with the feed's time span, not its volume.
     """
     return [
-        _snapshots(deliveries_per_window(feed_stream, width), f"{root}/deliveries",
-                   f"{root}/_checkpoints/deliveries", available_now),
-        _snapshots(messages_per_window(landed_stream, width), f"{root}/messages",
-                   f"{root}/_checkpoints/messages", available_now),
+        snapshots(deliveries_per_window(feed_stream, width), f"{root}/deliveries",
+                  f"{root}/_checkpoints/deliveries", available_now),
+        snapshots(messages_per_window(landed_stream, width), f"{root}/messages",
+                  f"{root}/_checkpoints/messages", available_now),
     ]
 
 
+def read_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest snapshot published under ``root`` (empty before the first)."""
+    manifest = latest_manifest(spark, root)
+    if manifest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(manifest["tables"]["counts"])
+
+
+LATE_LINES_SCHEMA = "order_date date, messages bigint, late_messages bigint, on_time_revenue double"
+DAILY_REVENUE_SCHEMA = "order_date date, region string, lines bigint, revenue double"
+
+
+def start_late_lines(lines_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Stream ``late_lines`` over newly landed lines: a complete-mode
+    aggregation whose state is one row per order date."""
+    return snapshots(late_lines(lines_stream), root, f"{root}/_checkpoints/late_lines", available_now)
+
+
 def read_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """The newest per-window counts: deliveries, messages, valid and invalid."""
-    def latest(name: str, schema: str) -> DataFrame:
-        manifest = latest_manifest(spark, f"{root}/{name}")
-        if manifest is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(manifest["tables"]["counts"])
-
-    deliveries = latest("deliveries", "window_start timestamp, deliveries bigint")
-    messages = latest("messages", "window_start timestamp, messages bigint, valid bigint, invalid bigint")
+    deliveries = read_snapshot(spark, f"{root}/deliveries", "window_start timestamp, deliveries bigint")
+    messages = read_snapshot(spark, f"{root}/messages",
+                             "window_start timestamp, messages bigint, valid bigint, invalid bigint")
     return deliveries.join(messages, "window_start", "left").select(
         "window_start", "deliveries",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("messages", "valid", "invalid")])

@@ -58,6 +58,14 @@ def current_lines(state: DataFrame) -> DataFrame:
     return state.filter(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
 
 
+def read_derived(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """A table derived from the newest state (empty before the first merge)."""
+    manifest = latest_manifest(spark, root)
+    if manifest is None or name not in manifest["tables"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(manifest["tables"][name])
+
+
 def read_state(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed state, or None before the first merge."""
     manifest = latest_manifest(spark, root)
@@ -66,25 +74,36 @@ def read_state(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema(STATE_SCHEMA).parquet(manifest["tables"][STATE_TABLE])
 
 
-def apply_changes(spark: SparkSession, changes: DataFrame, root: str, run_id: str | None = None) -> str:
-    """Merge changes into the state under ``root`` and publish the new version."""
+def apply_changes(spark: SparkSession, changes: DataFrame, root: str, run_id: str | None = None,
+                  derived: dict | None = None) -> str:
+    """Merge changes into the state under ``root`` and publish the new version.
+
+    ``derived`` maps table names to functions of the current lines; each is
+    written from the new state and published in the same version, so readers
+    always see figures that match the state.
+    """
     merged = merge_changes(read_state(spark, root), changes)
     run = Run(spark, root, run_id)
     path = run.write(STATE_TABLE, merged)
+    current = current_lines(spark.read.schema(STATE_SCHEMA).parquet(path))
+    for name, build in (derived or {}).items():
+        run.write(name, build(current))
     run.commit()
     return path
 
 
-def start_upsert_stream(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_upsert_stream(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                        derived: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch of a stream of line changes into the state.
 
     A batch's version is named after its batch id, so a batch replayed after a
-    stop reuses the table it already wrote.
+    stop reuses the tables it already wrote. ``derived`` tables (see
+    ``apply_changes``) are rebuilt from each new state.
     """
     spark = lines.sparkSession
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(spark, batch, root, run_id=f"batch-{batch_id:012d}")
+        apply_changes(spark, batch, root, run_id=f"batch-{batch_id:012d}", derived=derived)
 
     writer = lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
