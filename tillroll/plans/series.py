@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard
-from tillroll.session import scratch_dir
+from tillroll.session import checkpoint_root
 from tillroll.sources import series as S
 from tillroll.sources.csv_io import read_csv, write_csv
+from tillroll.sources.publish import Run, published_path
 
 SERIES = "bi_daily_series"
 # The date range selected on the dashboard, both ends inclusive.
@@ -30,10 +31,17 @@ def read_typed_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_exports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed series as a CSV folder and read it back with its schema."""
-    path = scratch_dir(spark, "series_csv")
-    write_csv(read_typed_series(spark, data_dir), path)
-    return read_csv(spark, path, S.SERIES_SCHEMA)
+    """Write the typed series as a CSV folder, replacing the previous one, and
+    read it back with its schema.
+
+    Each call publishes a new version under one folder of the session's
+    checkpoint folder; readers of the published path see the newest whole one.
+    """
+    root = f"{checkpoint_root(spark)}/series_csv"
+    run = Run(spark, root)
+    run.write("series", read_typed_series(spark, data_dir), write_csv)
+    run.commit()
+    return read_csv(spark, published_path(spark, root, "series"), S.SERIES_SCHEMA)
 
 
 def split_series(spark: SparkSession, data_dir: str) -> DataFrame:
