@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.ranking import number_rows
 from tillroll.plans import sales
 from tillroll.sources import series as S
-from tillroll.sources.csv_io import read_csv, write_csv
+from tillroll.sources.csv_io import read_typed_csv, write_csv
 from tillroll.sources.publish import Run, latest_manifest, published_path
 from conftest import data_root
 
@@ -65,7 +65,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     df = spark.createDataFrame(rows, S.SERIES_SCHEMA)
     path = os.path.join(scratch, "csv")
     write_csv(df, path)
-    back = read_csv(spark, path, S.SERIES_SCHEMA)
+    back = read_typed_csv(spark, path, S.SERIES_SCHEMA)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
@@ -136,3 +136,18 @@ def test_refresh_from_a_csv_extract_on_the_command_line(spark, scratch):
         "rows_in": 4, "duplicates_dropped": 1, "missing_dropped": 1, "rows_out": 2}
     history = spark.read.option("header", True).csv(manifest["tables"]["history"]).collect()
     assert [(r.date, r.actual_revenue, r.order_count) for r in history] == [("2021-01-04", "10.01", "2")]
+
+
+def test_empty_extract_refresh_writes_empty_tables(spark, scratch):
+    from tillroll.plans import jobs
+    from tillroll.sources.extract import RAW_SCHEMA
+    path = os.path.join(scratch, "empty.parquet")
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(path)
+    root = os.path.join(scratch, "refresh")
+    assert jobs.daily_refresh(spark, path, root).count() == 0
+    manifest = latest_manifest(spark, root)
+    assert manifest["notes"]["cleaning_audit"] == {
+        "rows_in": 0, "duplicates_dropped": 0, "missing_dropped": 0, "rows_out": 0}
+    assert jobs.read_clean_table(spark, manifest["tables"]["clean_sales"]).count() == 0
+    for name in jobs.EXPORTS:
+        assert jobs.read_export(spark, manifest["tables"][name], name).count() == 0

@@ -28,7 +28,7 @@ from tillroll.functions.dates import month_year_label
 from tillroll.functions.money import CENTS, round_cents
 from tillroll.operators import cleaning, timeseries
 from tillroll.operators.features import FEATURE_COLUMNS
-from tillroll.sources.csv_io import read_csv, write_csv
+from tillroll.sources.csv_io import read_typed_csv, write_csv
 from tillroll.sources.extract import RAW_COLUMNS, ExtractError, read_raw_csv, read_raw_extract
 from tillroll.sources.publish import Run, path_exists
 
@@ -268,7 +268,7 @@ def write_exports(run: Run, outputs: dict[str, DataFrame]) -> dict[str, str]:
 
 
 def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return read_csv(spark, path, EXPORTS[name])
+    return read_typed_csv(spark, path, EXPORTS[name])
 
 
 def daily_refresh(spark: SparkSession, extract_path: str, out_root: str, run_id: str | None = None,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import dashboard
 from tillroll.session import checkpoint_root
 from tillroll.sources import series as S
-from tillroll.sources.csv_io import read_csv, write_csv
+from tillroll.sources.csv_io import read_typed_csv, write_csv
 from tillroll.sources.publish import Run, published_path
 
 SERIES = "bi_daily_series"
@@ -41,7 +41,7 @@ def write_exports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, root)
     run.write("series", read_typed_series(spark, data_dir), write_csv)
     run.commit()
-    return read_csv(spark, published_path(spark, root, "series"), S.SERIES_SCHEMA)
+    return read_typed_csv(spark, published_path(spark, root, "series"), S.SERIES_SCHEMA)
 
 
 def split_series(spark: SparkSession, data_dir: str) -> DataFrame:

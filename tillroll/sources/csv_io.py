@@ -35,7 +35,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with its declared schema."""
     df = (
         spark.read.schema(schema)
