@@ -137,3 +137,25 @@ def test_streamed_window_counts_equal_a_batch_count_after_restarts(spark, scratc
     want = sorted(tuple(r) for r in metrics.arrival_windows(whole).select(
         "window_start", "deliveries", "messages", "valid", "invalid").collect())
     assert got == want and sum(r[1] for r in got) == 81
+
+
+def test_upsert_stream_restarts_to_the_same_state(spark, scratch):
+    from tillroll.streaming.ingest import await_all, stream_lines
+    from tillroll.streaming.upsert import read_state, start_upsert_stream
+
+    feed = os.path.join(scratch, "feed")
+    tables = FeedTables(os.path.join(scratch, "tables"))
+    first = _feed_rows(25)
+    # Later corrections and a delete of line 3 arrive in a second file.
+    later = [(100 + i, 0, 100 + i, dt.datetime(2024, 7, 4, 0, i),
+              _with(row_id=i, updated_at="2024-07-03T00:00:00Z", sales=1000.0 + i)) for i in range(2)]
+    later.append((200, 0, 200, dt.datetime(2024, 7, 4, 1), json.dumps(
+        {"row_id": 3, "op": "delete", "updated_at": "2024-07-03T00:00:00Z"})))
+    for i, rows in enumerate([first, later]):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"p{i}"))
+        ingest_feed(spark, feed + "/*", tables)
+        await_all([start_upsert_stream(stream_lines(spark, tables), tables.state, tables.checkpoint("state"))])
+    streamed = sorted(current_lines(read_state(spark, tables.state)).collect())
+    batch = sorted(current_lines(merge_changes(None, read_lines(spark, tables))).collect())
+    assert streamed == batch
+    assert {r.row_id: r.sales for r in streamed} == {0: 1000.0, 1: 1001.0, 2: 22.0, 4: 24.0}
