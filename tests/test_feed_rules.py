@@ -159,3 +159,16 @@ def test_upsert_stream_restarts_to_the_same_state(spark, scratch):
     batch = sorted(current_lines(merge_changes(None, read_lines(spark, tables))).collect())
     assert streamed == batch
     assert {r.row_id: r.sales for r in streamed} == {0: 1000.0, 1: 1001.0, 2: 22.0, 4: 24.0}
+
+
+def test_message_far_behind_in_a_later_file_is_kept(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    tables = FeedTables(os.path.join(scratch, "tables"))
+    spark.createDataFrame(_feed_rows(10), FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, "a"))
+    ingest_feed(spark, feed + "/*", tables)
+    # A distinct message delivered later whose arrival time is days behind the first file.
+    old = [(500, 1, 500, dt.datetime(2024, 6, 1), _with(row_id=9))]
+    spark.createDataFrame(old + _feed_rows(3), FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, "b"))
+    ingest_feed(spark, feed + "/*", tables)
+    ids = sorted(r.msg_id for r in read_lines(spark, tables).collect())
+    assert ids == list(range(10)) + [500]

@@ -162,14 +162,18 @@ def classify(feed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_messages(feed: DataFrame, delay: str = "6 hours") -> DataFrame:
+def distinct_messages(feed: DataFrame, delay: str | None = None) -> DataFrame:
     """One delivery per ``msg_id``.
 
-    Copies of a message are identical, arrival time included. On a stream the
-    state for a message id is dropped once the watermark (latest arrival seen
-    minus ``delay``) passes its arrival time; on a batch this is a plain dedup.
+    Copies of a message are identical, arrival time included. By default a
+    stream keeps one state entry per message id, so the result is exact
+    whatever the order of files and batches. With ``delay`` the state for an
+    id is dropped once the watermark (latest arrival seen minus ``delay``)
+    passes its arrival time, which bounds the state but drops any message
+    arriving more than ``delay`` behind the newest one; use it only for logs
+    whose disorder is known to be smaller. On a batch this is a plain dedup.
     """
-    if feed.isStreaming:
+    if feed.isStreaming and delay is not None:
         return feed.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["msg_id"])
     return feed.dropDuplicates(["msg_id"])
 
