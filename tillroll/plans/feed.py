@@ -27,10 +27,12 @@ def _ingested(spark: SparkSession, data_dir: str) -> FeedTables:
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed with the streaming job and return the line table."""
     return read_lines(spark, _ingested(spark, data_dir))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed with the streaming job and return the rejected messages."""
     return read_quarantine(spark, _ingested(spark, data_dir))
 
 
@@ -50,6 +52,7 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_lines_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current line state merged from the feed by the streaming upsert job."""
     return _current(spark, data_dir)
 
 

@@ -25,10 +25,12 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def raw_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw extract of ``data_dir``, tokens as nulls (the input of every cleaning query)."""
     return extract.read_raw_extract(spark, _path(data_dir, EXTRACT))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales computed lazily from the raw extract (not written)."""
     return cleaning.clean_sales(raw_extract(spark, data_dir))
 
 
@@ -62,49 +64,60 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles of the raw extract.
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows (repeats included) and columns of the raw extract."""
     return profiling.profile_shape(spark.read.parquet(_path(data_dir, EXTRACT)))
 
 
 def profile_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw column's position, name and the type its values would be read as."""
     return profiling.profile_types(raw_extract(spark, data_dir))
 
 
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values (nulls and missing-value tokens) per raw column."""
     return profiling.profile_null_counts(spark.read.parquet(_path(data_dir, EXTRACT)))
 
 
 def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five raw rows in line-id order, numbered."""
     return profiling.profile_preview(raw_extract(spark, data_dir))
 
 
 def profile_first_seen_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct region, category, segment and ship-mode values with the first line id holding each."""
     return profiling.profile_first_seen_values(raw_extract(spark, data_dir))
 
 
 # Cleaning steps.
 
 def parse_dates_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line id with its order and ship dates parsed from day-first text."""
     return cleaning.parse_dates_dayfirst(raw_extract(spark, data_dir)).select("row_id", "order_date", "ship_date")
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows of the extract once headers are renamed and dates parsed."""
     return cleaning.drop_duplicate_rows(cleaning.conform(raw_extract(spark, data_dir)))
 
 
 def drop_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows that have an order date, an amount, a region and a category."""
     return cleaning.drop_missing_required(drop_duplicate_rows(spark, data_dir))
 
 
 def coerce_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept row's amount text and the number it holds, rounded to cents (junk is null)."""
     kept = drop_missing_required(spark, data_dir)
     return cleaning.coerce_amount(kept.withColumn("sales_text", F.col("sales"))).select("row_id", "sales_text", "sales")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in, repeats dropped, rows lacking a required value and rows kept."""
     return cleaning.cleaning_audit(raw_extract(spark, data_dir))
 
 
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that cleaning drops or keeps with an unreadable amount, with the reason."""
     return cleaning.quarantine_invalid_lines(raw_extract(spark, data_dir))
 
 
@@ -119,75 +132,92 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # Derived columns, one row per distinct order date or per clean line.
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month number and quarter of each distinct order date."""
     return features.calendar_parts(_dates(spark, data_dir))
 
 
 def calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month, quarter, weekday and month-year labels of each distinct order date."""
     return features.calendar_labels(_dates(spark, data_dir)).select(
         "order_date", "month_name", "quarter_label", "day_name", "month_year")
 
 
 def iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISO 8601 week of each distinct order date."""
     return features.iso_week(_dates(spark, data_dir))
 
 
 def weekend_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each distinct order date is a Saturday or a Sunday."""
     return features.weekend_flag(_dates(spark, data_dir))
 
 
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First day of the month and year-month text of each distinct order date."""
     return features.month_bucket(_dates(spark, data_dir))
 
 
 def shipping_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to shipment for each clean line."""
     return clean(spark, data_dir).select("row_id", "order_date", "ship_date", "shipping_days")
 
 
 def sale_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small, Medium or Large band of each clean line by amount."""
     return clean(spark, data_dir).select("row_id", "sales", "sale_size")
 
 
 # Profiles of clean sales.
 
 def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, exact quartiles, minimum and maximum of clean amounts."""
     return profiling.profile_describe(clean(spark, data_dir))
 
 
 def profile_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As profile_describe with approximate quartiles, in bounded memory."""
     return profiling.profile_describe_approx(clean(spark, data_dir))
 
 
 def profile_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct region, category, segment and ship-mode values of clean sales, ranked."""
     return profiling.profile_distinct_values(clean(spark, data_dir))
 
 
 def profile_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest clean order date and the days between them."""
     return profiling.profile_date_range(clean(spark, data_dir))
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct values of the main text columns of clean sales."""
     return profiling.approx_distinct_values(clean(spark, data_dir))
 
 
 # The trailing window and the forecast.
 
 def trailing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines of the six calendar months up to the latest order date."""
     return _window(spark, data_dir)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue and order count over the trailing six months."""
     return timeseries.daily_totals(_window(spark, data_dir))
 
 
 def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row moving average of daily revenue over the trailing window."""
     return timeseries.rolling_average(daily_totals(spark, data_dir)).select("date", "actual_revenue", "rolling_7d_avg")
 
 
 def daily_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily revenue (the forecast base) and mean daily orders over observed days."""
     return timeseries.daily_averages(daily_totals(spark, data_dir))
 
 
 def history_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history export: daily totals and moving average, tagged as history."""
     return timeseries.history_rows(daily_totals(spark, data_dir))
 
 
@@ -196,6 +226,7 @@ def _anchor(spark: SparkSession, data_dir: str):
 
 
 def future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 60 days after the latest order date, numbered."""
     anchor = spark.range(1).select(_anchor(spark, data_dir).alias("anchor"))
     return anchor.filter(F.col("anchor").isNotNull()).select(
         F.explode(timeseries.future_dates(F.col("anchor"))).alias("d")).select("d.day_number", "d.date")
@@ -207,18 +238,22 @@ def _forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue projected 60 days ahead at simple growth from the mean observed day."""
     return _forecast(spark, data_dir).select("date", "forecast_revenue", "data_type")
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast base, first and last forecast values and the forecast total."""
     return timeseries.forecast_summary(_forecast(spark, data_dir))
 
 
 def combine_history_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily history followed by the 60-day forecast, tagged by kind."""
     return timeseries.combine_history_forecast(history_window(spark, data_dir), growth_forecast(spark, data_dir))
 
 
 def fitted_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A least-squares line through the daily history, projected 60 days ahead."""
     return timeseries.fitted_trend(history_window(spark, data_dir), _anchor(spark, data_dir))
 
 
@@ -244,12 +279,14 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # Per-group histories.
 
 def rolling_average_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue, order count and seven-row moving average per region."""
     daily = timeseries.daily_totals(_window(spark, data_dir), by=("region",))
     return timeseries.rolling_average(daily, by=("region",)).select(
         "region", "date", "actual_revenue", "order_count", "rolling_7d_avg")
 
 
 def forecast_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and 60-day growth forecast for every region and category pair."""
     by = ("region", "category")
     daily = timeseries.daily_totals(_window(spark, data_dir), by=by)
     history = timeseries.history_rows(daily, by=by)
@@ -260,52 +297,65 @@ def forecast_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame
 # Summaries.
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, exact total sales and mean sale over all clean sales."""
     return reports.sales_summary(clean(spark, data_dir))
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per month label and category over the trailing six months."""
     return reports.monthly_category_sales(_window(spark, data_dir))
 
 
 def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, count of amounts and mean sale per region over the trailing six months."""
     return reports.region_summary(_window(spark, data_dir))
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sales per category over all clean sales."""
     return reports.category_totals(clean(spark, data_dir))
 
 
 def monthly_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per calendar month over all clean sales."""
     return reports.monthly_order_volume(clean(spark, data_dir))
 
 
 def category_totals_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category totals numbered from the smallest."""
     return reports.category_totals_sorted(category_totals(spark, data_dir))
 
 
 def region_totals_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region summaries numbered from the largest total."""
     return reports.region_totals_sorted(region_summary(spark, data_dir))
 
 
 def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and exact revenue per year and quarter."""
     return reports.quarterly_revenue(clean(spark, data_dir))
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and exact revenue per weekday, with the weekend flag."""
     return reports.weekday_revenue(clean(spark, data_dir))
 
 
 def sale_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and exact revenue per segment and sale-size band."""
     return reports.sale_size_mix(clean(spark, data_dir))
 
 
 def shipping_days_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping time per ship mode, with lines shipped before they were ordered."""
     return reports.shipping_days_by_mode(clean(spark, data_dir))
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the most revenue and their share of all revenue."""
     return reports.customer_revenue_concentration(clean(spark, data_dir))
 
 
 def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with negative amounts and their total per month and region."""
     return reports.refund_lines(clean(spark, data_dir))

@@ -27,6 +27,7 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_typed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The BI series with its declared schema, order counts as whole numbers."""
     return S.read_typed_series(spark, f"{data_dir.rstrip('/')}/{SERIES}.parquet")
 
 
@@ -45,28 +46,35 @@ def write_exports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series row tagged as history or forecast."""
     return dashboard.split_series(_series(spark, data_dir))
 
 
 def date_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows of each scope within the dashboard's date range."""
     return dashboard.date_range_filter(_series(spark, data_dir), *DEFAULT_RANGE)
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, moving average and forecast of each scope as named series for a chart."""
     return dashboard.trend_series(_series(spark, data_dir), *DEFAULT_RANGE)
 
 
 def daily_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count per day of each scope within the date range."""
     return dashboard.daily_order_volume(_series(spark, data_dir), *DEFAULT_RANGE)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History revenue of each scope per month within the date range."""
     return dashboard.monthly_revenue(_series(spark, data_dir), *DEFAULT_RANGE)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, mean daily revenue, orders and forecast total per scope."""
     return dashboard.dashboard_kpis(_series(spark, data_dir), *DEFAULT_RANGE)
 
 
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scope's rows numbered in date order, missing dates last."""
     return dashboard.sort_by_date(_series(spark, data_dir))
