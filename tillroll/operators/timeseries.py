@@ -7,9 +7,9 @@ works on at most one row per day (per group), so the ordered windows below
 never see more than a few hundred rows per group whatever the input size.
 
 The anchor date is the latest order date in the data, never the clock. Pass
-``as_of`` to fix it (for example to rerun an old day); it then reaches the
-Parquet scan as a literal filter, so partitions and row groups outside the
-window are skipped.
+``as_of`` to fix it (for example to rerun an old day: later rows are left
+out); the window then reaches the Parquet scan as literal bounds, so row
+groups outside it are skipped.
 """
 
 from __future__ import annotations
@@ -48,13 +48,14 @@ def trailing_months(clean: DataFrame, months: int = WINDOW_MONTHS, col: str = "o
                     as_of: dt.date | None = None, anchor: Column | None = None) -> DataFrame:
     """Rows on or after the anchor minus ``months`` calendar months (inclusive).
 
-    The anchor is ``as_of`` when given (a literal cutoff, pushed to the scan),
-    else ``anchor`` (for example ``cleaning.latest_order_date``), else the
-    latest date in ``clean`` as a scalar subquery: Spark computes the one
-    maximum first and then filters, with no join.
+    The anchor is ``as_of`` when given (literal bounds, pushed to the scan;
+    rows after ``as_of`` are left out), else ``anchor`` (for example
+    ``cleaning.latest_order_date``), else the latest date in ``clean`` as a
+    scalar subquery: Spark computes the one maximum first and then filters,
+    with no join.
     """
     if as_of is not None:
-        return clean.filter(F.col(col) >= F.lit(cutoff_date(as_of, months)))
+        return clean.filter(F.col(col).between(F.lit(cutoff_date(as_of, months)), F.lit(as_of)))
     if anchor is None:
         anchor = clean.agg(F.max(col)).scalar()
     return clean.filter(F.col(col) >= F.add_months(anchor, -months))
