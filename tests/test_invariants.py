@@ -123,3 +123,13 @@ def test_backtest_against_brute_force(spark, tables):
         assert r.days == n
         assert r.mae == pytest.approx(mae, abs=0.006) and r.bias == pytest.approx(bias, abs=0.006)
         assert r.mape == pytest.approx(mape, abs=1e-5)
+
+
+def test_as_of_window_stays_within_its_bounds(spark):
+    import datetime as dt
+    clean = sales.clean(spark, f"{data_root()}/odd")
+    as_of = dt.date(2024, 8, 31)
+    window = timeseries.trailing_months(clean, as_of=as_of)
+    lo, hi = window.agg(F.min("order_date"), F.max("order_date")).first()
+    assert lo >= dt.date(2024, 2, 29) and hi <= as_of
+    assert window.count() == clean.filter(F.col("order_date").between(dt.date(2024, 2, 29), as_of)).count()
