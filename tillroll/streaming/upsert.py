@@ -8,8 +8,10 @@ so an older upsert arriving after the delete cannot bring the line back.
 
 Each merge reads the newest committed state, unions the new changes, keeps one
 winner per line id and publishes the result as a new version (see
-``tillroll.sources.publish``). Picking the winner is a hash aggregation, so a
-line corrected many times is reduced inside each task before the shuffle.
+``tillroll.sources.publish``). Picking the winner is an aggregation with a
+partial step inside each task, so a line corrected many times is reduced
+before the shuffle; Spark plans the maximum of a struct as a sort-based
+aggregate, which spills to disk rather than failing on a large state.
 Merging the same changes twice gives the same state, so a batch replayed
 after a stop changes nothing.
 """
