@@ -11,6 +11,7 @@ from tillroll.streaming.feed import FEED_SCHEMA, classify
 from tillroll.streaming.ingest import FeedTables, ingest_feed, read_lines
 from tillroll.streaming.upsert import current_lines, merge_changes
 
+# A made-up upsert payload; the cases below vary it.
 BASE = {"row_id": 7, "op": "upsert", "order_id": "OR-1", "order_date": "2024-07-02", "ship_date": "2024-07-04",
         "ship_mode": "Ground", "customer_id": "CU-1", "segment": "Retail", "region": " pacific",
         "category": "Apparel", "product_id": "P-1", "sales": 12.5, "updated_at": "2024-07-02T10:00:00.5Z"}
