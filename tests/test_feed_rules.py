@@ -173,3 +173,27 @@ def test_message_far_behind_in_a_later_file_is_kept(spark, scratch):
     ingest_feed(spark, feed + "/*", tables)
     ids = sorted(r.msg_id for r in read_lines(spark, tables).collect())
     assert ids == list(range(10)) + [500]
+
+
+def test_deltas_and_compaction_give_the_batch_merge(spark, scratch):
+    from tillroll.streaming.upsert import STATE_COLUMNS, apply_changes, read_state
+    from tillroll.sources.publish import latest_manifest
+
+    t = dt.datetime(2024, 7, 3)
+    lines = []
+    for i in range(12):
+        body = _with(row_id=i % 4, updated_at=f"2024-07-02T10:00:{i:02d}Z", sales=float(i))
+        lines.append((i, 0, i, t, body))
+    lines.append((50, 0, 50, t, json.dumps({"row_id": 2, "op": "delete", "updated_at": "2024-07-02T11:00:00Z"})))
+    parsed = classify(spark.createDataFrame(lines, FEED_SCHEMA)).filter("reason IS NULL").collect()
+    root = os.path.join(scratch, "state")
+    for batch in range(4):
+        part = [r for r in parsed if r.msg_id % 4 == batch]
+        changes = spark.createDataFrame(part, classify(spark.createDataFrame([], FEED_SCHEMA)).schema)
+        apply_changes(spark, changes.select(*STATE_COLUMNS), root, run_id=f"b{batch}", compact_every=2)
+        kinds = sorted(k.split("-")[0] for k in latest_manifest(spark, root)["tables"])
+        assert kinds in (["state"], ["delta"], ["delta", "state"])
+    all_changes = spark.createDataFrame(parsed, classify(spark.createDataFrame([], FEED_SCHEMA)).schema)
+    want = sorted(current_lines(merge_changes(None, all_changes.select(*STATE_COLUMNS))).collect())
+    assert sorted(current_lines(read_state(spark, root)).collect()) == want
+    assert {r.row_id for r in want} == {0, 1, 3}

@@ -15,7 +15,7 @@ from tillroll.streaming.feed import read_feed_stream
 from tillroll.streaming.ingest import (
     FeedTables, await_all, ingest_feed, read_lines, read_quarantine, stream_landed, stream_lines,
 )
-from tillroll.streaming.upsert import STATE_SCHEMA, current_lines, read_derived, read_state, start_upsert_stream
+from tillroll.streaming.upsert import STATE_SCHEMA, current_lines, read_state, start_upsert_stream
 
 FEED = "line_feed"
 
@@ -37,12 +37,10 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str) -> FeedTables:
-    """Ingest the feed and stream its lines into the keyed state, publishing
-    the daily revenue of each new state with it."""
+    """Ingest the feed and stream its lines into the keyed state."""
     tables = _ingested(spark, data_dir)
     lines = stream_lines(spark, tables)
-    await_all([start_upsert_stream(lines, tables.state, tables.checkpoint("state"),
-                                   derived={"daily_revenue": metrics.daily_revenue})])
+    await_all([start_upsert_stream(lines, tables.state, tables.checkpoint("state"))])
     return tables
 
 
@@ -57,9 +55,8 @@ def upsert_lines_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue as published with the newest merged state."""
-    tables = _merged(spark, data_dir)
-    return read_derived(spark, tables.state, "daily_revenue", metrics.DAILY_REVENUE_SCHEMA)
+    """Lines and revenue per order date and region of the newest merged state."""
+    return metrics.daily_revenue(_current(spark, data_dir))
 
 
 def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:

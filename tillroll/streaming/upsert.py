@@ -6,14 +6,16 @@ nothing, so a correction that arrives before the message it corrects still
 wins. Deleted lines stay in the state as tombstones carrying their version,
 so an older upsert arriving after the delete cannot bring the line back.
 
-Each merge reads the newest committed state, unions the new changes, keeps one
-winner per line id and publishes the result as a new version (see
-``tillroll.sources.publish``). Picking the winner is an aggregation with a
-partial step inside each task, so a line corrected many times is reduced
-before the shuffle; Spark plans the maximum of a struct as a sort-based
-aggregate, which spills to disk rather than failing on a large state.
-Merging the same changes twice gives the same state, so a batch replayed
-after a stop changes nothing.
+The state is a snapshot plus the change batches that arrived since it. Each
+merge publishes a new version (see ``tillroll.sources.publish``) that adds
+the batch's changes as one more delta, so a micro-batch costs what its own
+changes cost; every ``compact_every`` batches the snapshot and the deltas are
+folded into a new snapshot. Readers take the winner per line id over the
+snapshot and the deltas. Picking the winner is an aggregation with a partial
+step inside each task, so a line corrected many times is reduced before the
+shuffle; Spark plans the maximum of a struct as a sort-based aggregate, which
+spills to disk rather than failing on a large state. Merging the same changes
+twice gives the same state, so a batch replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -36,7 +38,6 @@ CURRENT_COLUMNS = (
     "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "segment",
     "region", "category", "product_id", "sales", "discount", "updated_at",
 )
-STATE_TABLE = "state"
 STATE_SCHEMA = T.StructType([LINE_SCHEMA[c] for c in STATE_COLUMNS])
 
 
@@ -60,52 +61,60 @@ def current_lines(state: DataFrame) -> DataFrame:
     return state.filter(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
 
 
-def read_derived(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """A table derived from the newest state (empty before the first merge)."""
+SNAPSHOT = "state"
+DELTA = "delta-"
+
+
+def _parts(spark: SparkSession, root: str) -> dict[str, str]:
     manifest = latest_manifest(spark, root)
-    if manifest is None or name not in manifest["tables"]:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(manifest["tables"][name])
+    return dict(manifest["tables"]) if manifest else {}
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed state, or None before the first merge."""
-    manifest = latest_manifest(spark, root)
-    if manifest is None:
+    """The newest committed state (tombstones included), or None before the
+    first merge: the snapshot with the deltas since it folded in."""
+    parts = _parts(spark, root)
+    if not parts:
         return None
-    return spark.read.schema(STATE_SCHEMA).parquet(manifest["tables"][STATE_TABLE])
+    frames = [spark.read.schema(STATE_SCHEMA).parquet(p) for _, p in sorted(parts.items())]
+    if len(frames) == 1 and SNAPSHOT in parts:
+        return frames[0]
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    return newest_per_line(rows)
 
 
 def apply_changes(spark: SparkSession, changes: DataFrame, root: str, run_id: str | None = None,
-                  derived: dict | None = None) -> str:
-    """Merge changes into the state under ``root`` and publish the new version.
+                  compact_every: int = 8) -> None:
+    """Add a batch of changes to the state under ``root`` as a new version.
 
-    ``derived`` maps table names to functions of the current lines; each is
-    written from the new state and published in the same version, so readers
-    always see figures that match the state.
+    The batch is reduced to its newest change per line and written as a
+    delta; when ``compact_every`` deltas would be reached, the snapshot, the
+    deltas and the batch are folded into a new snapshot instead.
     """
-    merged = merge_changes(read_state(spark, root), changes)
+    parts = _parts(spark, root)
     run = Run(spark, root, run_id)
-    path = run.write(STATE_TABLE, merged)
-    current = current_lines(spark.read.schema(STATE_SCHEMA).parquet(path))
-    for name, build in (derived or {}).items():
-        run.write(name, build(current))
+    deltas = [k for k in parts if k.startswith(DELTA)]
+    if len(deltas) + 1 >= compact_every:
+        run.write(SNAPSHOT, merge_changes(read_state(spark, root), changes))
+    else:
+        run.tables.update(parts)
+        run.write(f"{DELTA}{run.run_id}", newest_per_line(changes.select(*STATE_COLUMNS)))
     run.commit()
-    return path
 
 
 def start_upsert_stream(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                        derived: dict | None = None) -> StreamingQuery:
+                        compact_every: int = 8) -> StreamingQuery:
     """Merge each micro-batch of a stream of line changes into the state.
 
     A batch's version is named after its batch id, so a batch replayed after a
-    stop reuses the tables it already wrote. ``derived`` tables (see
-    ``apply_changes``) are rebuilt from each new state.
+    stop reuses the tables it already wrote.
     """
     spark = lines.sparkSession
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(spark, batch, root, run_id=f"batch-{batch_id:012d}", derived=derived)
+        apply_changes(spark, batch, root, run_id=f"batch-{batch_id:012d}", compact_every=compact_every)
 
     writer = lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
