@@ -133,3 +133,14 @@ def test_as_of_window_stays_within_its_bounds(spark):
     lo, hi = window.agg(F.min("order_date"), F.max("order_date")).first()
     assert lo >= dt.date(2024, 2, 29) and hi <= as_of
     assert window.count() == clean.filter(F.col("order_date").between(dt.date(2024, 2, 29), as_of)).count()
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_split_parts_partition_the_series(spark, tables):
+    from tillroll.operators import dashboard
+    from tillroll.sources.series import read_series
+    series = read_series(spark, f"{data_root()}/{tables}/bi_daily_series.parquet")
+    history, forecast = dashboard.split_parts(series)
+    tagged = {r.part: r["count"] for r in dashboard.split_series(series).groupBy("part").count().collect()}
+    assert history.count() == tagged.get("history", 0) and forecast.count() == tagged.get("forecast", 0)
+    assert history.count() + forecast.count() == series.count()

@@ -107,7 +107,6 @@ def read_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 LATE_LINES_SCHEMA = "order_date date, messages bigint, late_messages bigint, on_time_revenue double"
-DAILY_REVENUE_SCHEMA = "order_date date, region string, lines bigint, revenue double"
 
 
 def start_late_lines(lines_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
