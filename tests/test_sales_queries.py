@@ -9,6 +9,7 @@ from tillroll.plans import sales, sales_sql
 CASES = {
     "customer_revenue_concentration": sales_sql.CUSTOMER_REVENUE_CONCENTRATION_SQL,
     "refund_lines": sales_sql.REFUND_LINES_SQL,
+    "weekly_region_revenue": sales_sql.WEEKLY_REGION_REVENUE_SQL,
     "normalize_column_names": sales_sql.NORMALIZE_COLUMN_NAMES_SQL,
     "validate_extract_header": sales_sql.VALIDATE_EXTRACT_HEADER_SQL,
     "profile_types": sales_sql.PROFILE_TYPES_SQL,

@@ -126,3 +126,15 @@ def refund_lines(clean: DataFrame) -> DataFrame:
     refunds = clean.filter(F.col("sales") < 0)
     return refunds.groupBy(F.trunc("order_date", "month").alias("month_start"), "region").agg(
         F.count(F.lit(1)).alias("lines"), exact_sum("sales").alias("refund_total"))
+
+
+def weekly_region_revenue(window: DataFrame) -> DataFrame:
+    """Lines and exact revenue per ISO week and region.
+
+    The ISO year is the calendar year of the week's Thursday, so 2024-12-30
+    falls in week 1 of 2025; weeks at the window's edges are partial.
+    """
+    d = F.col("order_date")
+    thursday = F.date_add(d, F.lit(3) - F.weekday(d))
+    return window.groupBy(F.year(thursday).alias("iso_year"), F.weekofyear(d).alias("iso_week"), "region").agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum("sales").alias("revenue"))

@@ -359,3 +359,8 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
 def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with negative amounts and their total per month and region."""
     return reports.refund_lines(clean(spark, data_dir))
+
+
+def weekly_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and exact revenue per ISO week and region over the trailing six months."""
+    return reports.weekly_region_revenue(_window(spark, data_dir))

@@ -229,3 +229,6 @@ SELECT * FROM (
 REFUND_LINES_SQL = _with("""SELECT date_trunc('month', order_date)::DATE AS month_start, region,
     count(*)::BIGINT AS lines, coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS refund_total
     FROM clean WHERE sales < 0 GROUP BY ALL""")
+WEEKLY_REGION_REVENUE_SQL = _with("""SELECT isoyear(order_date)::INT AS iso_year,
+    weekofyear(order_date)::INT AS iso_week, region, count(*)::BIGINT AS lines,
+    coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS revenue FROM win GROUP BY ALL""")
