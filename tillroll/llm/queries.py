@@ -7,8 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm import pii, secret_scan
+from tillroll.llm.line_dedup import drop_duplicate_lines
 from tillroll.llm.near_dup import near_duplicates
 from tillroll.llm.packing import pack, token_pieces
+from tillroll.llm.pii import find_personal_data, fit_spans
+from tillroll.llm.quality import fit_quality, score_quality
+from tillroll.llm.secret_scan import find_secrets
+from tillroll.llm.spans import count_kind, span_text
 from tillroll.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
@@ -38,3 +44,31 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    counts = [count_kind(kind).alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(span_text("base_spans"), 256).alias("base_sha256"), span_text("spans").alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document: counts and a digest of exact patterns, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return _span_digest(find_personal_data(docs, fit_spans()), pii.KINDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find passwords, tokens and keys in every document: counts and a digest of exact patterns, and all spans."""
+    return _span_digest(find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text")), secret_scan.KINDS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the form of every document with a scorer trained on weak labels, and mark those to keep."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, fit_quality(docs))
+    return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))
+
+
+def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier line of the corpus."""
+    return drop_duplicate_lines(_table(spark, data_dir, "documents"))
