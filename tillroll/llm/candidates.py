@@ -72,12 +72,12 @@ def in_blocks(rows: DataFrame, key: str) -> DataFrame:
     """Repeat each row of a group for every pair of blocks (low, high) that its own block is in.
 
     The column ``blocks`` holds the group's number of blocks; every two rows of a group
-    meet in at least one pair.
+    meet in at least one pair. ``own`` is the row's own block.
     """
     own = F.pmod(F.xxhash64(key), F.col("blocks"))
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     return rows.select("*", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).drop(
-        "own", "other", "blocks"
+        "other", "blocks"
     )
 
 

@@ -25,13 +25,11 @@ _SHAPE[97:123], _SHAPE[128:] = 97, 97
 _SHAPE[65:91], _SHAPE[48:58] = 65, 48
 _SHAPE[9:14] = 32
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#$%&*+/<=>@[\\]^_`{|}~", np.uint8))
-_LETTER = _SHAPE == 97
 #: Each rule: the measure, at most this is good, at least this is bad; a text in between gets no vote.
 RULES = (
     ("upper", 0.15, 0.40),
     ("symbol", 0.01, 0.05),
     ("repeat", 0.10, 0.25),
-    ("not_letter", 0.25, 0.33),
     ("exclaimed", 0.01, 0.04),
     ("barred", 0.005, 0.03),
 )
@@ -58,7 +56,7 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     repeats = (again[first[1:]] - again[np.minimum(first[:-1] + 1, first[1:])]) / np.maximum(1, np.diff(first))
     shape = _SHAPE[data]
     return np.column_stack([
-        share(shape == 65), share(_SYMBOL[data]), repeats, share(~_LETTER[data]), share(data == 33), share(data == 124)
+        share(shape == 65), share(_SYMBOL[data]), repeats, share(data == 33), share(data == 124)
     ])
 
 
@@ -85,21 +83,22 @@ def votes(measured: np.ndarray) -> np.ndarray:
     return code
 
 
-def label_probabilities(count: np.ndarray, passes: int = 100) -> tuple[np.ndarray, np.ndarray]:
+def label_probabilities(count: np.ndarray, passes: int = 100, slips: float = 0.002) -> tuple[np.ndarray, np.ndarray]:
     """Probability of a good text for each vote pattern, and each rule's accuracy, by expectation-maximisation.
 
     ``count`` has the number of texts of each pattern. Each rule has one rate of bad votes among
-    good texts and one among bad texts. The start assumes that rules seldom call a good text bad, while a
-    bad text breaks only some of them.
+    good texts and one among bad texts. A text can be bad in one way only, so
+    the rules are taken to call at most the share ``slips`` of good texts bad.
     """
     digits = np.array(np.unravel_index(np.arange(len(count)), (3,) * len(RULES)))
-    bad = np.column_stack([np.full(len(RULES), 0.001), np.full(len(RULES), 0.4)])
+    bad = np.column_stack([np.full(len(RULES), slips), np.full(len(RULES), 0.4)])
     prior = 0.8
     for _ in range(passes):
         likely = [np.log(np.where(digits == 2, bad[:, [k]], np.where(digits == 1, 1 - bad[:, [k]], 1))).sum(0) for k in (0, 1)]
         good = 1 / (1 + np.exp(np.clip(likely[1] - likely[0] + np.log((1 - prior) / prior), -50, 50)))
         for k, weight in enumerate((count * good, count * (1 - good))):
             bad[:, k] = ((digits == 2) @ weight + 1 + k) / ((digits > 0) @ weight + 4)
+        bad[:, 0] = np.minimum(bad[:, 0], slips)
         prior = float(np.clip((count @ good + 1) / (count.sum() + 2), 0.01, 0.99))
     return good, prior * (1 - bad[:, 0]) + (1 - prior) * bad[:, 1]
 

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import pii, secret_scan
+from tillroll.llm.embedding_dedup import near_vectors
+from tillroll.llm.fingerprints import fingerprint, lexicon, likeness
 from tillroll.llm.line_dedup import drop_duplicate_lines
+from tillroll.llm.mixing import copies, document_rates, domain_probabilities, fit_domains
 from tillroll.llm.near_dup import near_duplicates
 from tillroll.llm.packing import pack, token_pieces
 from tillroll.llm.pii import find_personal_data, fit_spans
 from tillroll.llm.quality import fit_quality, score_quality
 from tillroll.llm.secret_scan import find_secrets
 from tillroll.llm.spans import count_kind, span_text
+from tillroll.llm.successors import with_next
 from tillroll.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
@@ -72,3 +76,40 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that nearly repeat an earlier line of the corpus."""
     return drop_duplicate_lines(_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and a copy whose last third is overwritten by the next document's start.
+
+    The likeness to the edited copy shows how well fingerprints survive edits, that to the next
+    document how well they tell texts apart.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    known = lexicon(docs)
+    pairs = with_next(docs, "doc_id", "text")
+    changed = F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - changed), F.substring("next_value", F.lit(1), changed))
+    pairs = pairs.select("doc_id", "text", edited.alias("edited"), "next_value")
+    prints = pairs.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("text"), known).alias("own"), fingerprint(F.col("edited"), known).alias("changed"),
+        fingerprint(F.col("next_value"), known).alias("next"),
+    )
+    return prints.select(
+        "doc_id", "n_chars", "edited_sha256",
+        F.array_join(F.transform("own", F.hex), "").alias("fingerprint"),
+        F.array_join(F.transform("changed", F.hex), "").alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings with a cosine of 0.9 or more and mark one vector of each component to keep."""
+    return near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def mixed_document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that small language domains get a larger share of all words."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
+    rates = document_rates(domain_probabilities(docs, fit_domains(docs)))
+    return rates.withColumn("copies", copies(F.col("rate"), F.col("doc_id")))
