@@ -32,7 +32,7 @@ class CapFilters:
     threshold: float
 
 
-def cap_filters(count: int, width: int, cosine: float, bucket: int = 64, common: float = 5.0, seed: int = 7) -> CapFilters:
+def cap_filters(count: int, width: int, cosine: float, bucket: int = 64, common: float = 15.0, seed: int = 7) -> CapFilters:
     """Filters for ``count`` vectors: about ``bucket`` of them pass each, and a pair at ``cosine`` shares about ``common``.
 
     The threshold rises with the number of vectors, and the number of filters with it.
@@ -76,7 +76,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     an id count once; rows without an id are left out.
     """
     rows = embeddings.where("vec_id is not null").select(
-        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v")
+        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("v")
     )
     rows = rows.groupBy("vec_id").agg(F.max("v").alias("v"))
     sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
@@ -104,7 +104,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
                     "filter": pa.array(number), "id": taken["id"], "weight": taken["weight"], "v": taken["v"], "filters": lists
                 })
 
-    posted = cut_lineage(classes.mapInArrow(post, "filter bigint, id bigint, weight bigint, v array<double>, filters array<bigint>"))
+    kind = classes.schema["v"].dataType.simpleString()
+    posted = cut_lineage(classes.mapInArrow(post, f"filter bigint, id bigint, weight bigint, v {kind}, filters array<bigint>"))
     sizes = posted.groupBy("filter").agg(F.count("*").alias("n")).where("n > 1")
     sizes = sizes.select("filter", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     found = in_blocks(posted.join(sizes, "filter"), "id").groupBy("filter", "low", "high").applyInArrow(
@@ -123,7 +124,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
-    values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
     values = values / np.abs(values).max(1, keepdims=True)
     return values / np.sqrt((values**2).sum(1, keepdims=True))
 
