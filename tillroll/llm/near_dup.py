@@ -131,7 +131,7 @@ def _candidate_groups(posted: DataFrame) -> DataFrame:
     # Pairs that no other document has come first in the order and need no list.
     rare = F.expr(f"greatest(0, size(found) - {MATCHES - 1})")
     lists = shared.select("doc_id", "weight", F.explode(F.slice("found", F.lit(1), rare)).alias("at"))
-    lists = lists.select("doc_id", "weight", F.col("at.token").alias("token"))
+    lists = cut_lineage(lists.select("doc_id", "weight", F.col("at.token").alias("token")))
     leaders = lists.groupBy("token").agg(F.max(F.struct("weight", "doc_id")).alias("top"), F.count("*").alias("n"))
     leaders = leaders.where("n > 1").select("token", F.col("top.doc_id").alias("leader"))
     groups = lists.join(leaders, "token").where("leader <> doc_id")
