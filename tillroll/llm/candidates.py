@@ -30,20 +30,20 @@ def similar(shared: np.ndarray, left: np.ndarray, right: np.ndarray, percent: in
     return 100 * shared >= percent * (left + right - shared)
 
 
-def group_components(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def group_components(groups: DataFrame, sets: DataFrame, percent: int, kind: type = np.uint64) -> DataFrame:
     """Return (node, component) for all ids linked within ``groups``.
 
     ``groups``: distinct (leader, member) ids, leader and member different, and ``close``,
     false where the two are known not to match each other. ``sets``: one
-    row (id, items) for each of them, ``items`` being a sorted array of distinct 64-bit
-    values as little-endian bytes. Ids without a link are left out.
+    row (id, items) for each of them, ``items`` being the bytes of a sorted array of distinct
+    values of type ``kind``. Ids without a link are left out.
     """
 
     def with_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch["items"], batch["leader_items"], strict=True):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+                x, y = np.frombuffer(left.as_buffer(), kind), np.frombuffer(right.as_buffer(), kind)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(bool(similar(shared, len(x), len(y), percent)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -60,7 +60,7 @@ def group_components(groups: DataFrame, sets: DataFrame, percent: int) -> DataFr
     parted = parted.where("lo < hi").select("leader", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     blocks = in_blocks(members.join(parted, "leader"), "id").join(sets, "id")
     more = blocks.groupBy("leader", "low", "high").applyInArrow(
-        lambda table: _block_links(table, percent), "a bigint, b bigint"
+        lambda table: _block_links(table, percent, kind), "a bigint, b bigint"
     )
     more = cut_lineage(more.distinct())
     if more.isEmpty():
@@ -110,12 +110,12 @@ def lowest_reachable(linked: np.ndarray) -> np.ndarray:
         lowest = new
 
 
-def _block_links(table: pa.Table, percent: int) -> pa.Table:
+def _block_links(table: pa.Table, percent: int, kind: type) -> pa.Table:
     """Link each row of a block to the smallest id it reaches within the block."""
     ids = table["id"].to_numpy()
     order = np.argsort(ids)
     items = table["items"].combine_chunks()
-    sets = [np.frombuffer(items[int(row)].as_buffer(), np.uint64) for row in order]
+    sets = [np.frombuffer(items[int(row)].as_buffer(), kind) for row in order]
     sizes = np.array([len(x) for x in sets])
     linked = similar(shared_counts(sets), sizes[:, None], sizes[None, :], percent)
     ids = ids[order]

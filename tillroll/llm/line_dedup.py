@@ -93,7 +93,7 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 owner, hashes = _shingles(data, offsets)
                 edges, items = np.searchsorted(owner, np.arange(len(offsets))), []
                 for start, end in zip(edges[:-1], edges[1:], strict=True):
-                    items.append(np.unique(hashes[start:end]).tobytes())
+                    items.append(np.unique(hashes[start:end] >> np.uint64(32)).astype(np.uint32).tobytes())
                 yield pa.record_batch({"id": batch["line_id"].slice(row, len(items)), "items": pa.array(items, pa.binary())})
                 row += len(items)
 
@@ -112,7 +112,8 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     leaders = posted.groupBy("band").agg(F.max(F.struct("copies", "line_id")).alias("top"), F.count("*").alias("n"))
     leaders = leaders.where("n > 1").select("band", F.col("top.line_id").alias("leader"))
     groups = posted.join(leaders, "band").where("leader <> line_id")
-    groups = groups.select("leader", F.col("line_id").alias("member"), F.lit(True).alias("close")).distinct()
+    # Similar lines share several bands; the others are still compared where their group stays apart.
+    groups = groups.groupBy("leader", F.col("line_id").alias("member")).agg((F.count("*") > 1).alias("close"))
     groups = cut_lineage(groups)
 
     wanted = groups.select("leader").union(groups.select("member")).distinct().toDF("line_id")
@@ -120,7 +121,7 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = _lines(docs).join(wanted, ["doc_id", "line_number"], "left_semi").select("line_id", "line")
     sets = texts.mapInArrow(members, "id bigint, items binary")
     sets = cut_lineage(sets.groupBy("id").agg(F.first("items").alias("items")))
-    linked = group_components(groups, sets, percent).withColumnRenamed("node", "line_id")
+    linked = group_components(groups, sets, percent, np.uint32).withColumnRenamed("node", "line_id")
 
     ranked = distinct.select("line_id", "first", "copies").join(linked, "line_id", "left")
     ranked = ranked.withColumn("component", F.coalesce("component", "line_id"))
