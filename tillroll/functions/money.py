@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Precision used to sum cent amounts exactly: 36 integer digits and 2 decimals.
-CENTS = "decimal(38,2)"
-# Precision for amounts not promised to be whole cents: 6 decimals.
-MICROS = "decimal(38,6)"
+# Type in which cent amounts are summed exactly; a sum gets ten more digits, so it cannot overflow.
+CENTS = "decimal(28,2)"
+# Type for amounts not promised to be whole cents: 6 decimals.
+MICROS = "decimal(28,6)"
+# Type for amounts that must not be rounded.
+UNROUNDED = "decimal(28,10)"
+# Amounts from here on are summed as doubles, which hold no cents at that size anyway.
+LARGE = 1e15
 
 
 def to_col(c: Column | str) -> Column:
@@ -30,19 +34,29 @@ def round_cents(c: Column | str) -> Column:
     return F.rint(to_col(c).cast("double") * F.lit(100.0)) / F.lit(100.0)
 
 
+def exact_part(c: Column | str, precision: str = CENTS) -> Column:
+    """The amount as a decimal, or null if it is too large for one."""
+    return F.when(F.abs(to_col(c)) < LARGE, to_col(c).try_cast(precision))
+
+
+def large_part(c: Column | str) -> Column:
+    """The amount as a double if it is too large for ``exact_part``, else null."""
+    return F.when(F.abs(to_col(c)) >= LARGE, to_col(c).cast("double"))
+
+
 def exact_sum(c: Column | str, precision: str = CENTS) -> Column:
-    """Exact sum of cent amounts as a double; nulls count 0 and no rows give 0.
+    """Exact sum of amounts as a double; nulls count 0 and no rows give 0.
 
     ``precision`` is the decimal type the amounts are summed in; the default
-    holds whole cents exactly.
+    holds whole cents exactly. Amounts of LARGE or more are added as doubles.
     """
-    total = F.sum(to_col(c).try_cast(precision))
-    return F.coalesce(total.cast("double"), F.lit(0.0))
+    return F.coalesce(exact_sum_or_null(c, precision), F.lit(0.0))
 
 
-def exact_sum_or_null(c: Column | str) -> Column:
-    """Exact sum of cent amounts as a double; null when there are no values."""
-    return F.sum(to_col(c).try_cast(CENTS)).cast("double")
+def exact_sum_or_null(c: Column | str, precision: str = CENTS) -> Column:
+    """As ``exact_sum``, but null when there are no values."""
+    exact, large = F.sum(exact_part(c, precision)).cast("double"), F.sum(large_part(c))
+    return F.coalesce(exact + large, exact, large)
 
 
 def exact_mean(c: Column | str) -> Column:

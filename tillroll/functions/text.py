@@ -39,4 +39,4 @@ def parse_decimal(c: Column) -> Column:
     """The double a text holds when it is a decimal number, ignoring surrounding
     white space; null for any other text (``abc``, ``12d``, ``1,234.50``, ``0x1F``)."""
     core = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(core.rlike("^" + DECIMAL_NUMBER + "$"), core.try_cast("double"))
+    return F.when(core.rlike("^" + DECIMAL_NUMBER + r"\z"), core.try_cast("double"))

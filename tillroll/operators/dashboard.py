@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_key
-from tillroll.functions.money import exact_sum
+from tillroll.functions.money import UNROUNDED, exact_sum
 from tillroll.operators.ranking import number_rows
 
 HISTORY_TAG = "Historical"
@@ -96,7 +96,7 @@ def dashboard_kpis(series: DataFrame, start: dt.date | None = None, end: dt.date
     and the total of the whole forecast (null when the scope has no forecast).
 
     One pass: each figure is a conditional aggregate over the scope's rows.
-    Revenue figures are exact sums of the cent amounts.
+    History revenue is an exact sum of cent amounts; forecast values are summed unrounded.
     """
     hist = is_history() & in_range(start, end)
     rev = F.when(hist, F.col("actual_revenue"))
@@ -105,7 +105,7 @@ def dashboard_kpis(series: DataFrame, start: dt.date | None = None, end: dt.date
         F.try_divide(exact_sum(rev), F.count(rev).cast("double")).alias("avg_daily_revenue"),
         F.coalesce(F.sum(F.when(hist, F.col("order_count"))), F.lit(0.0)).cast("bigint").alias("total_orders"),
         F.when(F.count_if(~is_history()) > 0,
-               exact_sum(F.when(~is_history(), F.col("forecast_revenue")))).alias("forecast_total"),
+               exact_sum(F.when(~is_history(), F.col("forecast_revenue")), UNROUNDED)).alias("forecast_total"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.money import CENTS, exact_mean, round_cents
+from tillroll.functions.money import exact_mean, exact_part, large_part, round_cents
 from tillroll.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, is_missing_token
 from tillroll.operators.ranking import number_rows
 
@@ -43,8 +43,8 @@ def profile_types(df: DataFrame) -> DataFrame:
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            whole = c.rlike("^" + WHOLE_NUMBER + "$") & c.try_cast("bigint").isNotNull()
-            number = c.rlike("^" + DECIMAL_NUMBER + "$")
+            whole = c.rlike("^" + WHOLE_NUMBER + r"\z") & c.try_cast("bigint").isNotNull()
+            number = c.rlike("^" + DECIMAL_NUMBER + r"\z")
             checks += [
                 F.coalesce(F.bool_and(F.when(c.isNotNull(), whole)), F.lit(False)).alias(f"w{i}"),
                 F.coalesce(F.bool_and(F.when(c.isNotNull(), number)), F.lit(True)).alias(f"d{i}"),
@@ -93,27 +93,28 @@ def profile_describe(clean: DataFrame, col: str = "sales") -> DataFrame:
     One pass over the lines counts each distinct amount (a distributed
     aggregation with map-side combining); everything else comes from those
     (amount, count) pairs, so the final step holds one entry per distinct
-    amount rather than one per row. The standard deviation uses exact decimal
-    sums of the amounts and their squares, so it suffers no cancellation.
+    amount rather than one per row. The standard deviation is taken around the
+    mean, so it suffers no cancellation.
     """
     v = F.col(col)
     per_value = clean.filter(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("k"))
-    amount = F.col("v").try_cast(CENTS)
     k = F.col("k")
+    # Whole cents times a count, exact below LARGE.
+    times = F.sum(exact_part("v", "decimal(17,2)") * k.cast("decimal(19,0)")).cast("double")
+    total = F.coalesce(times, F.lit(0.0)) + F.coalesce(F.sum(large_part("v") * k), F.lit(0.0))
+    mean = per_value.agg(F.try_divide(total, F.sum(k).cast("double")).alias("mean"))
     moments = per_value.agg(
         F.coalesce(F.sum(k), F.lit(0)).alias("count"),
-        F.sum(amount * k).alias("s1"),
-        F.sum(amount * amount * k).alias("s2"),
+        F.try_divide(total, F.sum(k).cast("double")).alias("mean"),
+        F.sum(k * F.pow(F.col("v") - mean.scalar(), 2)).alias("spread"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
         F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), k).alias("q"),
     )
-    n = F.col("count")
-    variance = F.when(n > 1, (n * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
-                      / (n.cast("double") * (n - 1).cast("double")))
+    variance = F.when(F.col("count") > 1, F.col("spread") / (F.col("count") - 1).cast("double"))
     return moments.select(
         F.col("count").cast("bigint").alias("count"),
-        round_cents(F.col("s1").cast("double") / n).alias("mean"),
+        round_cents("mean").alias("mean"),
         round_cents(F.sqrt(variance)).alias("std"),
         round_cents("min").alias("min"),
         round_cents(F.col("q")[0]).alias("p25"),

@@ -36,6 +36,9 @@ def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "
     runs = frozen.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_len"), F.min("_pos").alias("_start"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_len").over(earlier), F.lit(0)))
-    numbered = frozen.join(runs, on=["_part", *by], how="inner")
+    runs = runs.select(*(F.col(c).alias(f"_run{place}") for place, c in enumerate(["_part", *by])), "_start", "_before")
+    # A missing group value is a group too.
+    same = [F.col(c).eqNullSafe(F.col(f"_run{place}")) for place, c in enumerate(["_part", *by])]
+    numbered = frozen.join(runs, on=same, how="inner")
     number = (F.col("_pos") - F.col("_start") + F.col("_before") + 1).cast("int")
     return numbered.select(*cols, number.alias(name))

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import CENTS, exact_sum, exact_sum_or_null, round_cents
+from tillroll.functions.money import exact_part, exact_sum, exact_sum_or_null, large_part, round_cents
 
 WINDOW_MONTHS = 6
 HORIZON_DAYS = 60
@@ -77,7 +77,9 @@ def rolling_average(daily: DataFrame, rows: int = MOVING_ROWS, by: tuple[str, ..
     """Add ``rolling_7d_avg``: mean revenue of this row and up to ``rows`` - 1
     earlier rows in date order, rounded to cents. Rows, not calendar days."""
     w = Window.partitionBy(*by).orderBy("date").rowsBetween(-(rows - 1), 0)
-    total = F.sum(F.col("actual_revenue").try_cast(CENTS)).over(w).cast("double")
+    exact = F.sum(exact_part("actual_revenue")).over(w).cast("double")
+    large = F.sum(large_part("actual_revenue")).over(w)
+    total = F.coalesce(exact + large, exact, large)
     mean = total / F.count("actual_revenue").over(w)
     return daily.withColumn("rolling_7d_avg", round_cents(mean))
 

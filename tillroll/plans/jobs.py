@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.dates import month_year_label
-from tillroll.functions.money import CENTS, round_cents
+from tillroll.functions.money import exact_part, large_part, round_cents
 from tillroll.operators import cleaning, timeseries
 from tillroll.operators.features import FEATURE_COLUMNS
 from tillroll.sources.csv_io import read_typed_csv, write_csv
@@ -177,7 +177,12 @@ def clean_sales_job(spark: SparkSession, raw: DataFrame, run: Run) -> CleanOutpu
     audit = run.noted("cleaning_audit")
     if folder is None or audit is None:
         observed = Observation("cleaning_audit")
-        folder = run.write(CLEANING_TABLE, cleaning_rows(raw, observed), write_cleaning_table)
+        rows = cleaning_rows(raw, observed)
+        if folder is None:
+            folder = run.write(CLEANING_TABLE, rows, write_cleaning_table)
+        else:
+            # A run that stopped between the table and its counts only has to count again.
+            rows.write.format("noop").mode("overwrite").save()
         audit = {k: int(v or 0) for k, v in observed.get.items()}
         run.note("cleaning_audit", audit)
     run.tables.pop(CLEANING_TABLE, None)
@@ -191,27 +196,30 @@ def window_cube(window: DataFrame) -> DataFrame:
     """Partial sums of the window per (date, region, category): exact revenue
     in cents, rows with an order id and rows with an amount."""
     return window.groupBy(F.col("order_date").alias("date"), "region", "category").agg(
-        F.sum(F.col("sales").try_cast(CENTS)).alias("revenue"),
+        F.sum(exact_part("sales")).alias("revenue"),
+        F.sum(large_part("sales")).alias("large_revenue"),
         F.count("order_id").alias("ids"),
         F.count("sales").alias("amounts"),
     )
 
 
-def _money(total) -> F.Column:
-    return F.coalesce(total.cast("double"), F.lit(0.0))
+def _revenue() -> F.Column:
+    """Total revenue of a group of the cube's rows."""
+    exact, large = F.sum("revenue").cast("double"), F.sum("large_revenue")
+    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(large, F.lit(0.0))
 
 
 def exports_from_cube(cube: DataFrame, anchor: dt.date) -> dict[str, DataFrame]:
     """The five export tables from the window cube and the anchor date."""
     daily = cube.groupBy("date").agg(
-        round_cents(_money(F.sum("revenue"))).alias("actual_revenue"),
+        round_cents(_revenue()).alias("actual_revenue"),
         F.sum("ids").cast("bigint").alias("order_count"),
     )
     history = timeseries.history_rows(daily)
     forecast = timeseries.forecast_rows(timeseries.forecast_bases(daily, F.lit(anchor)))
     month_category = cube.groupBy(month_year_label(F.col("date")).alias("month_year"), "category").agg(
-        round_cents(_money(F.sum("revenue"))).alias("monthly_sales"))
-    total = _money(F.sum("revenue"))
+        round_cents(_revenue()).alias("monthly_sales"))
+    total = _revenue()
     count = F.sum("amounts").cast("bigint")
     region = cube.groupBy("region").agg(
         round_cents(total).alias("total_sales"),
