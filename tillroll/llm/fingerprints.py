@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Random parts of the lexicon: EACH of every size, the largest with a quarter of the terms, the next with half as
-#: many, and so on. Small parts suit long texts.
+#: Random parts of the lexicon: EACH of every size. The largest hold a quarter of the terms, and each further one
+#: half of the terms of the one before it. Small parts suit long texts.
 SIZES, EACH = 6, 8
 PARTS = SIZES * EACH
 #: Texts with fewer lexicon terms than this are fingerprinted by all their terms.
@@ -32,28 +31,22 @@ def terms(text: Column) -> Column:
 def lexicon(docs: DataFrame, least: float = 0.002, most: float = 0.05) -> Column:
     """A constant with the hashes of the terms that between ``least`` and ``most`` of all ``docs`` (text) hold.
 
-    It is a binary value of SLOTS places of eight bytes. A hash lies at the place its hash gives (0 where there is none;
-    of two terms for one place the smaller hash stays), so that a term is looked up in one step. Its
-    size is fixed, however many texts there are.
+    It is an array of SLOTS places. A hash lies at the place its hash gives (0 where there is none; of two terms for one
+    place the smaller hash stays), so that a term is looked up in one step. Its size is fixed, however many
+    texts there are.
     """
     held = docs.select(F.explode(terms(F.col("text"))).alias("term")).select(F.xxhash64("term").alias("term"))
     counted = held.groupBy("term").agg(F.count("*").alias("n"))
     total = docs.count()
     known = counted.where(F.col("n").between(max(2, least * total), max(2, most * total)))
-    known = known.groupBy(_slot(F.col("term")).alias("id")).agg(F.min("term").alias("term"))
-    slots = np.zeros(SLOTS, np.int64)
-    for row in known.collect():
-        slots[row.id] = row.term
-    return F.lit(bytearray(slots.astype(">i8").tobytes()))
+    slots = ["0"] * SLOTS
+    for row in known.groupBy(_slot(F.col("term")).alias("id")).agg(F.min("term").alias("term")).collect():
+        slots[row.id] = str(row.term)
+    return F.split(F.lit(",".join(slots)), ",").cast("array<bigint>")
 
 
 def _slot(term: Column) -> Column:
-    return F.pmod(term, F.lit(SLOTS))
-
-
-def _is_known(term: Column, known: Column) -> Column:
-    place = F.substring(known, (_slot(term) * 8 + 1).cast("int"), F.lit(8))
-    return place == F.unhex(F.lpad(F.hex(term), 16, "0"))
+    return term.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
 
 
 def fingerprint(text: Column, known: Column) -> Column:
@@ -67,9 +60,9 @@ def fingerprint(text: Column, known: Column) -> Column:
         whole = F.when(F.size(hashes) > 0, F.xxhash64(hashes)).otherwise(F.xxhash64(F.coalesce(text, F.lit(""))))
         return F.when(F.size(picked) >= LEAST, _parts(picked)).otherwise(F.array_repeat(whole, PARTS))
 
-    hashes = F.array_sort(F.transform(terms(text), lambda term: F.xxhash64(term)))
+    hashes = F.sort_array(F.transform(terms(text), lambda term: F.xxhash64(term)))
     return _with(hashes, lambda hashes: _with(
-        F.filter(hashes, lambda term: _is_known(term, known)), lambda picked: of(hashes, picked)
+        F.filter(hashes, lambda term: F.get(known, _slot(term)) == term), lambda picked: of(hashes, picked)
     ))
 
 
@@ -79,13 +72,21 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _parts(picked: Column) -> Column:
-    """Hash of the sorted terms in each random part."""
+    """Hash of the sorted terms in each random part, in the order of their sizes within each chain of parts.
+
+    Seven bits of a term's hash say how far down a chain the term is held.
+    """
+
+    def chain(held: Column, number: int, size: int) -> Column:
+        bits = F.lit(((4 << size) - 1) << (8 * number))
+
+        def hashed(part: Column) -> Column:
+            own = F.array(F.when(F.size(part) > 0, F.xxhash64(part)).otherwise(F.lit(0).cast("bigint")))
+            return own if size == SIZES - 1 else F.concat(own, chain(part, number, size + 1))
 
-    def part(number: int) -> Column:
-        held = F.filter(picked, lambda term: F.pmod(F.xxhash64(term, F.lit(number)), F.lit(4 << (number // EACH))) == 0)
-        return F.when(F.size(held) > 0, F.xxhash64(held)).otherwise(F.lit(0))
+        return _with(F.filter(held, lambda term: term.bitwiseAND(bits) == 0), hashed)
 
-    return F.array(*(part(number) for number in range(PARTS)))
+    return F.concat(*(chain(picked, number, 0) for number in range(EACH)))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -96,8 +97,8 @@ def likeness(left: Column, right: Column) -> Column:
     """
 
     def share(size: int) -> Column:
-        both = F.slice(F.arrays_zip(left.alias("a"), right.alias("b")), size * EACH + 1, EACH)
-        same = F.size(F.filter(both, lambda x: (x.a == x.b) & (x.a != 0)))
-        return same / F.greatest(F.lit(2), F.size(F.filter(both, lambda x: (x.a != 0) | (x.b != 0))))
+        both = [(F.get(left, F.lit(place)), F.get(right, F.lit(place))) for place in range(size, PARTS, SIZES)]
+        same = sum(((a == b) & (a != 0)).cast("int") for a, b in both)
+        return same / F.greatest(F.lit(2), sum(((a != 0) | (b != 0)).cast("int") for a, b in both))
 
     return F.greatest(*map(share, range(SIZES))).cast("double")

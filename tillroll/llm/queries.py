@@ -86,17 +86,18 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = lexicon(docs)
-    pairs = with_next(docs, "doc_id", "text")
-    changed = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - changed), F.substring("next_value", F.lit(1), changed))
-    pairs = pairs.select("doc_id", "text", edited.alias("edited"), "next_value")
-    prints = pairs.select(
-        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text"), known).alias("own"), fingerprint(F.col("edited"), known).alias("changed"),
-        fingerprint(F.col("next_value"), known).alias("next"),
+    docs = docs.withColumn("own", fingerprint(F.col("text"), known))
+    pairs = with_next(docs.select("doc_id", F.struct("text", "own").alias("value")), "doc_id", "value")
+    text, after = F.col("value.text"), F.col("next_value.text")
+    changed = F.floor(F.length(text) / 3).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), F.length(text) - changed), F.substring(after, F.lit(1), changed))
+    pairs = pairs.select(
+        "doc_id", F.length(text).cast("bigint").alias("n_chars"), edited.alias("edited"),
+        F.col("value.own").alias("own"), F.col("next_value.own").alias("next"),
     )
+    prints = pairs.withColumn("changed", fingerprint(F.col("edited"), known))
     return prints.select(
-        "doc_id", "n_chars", "edited_sha256",
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         F.array_join(F.transform("own", F.hex), "").alias("fingerprint"),
         F.array_join(F.transform("changed", F.hex), "").alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
