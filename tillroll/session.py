@@ -46,3 +46,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame under the checkpoint folder and read it back.
+
+    Like a checkpoint it survives the loss of executors. Spark also knows the size of
+    files, so it broadcasts a small table in a join and shuffles a large one.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
