@@ -9,7 +9,7 @@ blocks of bounded size, as products of membership matrices.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,27 +30,30 @@ def similar(shared: np.ndarray, left: np.ndarray, right: np.ndarray, percent: in
     return 100 * shared >= percent * (left + right - shared)
 
 
-def group_components(groups: DataFrame, sets: DataFrame, percent: int, kind: type = np.uint64) -> DataFrame:
+#: Turns texts into their sorted sets of distinct numbers, one by one.
+TextSets = Callable[[pa.Array], Iterator[np.ndarray]]
+
+
+def group_components(groups: DataFrame, texts: DataFrame, percent: int, as_sets: TextSets) -> DataFrame:
     """Return (node, component) for all ids linked within ``groups``.
 
     ``groups``: distinct (leader, member) ids, leader and member different, and ``close``,
-    false where the two are known not to match each other. ``sets``: one
-    row (id, items) for each of them, ``items`` being the bytes of a sorted array of distinct
-    values of type ``kind``. Ids without a link are left out.
+    false where the two are known not to match each other. ``texts``: one
+    row (id, text) for each of them. Texts are smaller than their sets, so sets are made where they
+    are compared. Ids without a link are left out.
     """
 
     def with_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch["items"], batch["leader_items"], strict=True):
-                x, y = np.frombuffer(left.as_buffer(), kind), np.frombuffer(right.as_buffer(), kind)
+            for x, y in zip(as_sets(batch["text"]), as_sets(batch["leader_text"]), strict=True):
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(bool(similar(shared, len(x), len(y), percent)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = groups.where("close").join(sets.withColumnRenamed("id", "member"), "member")
-    pairs = pairs.join(sets.select(F.col("id").alias("leader"), F.col("items").alias("leader_items")), "leader")
-    pairs = pairs.select(F.col("leader").alias("a"), F.col("member").alias("b"), "items", "leader_items")
+    pairs = groups.where("close").join(texts.withColumnRenamed("id", "member"), "member")
+    pairs = pairs.join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
+    pairs = pairs.select(F.col("leader").alias("a"), F.col("member").alias("b"), "text", "leader_text")
     found = connected_components(pairs.mapInArrow(with_leader, "a bigint, b bigint"))
 
     members = groups.select("leader", F.col("member").alias("id")).union(groups.select("leader", "leader").distinct())
@@ -58,9 +61,9 @@ def group_components(groups: DataFrame, sets: DataFrame, percent: int, kind: typ
     members = members.withColumn("component", F.coalesce("component", "id"))
     parted = members.groupBy("leader").agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
     parted = parted.where("lo < hi").select("leader", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    blocks = in_blocks(members.join(parted, "leader"), "id").join(sets, "id")
+    blocks = in_blocks(members.join(parted, "leader"), "id").join(texts, "id")
     more = blocks.groupBy("leader", "low", "high").applyInArrow(
-        lambda table: _block_links(table, percent, kind), "a bigint, b bigint"
+        lambda table: _block_links(table, percent, as_sets), "a bigint, b bigint"
     )
     more = cut_lineage(more.distinct())
     if more.isEmpty():
@@ -110,14 +113,12 @@ def lowest_reachable(linked: np.ndarray) -> np.ndarray:
         lowest = new
 
 
-def _block_links(table: pa.Table, percent: int, kind: type) -> pa.Table:
+def _block_links(table: pa.Table, percent: int, as_sets: TextSets) -> pa.Table:
     """Link each row of a block to the smallest id it reaches within the block."""
+    table = table.sort_by("id")
     ids = table["id"].to_numpy()
-    order = np.argsort(ids)
-    items = table["items"].combine_chunks()
-    sets = [np.frombuffer(items[int(row)].as_buffer(), kind) for row in order]
+    sets = [one for chunk in table["text"].chunks for one in as_sets(chunk)]
     sizes = np.array([len(x) for x in sets])
     linked = similar(shared_counts(sets), sizes[:, None], sizes[None, :], percent)
-    ids = ids[order]
     low = ids[lowest_reachable(linked)]
     return pa.table({"a": ids[low < ids], "b": low[low < ids]})

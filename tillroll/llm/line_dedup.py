@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.candidates import group_components
 from tillroll.llm.shingles import mix, text_chunks
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, written_table
 
 #: Bytes of a shingle.
 SHINGLE = 8
@@ -62,6 +62,13 @@ def band_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return keys
 
 
+def line_sets(lines: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each line."""
+    for _, data, offsets in text_chunks(lines):
+        owner, hashes = _shingles(data, offsets)
+        yield from map(np.unique, np.split(hashes, np.searchsorted(owner, np.arange(1, len(offsets) - 1))))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     return lines.where("trim(line) <> ''").withColumn("line_id", F.xxhash64("line"))
@@ -86,17 +93,6 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, [*names, *(f"band_{band}" for band in range(BANDS))])
                 row = end
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = 0
-            for _, data, offsets in text_chunks(batch["line"]):
-                owner, hashes = _shingles(data, offsets)
-                edges, items = np.searchsorted(owner, np.arange(len(offsets))), []
-                for start, end in zip(edges[:-1], edges[1:], strict=True):
-                    items.append(np.unique(hashes[start:end] >> np.uint64(32)).astype(np.uint32).tobytes())
-                yield pa.record_batch({"id": batch["line_id"].slice(row, len(items)), "items": pa.array(items, pa.binary())})
-                row += len(items)
-
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where("doc_id is not null")
     columns = [f"band_{band}" for band in range(BANDS)]
@@ -117,11 +113,10 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     groups = cut_lineage(groups)
 
     wanted = groups.select("leader").union(groups.select("member")).distinct().toDF("line_id")
-    wanted = distinct.join(wanted, "line_id").select("first.*")
-    texts = _lines(docs).join(wanted, ["doc_id", "line_number"], "left_semi").select("line_id", "line")
-    sets = texts.mapInArrow(members, "id bigint, items binary")
-    sets = cut_lineage(sets.groupBy("id").agg(F.first("items").alias("items")))
-    linked = group_components(groups, sets, percent, np.uint32).withColumnRenamed("node", "line_id")
+    wanted = written_table(distinct.join(wanted, "line_id").select("first.*"), "candidates")
+    texts = _lines(docs).join(wanted, ["doc_id", "line_number"], "left_semi")
+    texts = cut_lineage(texts.groupBy(F.col("line_id").alias("id")).agg(F.first("line").alias("text")))
+    linked = group_components(groups, texts, percent, line_sets).withColumnRenamed("node", "line_id")
 
     ranked = distinct.select("line_id", "first", "copies").join(linked, "line_id", "left")
     ranked = ranked.withColumn("component", F.coalesce("component", "line_id"))
@@ -138,6 +133,7 @@ def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Rows that repeat an id lose the same lines.
     """
     dropped = duplicate_lines(docs, percent).distinct().groupBy("doc_id").agg(F.collect_list("line_number").alias("dropped_lines"))
+    dropped = written_table(dropped, "dropped-lines")
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, dropped: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ Every link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.candidates import group_components
 from tillroll.llm.shingles import mix, shingle_sets
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, written_table
 
 COORDINATES = 40
 #: A pair at 75 % similarity agrees in 30 coordinates on average and in fewer than 20 once in 5,000 times.
@@ -38,6 +39,12 @@ def signatures(members: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def document_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text."""
+    for sizes, members in shingle_sets(texts, words):
+        yield from np.split(members, np.cumsum(sizes)[:-1])
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Return doc_id, n_shingles, component_id and kept for each document of ``docs`` (doc_id, text).
 
@@ -72,21 +79,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
                 })
                 row += len(sizes)
 
-    def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
             for sizes, members in shingle_sets(batch["text"], words):
-                ends = np.concatenate([[0], np.cumsum(sizes)]) * 8
-                items = pa.Array.from_buffers(
-                    pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(members)]
-                )
                 keys = np.zeros(len(sizes), np.uint64)
                 if len(members):
-                    keys[sizes > 0] = np.add.reduceat(mix(members), (ends[:-1] // 8)[sizes > 0])
+                    keys[sizes > 0] = np.add.reduceat(mix(members), (np.cumsum(sizes) - sizes)[sizes > 0])
                 yield pa.record_batch({
                     "id": batch["doc_id"][row : row + len(sizes)],
                     "key_a": pa.array(keys.view(np.int64)),
-                    "items": items.cast(pa.binary()),
+                    "text": batch["text"][row : row + len(sizes)],
                 })
                 row += len(sizes)
 
@@ -104,10 +107,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     posted = cut_lineage(sketches.join(classes, "row", "left_semi").select("doc_id", "tokens"))
     groups = cut_lineage(_candidate_groups(posted))
 
-    wanted = groups.select("leader").union(groups.select("member")).distinct().toDF("doc_id")
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(members_of, "id bigint, key_a bigint, items binary")
-    sets = cut_lineage(sets.groupBy("id").agg(F.min_by("items", "key_a").alias("items")))
-    found = group_components(groups, sets, percent)
+    wanted = written_table(groups.select("leader").union(groups.select("member")).distinct().toDF("doc_id"), "candidates")
+    texts = docs.join(wanted, "doc_id", "left_semi").mapInArrow(keyed, "id bigint, key_a bigint, text string")
+    texts = cut_lineage(texts.groupBy("id").agg(F.min_by("text", "key_a").alias("text")))
+    found = group_components(groups, texts, percent, partial(document_sets, words=words))
 
     classes = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
     classes = classes.select("key_a", "key_b", F.coalesce("component", "class_id").alias("component_id"))
