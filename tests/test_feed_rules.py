@@ -38,6 +38,10 @@ CASES = [
     ("not json", "not_json"),
     ('{"row_id": 7, "op": "ups', "not_json"),
     ("[1, 2]", "not_json"),
+    ('{"row_id": 7} xyz', "not_json"),
+    ('{"row_id": 7}{"row_id": 7}', "not_json"),
+    ('{"row_id": 7}}', "not_json"),
+    ('{"row_id": 7}, 0] xyz', "not_json"),
     ("{}", "missing_field"),
     (_with(sales=...), "missing_field"),
     (_with(region=None), "missing_field"),

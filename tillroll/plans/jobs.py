@@ -78,7 +78,8 @@ EXPORTS = {
 
 
 def _read_kind(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, path):
+    # A finished table without rows of a kind has no folder for it; any other missing folder is an error.
+    if not path_exists(spark, path) and path_exists(spark, f"{path.rstrip('/').rpartition('/')[0]}/_SUCCESS"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 

@@ -110,11 +110,25 @@ class Run:
         out = fs.create(hidden, False)
         out.write(bytearray(body.encode("utf-8")))
         out.close()
-        final, _ = _fs(self.spark, f"{self.root}/_commits/{_stamp()}-{self.run_id}.json")
+        # Numbered one up from the last commit, so the order does not depend on any clock.
+        names = _manifests(self.spark, self.root)
+        number = int(names[-1].split("-")[0]) + 1 if names else 0
+        final, _ = _fs(self.spark, f"{self.root}/_commits/{number:012d}-{self.run_id}.json")
         if not fs.rename(hidden, final):
             raise OSError(f"could not commit run {self.run_id} under {self.root}")
 
 
+def batch_run_id(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Run id of a micro-batch: the same for a replay, another one under a new checkpoint."""
+    query = json.loads(_read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+    return f"batch-{query}-{batch_id:012d}"
+
+
+def _manifests(spark: SparkSession, root: str) -> list[str]:
+    """Names of the committed manifests, the newest last."""
+    return [n for n in _list_names(spark, f"{root.rstrip('/')}/_commits") if n.endswith(".json") and n[0] != "."]
+
+
 def _read_text(spark: SparkSession, path: str) -> str | None:
     p, fs = _fs(spark, path)
     if not fs.exists(p):
@@ -135,7 +149,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 def latest_manifest(spark: SparkSession, root: str) -> dict | None:
     """The newest committed manifest under a root, or None."""
-    names = [n for n in _list_names(spark, f"{root.rstrip('/')}/_commits") if n.endswith(".json")]
+    names = _manifests(spark, root)
     if not names:
         return None
     return json.loads(_read_text(spark, f"{root.rstrip('/')}/_commits/{names[-1]}"))

@@ -82,16 +82,22 @@ def classify(feed: DataFrame) -> DataFrame:
     each field is looked up once: the JSON type of every field (``k_<field>``:
     null when absent, 'VOID' for JSON null) and its text, then the checks.
     """
-    parsed = feed.select("*", F.try_parse_json(F.col("payload")).alias("_v"))
+    # The parser stops where the first value ends. With the payload's hash behind it in a list, text after the
+    # object leaves the hash out of its place.
+    end = F.xxhash64("payload")
+    listed = F.concat(F.lit("["), F.col("payload"), F.lit(","), end.cast("string"), F.lit("]"))
+    parsed = feed.select("*", F.try_parse_json(listed).alias("_v"))
     v = F.col("_v")
+    whole = F.try_variant_get(v, "$[1]", "bigint") == end
+    is_object = F.schema_of_variant(F.variant_get(v, "$[0]", "variant")).startswith("OBJECT")
     kinds = parsed.select(
         *feed.columns,
-        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_object"),
-        *[F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"k_{f}") for f in _FIELDS],
-        *[F.try_variant_get(v, f"$.{f}", "string").alias(f"s_{f}") for f in _TEXT_FIELDS],
-        F.try_variant_get(v, "$.row_id", "bigint").alias("v_row_id"),
-        F.try_variant_get(v, "$.sales", "double").alias("v_sales"),
-        F.try_variant_get(v, "$.discount", "double").alias("v_discount"),
+        F.coalesce(whole & is_object, F.lit(False)).alias("_object"),
+        *[F.schema_of_variant(F.variant_get(v, f"$[0].{f}", "variant")).alias(f"k_{f}") for f in _FIELDS],
+        *[F.try_variant_get(v, f"$[0].{f}", "string").alias(f"s_{f}") for f in _TEXT_FIELDS],
+        F.try_variant_get(v, "$[0].row_id", "bigint").alias("v_row_id"),
+        F.try_variant_get(v, "$[0].sales", "double").alias("v_sales"),
+        F.try_variant_get(v, "$[0].discount", "double").alias("v_discount"),
     )
 
     def k(f: str) -> Column:
@@ -162,19 +168,13 @@ def classify(feed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_messages(feed: DataFrame, delay: str | None = None) -> DataFrame:
+def distinct_messages(feed: DataFrame) -> DataFrame:
     """One delivery per ``msg_id``.
 
-    Copies of a message are identical, arrival time included. By default a
-    stream keeps one state entry per message id, so the result is exact
-    whatever the order of files and batches. With ``delay`` the state for an
-    id is dropped once the watermark (latest arrival seen minus ``delay``)
-    passes its arrival time, which bounds the state but drops any message
-    arriving more than ``delay`` behind the newest one; use it only for logs
-    whose disorder is known to be smaller. On a batch this is a plain dedup.
+    Copies of a message are identical, arrival time included. A stream keeps
+    one state entry per message id, so the result is exact whatever the order
+    of files and batches.
     """
-    if feed.isStreaming and delay is not None:
-        return feed.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["msg_id"])
     return feed.dropDuplicates(["msg_id"])
 
 

@@ -1,8 +1,7 @@
 """The Structured Streaming job that lands the message feed.
 
-One query deduplicates the feed by message id (exactly, or within a watermark
-on arrival time when the log's disorder is bounded), validates each message once and appends it to a landing table
-partitioned by ``status``: 'valid' rows carry the parsed line fields and
+One query deduplicates the feed by message id, validates each message once
+and appends it to a landing table partitioned by ``status``: 'valid' rows carry the parsed line fields and
 'invalid' rows the payload as delivered and the reason. The line table and the
 quarantine table are the two partitions, read with partition pruning. The
 query writes through Spark's file sink, whose commit log together with the
@@ -63,12 +62,12 @@ def landing_rows(classified: DataFrame) -> DataFrame:
 
 
 def start_feed_ingest(spark: SparkSession, feed_folder: str, tables: FeedTables, available_now: bool = True,
-                      delay: str | None = None, file_pattern: str | None = None,
+                      file_pattern: str | None = None,
                       files_per_trigger: int | None = None) -> StreamingQuery:
     """Start landing the feed files in ``feed_folder``."""
     source = read_feed_stream(spark, feed_folder, file_pattern, files_per_trigger)
     writer = (
-        landing_rows(classify(distinct_messages(source, delay)))
+        landing_rows(classify(distinct_messages(source)))
         .writeStream.format("parquet").outputMode("append").partitionBy("status")
         .option("path", tables.landing).option("checkpointLocation", tables.checkpoint("landing"))
         .queryName(f"feed_landing_{zlib.crc32(tables.root.encode()):08x}")
@@ -86,10 +85,10 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
-def ingest_feed(spark: SparkSession, feed_folder: str, tables: FeedTables, delay: str | None = None,
+def ingest_feed(spark: SparkSession, feed_folder: str, tables: FeedTables,
                 file_pattern: str | None = None) -> None:
     """Process every feed file present now, then stop."""
-    await_all([start_feed_ingest(spark, feed_folder, tables, available_now=True, delay=delay,
+    await_all([start_feed_ingest(spark, feed_folder, tables, available_now=True,
                                  file_pattern=file_pattern)])
 
 

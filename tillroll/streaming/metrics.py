@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import MICROS, exact_sum
-from tillroll.sources.publish import Run, latest_manifest
+from tillroll.sources.publish import Run, batch_run_id, latest_manifest
 from tillroll.streaming.feed import classify
 
 # A message is late from 00:00 UTC on order_date + LATE_AFTER_DAYS: more than
@@ -74,7 +74,7 @@ def snapshots(counts: DataFrame, root: str, checkpoint: str, available_now: bool
     spark = counts.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        run = Run(spark, root, f"batch-{batch_id:012d}")
+        run = Run(spark, root, batch_run_id(spark, checkpoint, batch_id))
         run.write("counts", batch.coalesce(1))
         run.commit()
 

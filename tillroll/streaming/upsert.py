@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources.publish import Run, latest_manifest
+from tillroll.sources.publish import Run, batch_run_id, latest_manifest
 from tillroll.streaming.feed import LINE_SCHEMA
 
 VERSION = ("updated_at", "arrived_at", "msg_id")
@@ -108,13 +108,13 @@ def start_upsert_stream(lines: DataFrame, root: str, checkpoint: str, available_
                         compact_every: int = 8) -> StreamingQuery:
     """Merge each micro-batch of a stream of line changes into the state.
 
-    A batch's version is named after its batch id, so a batch replayed after a
+    A batch's version is named after the query and its batch id, so a batch replayed after a
     stop reuses the tables it already wrote.
     """
     spark = lines.sparkSession
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(spark, batch, root, run_id=f"batch-{batch_id:012d}", compact_every=compact_every)
+        apply_changes(spark, batch, root, run_id=batch_run_id(spark, checkpoint, batch_id), compact_every=compact_every)
 
     writer = lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
