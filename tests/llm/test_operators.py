@@ -216,6 +216,15 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903))
 
 
+@pytest.mark.parametrize("count", [2_000, 200_000, 1_000_000])
+def test_near_vectors_share_a_filter_at_every_table_size(count):
+    draw = np.random.default_rng(6)
+    first, second = np.linalg.qr(draw.standard_normal((1000, 64, 2)))[0].transpose(2, 0, 1)
+    filters = embedding_dedup.cap_filters(count, 64, 0.9)
+    held = [set(zip(*map(np.ndarray.tolist, embedding_dedup.passed(x, filters)), strict=True)) for x in (first, 0.9 * first + 0.19**0.5 * second)]
+    assert len({row for row, _ in held[0] & held[1]}) >= 970
+
+
 def test_rates_meet_the_targets(spark):
     kinds = {"sea": ["wave", "salt", "ship"], "hill": ["rock", "path", "goat"]}
     draw = random.Random(8)

@@ -1,8 +1,10 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
-Filter directions come from a random product code: each is a combination of one short random
-vector per block of coordinates, so that all directions a vector is close to can be listed block by
-block without trying every one. Vectors that share a filter are compared exactly.
+Filter directions come from random product codes: each is a combination of one short random
+vector per half of the coordinates, so that all directions a vector is close to can be listed half by
+half without trying every one. Directions of one code are alike, and a pair that misses one of them
+often misses all. So there are several codes, each for vectors rotated in its own way. Vectors that
+share a filter are compared exactly.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.candidates import in_blocks, lowest_reachable
 from tillroll.llm.components import connected_components
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, written_table
 
 #: Vectors on each side of a block of comparisons.
 BLOCK = 1000
@@ -26,13 +28,13 @@ BLOCK = 1000
 
 @dataclass(frozen=True)
 class CapFilters:
-    """Random vectors of each block of coordinates, and the least sum of products that passes a filter."""
+    """For each code a rotation and the random vectors of both halves; the least sum of products that passes a filter."""
 
-    codes: list[np.ndarray]
+    codes: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     threshold: float
 
 
-def cap_filters(count: int, width: int, cosine: float, bucket: int = 64, common: float = 15.0, seed: int = 7) -> CapFilters:
+def cap_filters(count: int, width: int, cosine: float, bucket: int = 512, common: float = 15.0, codes: int = 8, seed: int = 7) -> CapFilters:
     """Filters for ``count`` vectors: about ``bucket`` of them pass each, and a pair at ``cosine`` shares about ``common``.
 
     The threshold rises with the number of vectors, and the number of filters with it.
@@ -43,28 +45,31 @@ def cap_filters(count: int, width: int, cosine: float, bucket: int = 64, common:
     points = threshold + np.linspace(0.005, 6, 600)
     spread = (1 - cosine**2) ** 0.5
     both = sum(normal.pdf(x) * (1 - normal.cdf((threshold - cosine * x) / spread)) * 0.01 for x in points)
-    blocks = 2 if common / both <= 1 << 16 else 4
-    size = int(np.ceil((common / both) ** (1 / blocks)))
+    size = int(np.ceil((common / codes / both) ** 0.5))
     random = np.random.default_rng(seed)
-    codes = []
-    for place in np.array_split(np.arange(width), blocks):
-        code = random.standard_normal((size, max(1, len(place))))[:, : len(place)]
-        codes.append(code * (len(place) / np.maximum(1e-9, (code**2).sum(1, keepdims=True))) ** 0.5)
-    return CapFilters(codes, threshold)
+
+    def half(wide: int) -> np.ndarray:
+        code = random.standard_normal((size, wide))
+        return code * (wide / np.maximum(1e-9, (code**2).sum(1, keepdims=True))) ** 0.5
+
+    turns = [np.linalg.qr(random.standard_normal((width, width)))[0] for _ in range(codes)]
+    return CapFilters([(turn, half(width - width // 2), half(width // 2)) for turn in turns], threshold)
 
 
 def passed(vectors: np.ndarray, filters: CapFilters) -> tuple[np.ndarray, np.ndarray]:
-    """Row and filter number of every filter that unit vectors pass, listed block by block."""
-    edges = np.cumsum([0, *(x.shape[1] for x in filters.codes)])
-    scores = [vectors[:, a:b] @ code.T for a, b, code in zip(edges[:-1], edges[1:], filters.codes, strict=True)]
-    best = np.cumsum([np.zeros(len(vectors)), *(x.max(1) for x in scores[:0:-1])], axis=0)[::-1]
-    row, number, total = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-    for score, rest in zip(scores, best, strict=True):
-        reached = total[:, None] + score[row]
-        # Only beginnings that the best remaining blocks can still lift over the threshold go on.
-        at, code = np.nonzero(reached + rest[row][:, None] >= filters.threshold)
-        row, number, total = row[at], number[at] * score.shape[1] + code, reached[at, code]
-    return row, number
+    """Row and filter number of every filter that unit vectors pass, by row."""
+    rows, numbers = [], []
+    for place, (turn, left, right) in enumerate(filters.codes):
+        turned = vectors @ turn
+        first, second = turned[:, : left.shape[1]] @ left.T, turned[:, left.shape[1] :] @ right.T
+        # Only beginnings that the best second half can still lift over the threshold go on.
+        row, begin = np.nonzero(first + second.max(1)[:, None] >= filters.threshold)
+        at, end = np.nonzero(first[row, begin][:, None] + second[row] >= filters.threshold)
+        rows.append(row[at])
+        numbers.append((place * len(left) + begin[at]) * len(right) + end)
+    row, number = np.concatenate(rows), np.concatenate(numbers)
+    order = np.argsort(row, kind="stable")
+    return row[order], number[order]
 
 
 def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -90,11 +95,13 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     classes = cut_lineage(classes)
     filters = cap_filters(widths["count"], widths.width, cosine)
+    # Rows looked at together, so that their sums of both halves stay small.
+    step = max(1, min(256, (1 << 23) // len(filters.codes[0][1]) ** 2))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
+            for start in range(0, len(batch), step):
+                part = batch.slice(start, step)
                 vectors = _unit(part["v"])
                 row, number = passed(vectors, filters)
                 bounds = np.searchsorted(row, np.arange(len(part) + 1))
@@ -105,9 +112,10 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
                 })
 
     kind = classes.schema["v"].dataType.simpleString()
-    posted = cut_lineage(classes.mapInArrow(post, f"filter bigint, id bigint, weight bigint, v {kind}, filters array<bigint>"))
+    # Many times the size of the vectors, so it is made twice and not stored.
+    posted = classes.mapInArrow(post, f"filter bigint, id bigint, weight bigint, v {kind}, filters array<bigint>")
     sizes = posted.groupBy("filter").agg(F.count("*").alias("n")).where("n > 1")
-    sizes = sizes.select("filter", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    sizes = written_table(sizes.select("filter", F.ceil(F.col("n") / BLOCK).alias("blocks")), "filters")
     found = in_blocks(posted.join(sizes, "filter"), "id").groupBy("filter", "low", "high").applyInArrow(
         lambda key, table: _compare(key, table, cosine), "id bigint, links bigint, other bigint"
     )
@@ -145,15 +153,15 @@ def _compare(key: tuple, table: pa.Table, cosine: float) -> pa.Table:
     linked &= (own[:, None] != own[None, :]) | (low == high)
     lists = table["filters"].combine_chunks()
     owner, held = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
-    before = held < number
+    some = linked.any(1)
+    before = (held < number) & some[owner]
+    once = linked.copy()
     if before.any():
         _, column = np.unique(held[before], return_inverse=True)
         shares = np.zeros((len(ids), column.max() + 1), np.float32)
         shares[owner[before], column] = 1
-        once = linked & (shares @ shares.T == 0)
-    else:
-        once = linked
+        shares = shares[some]
+        once[np.ix_(some, some)] &= shares @ shares.T == 0
     links = once @ weight
     other = ids[lowest_reachable(linked)]
-    some = linked.any(1)
     return pa.table({"id": ids[some], "links": links[some].astype(np.int64), "other": other[some]})
