@@ -169,6 +169,28 @@ def test_keys_are_reported_only_if_their_structure_holds():
     assert found("A" * 64) == []
 
 
+def test_unpadded_keys_end_where_their_lengths_say():
+    # Made-up structures, not real keys; none needs padding.
+    fields = lambda *parts: b"".join(len(x).to_bytes(4, "big") + x for x in parts)
+    keys = [base64.b64encode(fields(b"ssh-ed25519", bytes([i]) * 32)).decode() for i in range(3)]
+    der = base64.b64encode(secret_scan_sequence(b"\x02\x01\x00" + b"\x04\x29" + bytes(range(41)))).decode()
+    assert "=" not in der + keys[0]
+    private = b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1" + fields(b"public", b"private" * 4 + b"123")
+    private = base64.b64encode(private).decode()
+    assert "=" not in private
+    wrapped = "\r\n".join(der[i : i + 44] for i in range(0, len(der), 44))
+    for text, wanted in (
+        ("\n".join(f"ssh-ed25519 {x}" for x in keys), keys),
+        ("\n".join(keys), keys),
+        (f"{der}\nThe next line is prose", [der]),
+        (f"{wrapped}\nThe next line is prose", [wrapped]),
+        (f"{'A' * 64}\n{der}\n{keys[1]}\nnext\nwords", [der, keys[1]]),
+        (f"{private}\nThe next line is prose", [private]),
+        (f"{der}AAAA\nnext", []),
+    ):
+        assert [text[a:b] for _, a, b in secret_scan.confirmed_secrets(text, [])] == wanted
+
+
 def secret_scan_sequence(body):
     return bytes([0x30, len(body)]) + body
 

@@ -8,10 +8,9 @@ SSH key, or a token header that is a JSON object naming its signature.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +22,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+_KEY_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
 
@@ -80,7 +81,7 @@ def is_ssh_key(data: bytes) -> bool:
         size = int.from_bytes(data[place : place + 4], "big")
         fields.append(data[place + 4 : place + 4 + size])
         place += 4 + size
-    return place == len(data) and len(fields) > 1 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    return place == len(data) and len(fields) > 1 and fields[0].startswith(_KEY_TYPES)
 
 
 def is_signed_token(text: str) -> bool:
@@ -98,17 +99,72 @@ def key_kind(data: bytes) -> str | None:
     return "der_key" if is_der(data) else "ssh_key" if is_ssh_key(data) else None
 
 
+def stated_sizes(read: Callable[[int, int], bytes], size: int) -> list[int]:
+    """Numbers of bytes after which a key at the start of ``size`` bytes may end, by its own lengths, likeliest first.
+
+    ``read`` returns the bytes from one place to another, so that long data is not decoded as a whole.
+    """
+    head = read(0, 15)
+    if head == b"openssh-key-v1\0":
+        # Cipher, key derivation and its options, the number of keys, the public keys and the private part.
+        place = 15
+        for _ in range(3):
+            place += 4 + int.from_bytes(read(place, place + 4), "big")
+        count, place = int.from_bytes(read(place, place + 4), "big"), place + 4
+        for _ in range(min(count, 64) + 1):
+            place += 4 + int.from_bytes(read(place, place + 4), "big")
+        return [place, size] if place < size else [size]
+    if head[:1] == b"\x30" and len(head) > 6:
+        width = head[1] & 0x7F if head[1] & 0x80 else 0
+        total = 2 + width + (int.from_bytes(head[2 : 2 + width], "big") if width else head[1])
+        return [total] if width <= 4 and total <= size else []
+    place, ends = 0, []
+    while place + 4 <= size:
+        after = place + 4 + int.from_bytes(read(place, place + 4), "big")
+        # A field that names a key type starts a key, the first or the next one.
+        if after > size or read(place + 4, min(after, place + 10)).startswith(_KEY_TYPES) != (place == 0):
+            break
+        place = after
+        ends.append(place)
+    return ends[:0:-1]
+
+
+def encoded_keys(text: str) -> Iterator[Span]:
+    """Keys in base64, each from the start of a run or line to the line end that its own lengths state.
+
+    Without padding nothing else tells a key's last line from a word or another key on the next line.
+    """
+    for match in _BASE64.finditer(text):
+        lines = [x.span() for x in _LINE.finditer(text, *match.span())]
+        packed = "".join(text[start:end] for start, end in lines)
+        ends, place = {}, 0
+        for start, end in lines:
+            place += end - start
+            ends[place] = end
+        ends[place] = match.end()
+        place = after = 0
+        for start, end in lines:
+            first, place = place, place + end - start
+            if first < after or end - start < 40:
+                continue
+
+            def read(low: int, high: int, first: int = first) -> bytes:
+                part = packed[first + low // 3 * 4 : first + -(-high // 3) * 4]
+                part = part[: len(part) - (len(part) % 4 == 1)]
+                return base64.b64decode(part + "=" * (-len(part) % 4))[low % 3 :][: high - low]
+
+            for size in stated_sizes(read, (len(packed) - first) * 3 // 4):
+                last = first - (-size * 4 // 3)
+                if last in ends and (kind := key_kind(read(0, size))):
+                    yield kind, start, ends[last]
+                    after = last
+                    break
+
+
 def confirmed_secrets(text: str, base: list[Span]) -> list[Span]:
     """Encoded keys and signed tokens whose structure holds, where no exact pattern was found."""
     found = [*matches(_SIGNED, "signed_token", text, lambda m: is_signed_token(m[0]))]
-    for match in _BASE64.finditer(text):
-        packed = re.sub(r"\s", "", match[0]).rstrip("=")
-        try:
-            kind = key_kind(base64.b64decode(packed + "=" * (-len(packed) % 4)))
-        except binascii.Error:
-            continue
-        if kind:
-            found.append((kind, *match.span()))
+    found += encoded_keys(text)
     for match in _LONG_HEX.finditer(text):
         if kind := key_kind(bytes.fromhex(match[0])):
             found.append((kind, *match.span()))
