@@ -85,8 +85,7 @@ def test_pieces_hold_each_text_once_and_fill_sequences(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
-    rows = [(i, t) for i, t in enumerate([*texts()[:20], None, "", "  two  spaces\n\n é½ <|endoftext|>", "word " * 700])]
+    rows = [(i, t) for i, t in enumerate([*texts()[:20], None, "", "  two  spaces\n\n é½ <|endoftext|>", "a <|endoftext|>  b \n<|endoftext|><|endoftext|>", "<|endoftext", "word " * 700])]
     pieces = packing.pack(packing.token_pieces(spark.createDataFrame(rows, DOC), f"{folder}/byte_bpe_50k.tiktoken", 256), 256).collect()
     for doc_id, text in rows:
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.piece)

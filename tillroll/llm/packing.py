@@ -26,16 +26,20 @@ BLOCK = 32_768
 #: How the byte-level BPE vocabulary splits a text before merging bytes.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: The vocabulary's one special token.
+END_OF_TEXT = "<|endoftext|>"
+
 
 @lru_cache(maxsize=1)
 def text_encoding(path: str) -> tiktoken.Encoding:
     """The encoding of a file of vocabulary ranks (a base64 token and its id a line).
 
-    Strings of special tokens are ordinary text. A process keeps it from task to task.
+    The end-of-text mark follows the last rank and is one token wherever a text holds it. A process
+    keeps the encoding from task to task.
     """
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(docs: DataFrame, ranks: str, length: int = 2048) -> DataFrame:
@@ -51,7 +55,7 @@ def token_pieces(docs: DataFrame, ranks: str, length: int = 2048) -> DataFrame:
         for batch in batches:
             rows = defaultdict(list)
             for place, text in enumerate(batch["text"]):
-                ids = array("I", encoding.encode_ordinary(text.as_py() or "") + [0]).tobytes()
+                ids = array("I", encoding.encode(text.as_py() or "", allowed_special="all") + [0]).tobytes()
                 first = (len(ids) // 4 - 1) % length + 1
                 edges = [0, *range(first, len(ids) // 4 + 1, length)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
