@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import boosting, embedding_dedup, fingerprints, line_dedup, mixing, near_dup, packing, pii, quality, secret_scan, successors, toxicity
+from tillroll.llm import boosting, embedding_dedup, fingerprints, line_dedup, mixing, near_dup, packing, pii, quality, sampling, secret_scan, successors, toxicity
 from tillroll.llm.components import connected_components
 
 DOC = "doc_id bigint, text string"
@@ -117,6 +117,16 @@ def test_toxicity_on_texts_that_were_not_learnt(spark):
     assert empty.intercept == 0
 
 
+def test_copied_texts_count_once_in_fits(spark):
+    rows = [(f"text {i} {'grumble' * (i % 2)}", i % 2) for i in range(2_000)]
+    copied = [(None, 0)] * 3_000 + [("copied", 0)] * 2_000 + [("copied", 1)]
+    docs = spark.createDataFrame(rows + copied, "text string, toxic int")
+    assert 100 < sampling.draw_texts(docs, 200).count() < 300
+    assert {tuple(r) for r in sampling.draw_texts(docs, 9_000, "toxic").collect()} == {*rows, ("", 0), ("copied", 0)}
+    once = spark.createDataFrame([*rows, ("", 0), ("copied", 0)], docs.schema)
+    assert toxicity.fit_toxicity(docs).intercept == pytest.approx(toxicity.fit_toxicity(once).intercept)
+
+
 def test_quality_finds_broken_texts_without_labels(spark):
     draw = random.Random(2)
     rows = []

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.sampling import draw_texts
 from tillroll.llm.shingles import mix, text_chunks, word_hashes
 
 #: Hashed shape features of a text.
@@ -106,7 +107,7 @@ def label_probabilities(count: np.ndarray, passes: int = 100, slips: float = 0.0
 def fit_quality(docs: DataFrame, rows: int = 6_000, passes: int = 400) -> QualityModel:
     """Fit on ``docs`` (text). The rules vote on every text; the scorer learns from about ``rows`` of them.
 
-    Texts are drawn by a hash of the text, which bounds what the fit brings to the driver: BUCKETS
+    Copies of a text count once there, which bounds what the fit brings to the driver: BUCKETS
     numbers a text. An empty table gives a model that scores every text 0.5.
     """
     docs = docs.select(F.col("text").cast("string").alias("text"))
@@ -136,9 +137,7 @@ def fit_quality(docs: DataFrame, rows: int = 6_000, passes: int = 400) -> Qualit
                     "features": pa.array([x.tobytes() for x in features], pa.binary()),
                 })
 
-    share = int(min(1.0, rows / count.sum()) * (1 << 20))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
-    sample = sample.mapInArrow(sampled, "label double, features binary").toPandas()
+    sample = draw_texts(docs, rows).mapInArrow(sampled, "label double, features binary").toPandas()
     if not len(sample):
         return QualityModel(np.zeros(BUCKETS, np.float32), float(np.log(good @ count / max(1e-9, (1 - good) @ count))), {})
     features = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(-1, BUCKETS)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.sampling import draw_texts
 from tillroll.llm.shingles import text_chunks
 from tillroll.session import cut_lineage
 
@@ -55,17 +56,15 @@ def held_grams(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None
 
 def fit_toxicity(labelled: DataFrame, rows: int = 8_000, smoothing: float = 1.0, penalty: float = 1e-4,
                  least: int = 4, passes: int = 1_000) -> ToxicityModel:
-    """Fit on ``labelled`` (text, toxic 0/1): at most about ``rows`` of them, drawn by a hash of the text.
+    """Fit on ``labelled`` (text, toxic 0/1): at most about ``rows`` texts, drawn by a hash of the text.
 
-    This bounds what the fit reads to a fixed number of texts. N-grams that fewer than ``least``
+    This bounds what the fit reads to a fixed number of texts. Copies of a text count once, with their
+    commonest label, so that no copied text outweighs the others. N-grams that fewer than ``least``
     texts hold get no weight. Rows without a label are ignored; with no label of one kind every
     text scores the share of toxic labels.
     """
-    labelled = labelled.select(F.col("text").cast("string").alias("text"), "toxic").where("toxic in (0, 1)")
-    share = min(1.0, rows / max(1, labelled.count()))
-    sample = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0)))
-
-    sample = cut_lineage(sample.select("text", F.col("toxic").cast("int").alias("toxic")))
+    labelled = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    sample = cut_lineage(draw_texts(labelled, rows, "toxic"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((2, 1 << BITS), np.int64)
