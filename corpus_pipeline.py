@@ -16,7 +16,7 @@ from tillroll.llm.mixing import document_rates, domain_probabilities, fit_domain
 from tillroll.llm.near_dup import near_duplicates
 from tillroll.llm.packing import pack, token_pieces
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
-from tillroll.session import scratch_dir
+from tillroll.session import cut_lineage, scratch_dir, written_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,9 +32,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row with the smallest id of each group of near duplicates, and one of equal rows without a word."""
+    numbered = written_table(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    # Rows are compared by their number, since several can have one id.
+    found = near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    found = cut_lineage(found.select(F.col("doc_id").alias("row_number"), "component_id"))
+    ranked = found.join(numbered.select("row_number", "doc_id"), "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first")
+    stays = ranked.groupBy("component_id").agg(first).select("first.row_number")
+    dropped = written_table(found.join(stays, "row_number", "left_anti").select("row_number"), "dropped-rows")
+    left = numbered.join(dropped, "row_number", "left_anti").select(docs.columns)
+    worded = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^ \t-\r]")
+    return left.where(worded).union(left.where(~worded).distinct())
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import boosting, embedding_dedup, fingerprints, line_dedup, mixing, near_dup, packing, pii, quality, sampling, secret_scan, successors, toxicity
 from tillroll.llm.components import connected_components
 
@@ -78,6 +79,19 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark):
     assert line_dedup.drop_duplicate_lines(docs.limit(0)).collect() == []
 
 
+def test_deduplication_keeps_one_of_repeated_rows(spark):
+    line, other, third = (" ".join(words(i, 30)) for i in (1, 2, 3))
+    rows = [(2, f"{line}\n{other}")] * 5 + [(2, f"{third}\nlast words")] + [(3, None)] * 4 + [(4, "")] + [(1, line)] * 2
+    docs = spark.createDataFrame(rows, DOC).repartition(3)
+    lines = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    wanted = [(1, line), (2, other), (2, f"{third}\nlast words"), (3, None), (4, "")]
+    order = lambda found: sorted(map(tuple, found), key=str)
+    assert order(r for r in lines.collect() if r.text) == order(x for x in wanted if x[1])
+    assert order(corpus_pipeline.drop_near_duplicates(spark, lines, "").collect()) == order(wanted)
+    near = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert order(near) == order({*rows})
+
+
 def test_pieces_hold_each_text_once_and_fill_sequences(spark):
     import os
 

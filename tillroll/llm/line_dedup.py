@@ -70,15 +70,17 @@ def line_sets(lines: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+    lines = docs.select("doc_id", "row_number", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     return lines.where("trim(line) <> ''").withColumn("line_id", F.xxhash64("line"))
 
 
 def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Return (doc_id, line_number) of the lines to drop from ``docs`` (doc_id, text).
+    """Return (row_number, line_number) of the lines to drop from ``docs`` (doc_id, row_number, text).
+
+    ``row_number`` differs in every row and is the same each time ``docs`` is read.
 
     Lines whose shingle sets have a Jaccard similarity of percent / 100 or more are linked. The
-    line that stays is the component's first by doc_id, then by number. Blank lines are left alone,
+    line that stays is the component's first by doc_id, then by row and line number. Blank lines are left alone,
     and so are rows without an id. Equal lines are one by their 64-bit hash.
     """
 
@@ -93,13 +95,13 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, [*names, *(f"band_{band}" for band in range(BANDS))])
                 row = end
 
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "row_number", F.col("text").cast("string").alias("text"))
     docs = docs.where("doc_id is not null")
     columns = [f"band_{band}" for band in range(BANDS)]
-    found = _lines(docs).select("doc_id", "line_number", "line_id", "line").mapInArrow(
-        bands, f"doc_id bigint, line_number int, line_id bigint, {', '.join(f'{x} bigint' for x in columns)}"
+    found = _lines(docs).select("doc_id", "row_number", "line_number", "line_id", "line").mapInArrow(
+        bands, f"doc_id bigint, row_number bigint, line_number int, line_id bigint, {', '.join(f'{x} bigint' for x in columns)}"
     )
-    place = F.struct("doc_id", "line_number")
+    place = F.struct("doc_id", "row_number", "line_number")
     distinct = cut_lineage(found.groupBy("line_id").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"), *(F.first(x).alias(x) for x in columns)
     ))
@@ -113,8 +115,8 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     groups = cut_lineage(groups)
 
     wanted = groups.select("leader").union(groups.select("member")).distinct().toDF("line_id")
-    wanted = written_table(distinct.join(wanted, "line_id").select("first.*"), "candidates")
-    texts = _lines(docs).join(wanted, ["doc_id", "line_number"], "left_semi")
+    wanted = written_table(distinct.join(wanted, "line_id").select("first.row_number", "first.line_number"), "candidates")
+    texts = _lines(docs).join(wanted, ["row_number", "line_number"], "left_semi")
     texts = cut_lineage(texts.groupBy(F.col("line_id").alias("id")).agg(F.first("line").alias("text")))
     linked = group_components(groups, texts, percent, line_sets).withColumnRenamed("node", "line_id")
 
@@ -122,17 +124,20 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ranked = ranked.withColumn("component", F.coalesce("component", "line_id"))
     stays = ranked.groupBy("component").agg(F.min("first").alias("stays"), F.sum("copies").alias("copies")).where("copies > 1")
     repeated = ranked.drop("copies").join(stays, "component").select("line_id", "stays")
-    lines = _lines(docs).select("doc_id", "line_number", "line_id").join(repeated, "line_id")
-    return lines.where(place != F.col("stays")).select("doc_id", "line_number")
+    lines = _lines(docs).select("doc_id", "row_number", "line_number", "line_id").join(repeated, "line_id")
+    return lines.where(place != F.col("stays")).select("row_number", "line_number")
 
 
 def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Return ``docs`` without the lines that repeat earlier ones, and without texts left with no line.
 
     Texts that had no line to begin with stay as they are. If there is a column n_chars it is counted anew.
-    Rows that repeat an id lose the same lines.
+    Rows that repeat an id are texts of their own, so a repeated row is left without a line.
     """
-    dropped = duplicate_lines(docs, percent).distinct().groupBy("doc_id").agg(F.collect_list("line_number").alias("dropped_lines"))
+    columns = docs.columns
+    # Written, since every pass must see the same numbers.
+    docs = written_table(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    dropped = duplicate_lines(docs, percent).groupBy("row_number").agg(F.collect_list("line_number").alias("dropped_lines"))
     dropped = written_table(dropped, "dropped-lines")
 
     @F.arrow_udf("string")
@@ -149,8 +154,7 @@ def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
 
-    columns = docs.columns
-    out = docs.join(dropped, "doc_id", "left")
+    out = docs.join(dropped, "row_number", "left")
     out = out.withColumn("left_text", without(F.col("text").cast("string"), "dropped_lines")).where("left_text is not null")
     out = out.withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.col("left_text")))
     if "n_chars" in columns:
