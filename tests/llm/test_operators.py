@@ -229,6 +229,14 @@ def test_trees_choose_personal_formats_and_redact(spark):
     assert [r.text for r in got] == ["mail [email] now, SSN: [number]", None]
 
 
+def test_numbers_side_by_side_are_found_alone(spark):
+    # Made-up phone numbers.
+    numbers = ["555-123-4567", "555-987-6543", "(555) 222-1111"]
+    texts = [" ".join(numbers[:2]), f"12 {numbers[0]}", f"call {' '.join(numbers)} now", "on 2024-01-15 2024-01-16"]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOC), pii.fit_spans()).orderBy("doc_id").collect()
+    assert [[r.text[x.start : x.end] for x in r.spans] for r in found] == [numbers[:2], numbers[:1], numbers, []]
+
+
 def test_fingerprints_follow_edits(spark):
     rows = [(i, " ".join(random.Random(i).sample(words(0, 500), 60))) for i in range(120)]
     docs = spark.createDataFrame([*rows, (200, rows[0][1]), (201, ""), (202, None)], DOC)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,13 +62,16 @@ def base_personal_data(text: str) -> list[Span]:
     return found
 
 
-#: What may be personal data: grouped numbers, account numbers and addresses spelt out.
+#: What may be personal data besides grouped numbers: account numbers and addresses spelt out.
 GENERATORS = (
-    ("number", re.compile(r"(?<![0-9A-Za-z])[(+]?[0-9][0-9 ()./-]{5,30}[0-9](?![0-9A-Za-z])")),
-    ("number", re.compile(r"(?<![0-9A-Za-z.-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9A-Za-z-])")),
     ("account", re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])")),
     ("address", re.compile(r"[A-Za-z0-9._+-]{2,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{2,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z]{2,63})+")),
 )
+_GROUP = re.compile(r"(?<![0-9A-Za-z])[0-9]+(?![0-9A-Za-z])")
+_BETWEEN = re.compile(r"[ ()./-]+")
+#: Numbers or words that a span is joined to, tightly or by blanks.
+_TIGHT_BEFORE, _TIGHT_AFTER = re.compile(r"[0-9A-Za-z][ ()]?[./()-]$"), re.compile(r"[./()-][ ()]?[0-9A-Za-z]")
+_LOOSE_BEFORE, _LOOSE_AFTER = re.compile(r"[0-9] +$"), re.compile(r" +[(+]?[0-9]")
 #: Words shortly before a span that speak for or against personal data.
 _FOR = re.compile(r"phone|tel|call|fax|mobile|cell|ssn|social|passport|iban|account|card|contact|mail|reach", re.I)
 _AGAINST = re.compile(r"version|page|isbn|order|part|serial|date|year|price|total|from|between|chapter|[$€£%#]", re.I)
@@ -76,12 +80,30 @@ _PERSONAL = (
     "999-99-9999", "(999) 999-9999", "999-999-9999", "999.999.9999", "099 9999 9999", "09999 999999", "9999-9999-9999-9999",
     "LL99 9999 9999 9999 9999 99", "LL99LLLL99999999999999", "aaa.aaa (at) aaaa.aaa", "aaaa [at] aaaaa [dot] aaa",
 )
+_NUMBERS = _PERSONAL[:7]
 _HARMLESS = (
     "9999-99-99", "99/99/9999", "99.99.9999", "9.9.99.999", "9 999 999", "999.999.999", "9999-9999", "978-9-9999-9999-9", "99999999",
     "9999999999999999", "9 9 9 9 9", "99-99-99", "99.9999 99.9999", "99999-999-99", "9999 9999", "99 99 99 99 99 99 99",
 )
 
 
+def number_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Every run of 7 to 33 characters from the start of a group of digits to the end of the same or a later one.
+
+    Numbers side by side are thus proposed alone and together.
+    """
+    groups = [x.span() for x in _GROUP.finditer(text)]
+    for place, (start, _) in enumerate(groups):
+        lead = text[start - 1] if start else ""
+        for last in range(place, len(groups)):
+            end = groups[last][1]
+            if end - start > 32 or (last > place and not _BETWEEN.fullmatch(text, groups[last - 1][1], groups[last][0])):
+                break
+            first = start - (lead == "+" or (lead == "(" and ")" in text[start:end]))
+            if end - first >= 7:
+                yield first, end
+
+
 def features(text: str, start: int, end: int) -> np.ndarray:
     """Format and context of a span as numbers."""
     span, before = text[start:end], text[max(0, start - 24) : start]
@@ -89,6 +111,8 @@ def features(text: str, start: int, end: int) -> np.ndarray:
     return np.array([
         sum(groups), len(groups), groups[0], groups[-1], max(groups), len(span), *(span.count(x) for x in " -./("),
         sum(map(str.isalpha, span)), span[0] == "0", bool(_FOR.search(before)), bool(_AGAINST.search(before)),
+        bool(_TIGHT_BEFORE.search(before)), bool(_TIGHT_AFTER.match(text, end)),
+        bool(_LOOSE_BEFORE.search(before)), bool(_LOOSE_AFTER.match(text, end)),
     ], float)
 
 
@@ -101,7 +125,10 @@ class SpanModel:
 
 
 def made_up_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of random strings in the formats above, some after a telling word."""
+    """Features and labels of random strings in the formats above, some after a telling word.
+
+    Half of them stand beside other numbers; there, parts of strings and several taken as one are harmless.
+    """
     draw, rows, labels = random.Random(seed), [], []
     for _ in range(count):
         label = draw.random() < 0.5
@@ -109,13 +136,25 @@ def made_up_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         before = draw.choice(known) if draw.random() < 0.4 else "and the "
         form = draw.choice(_PERSONAL if label else _HARMLESS)
         make = {"9": string.digits, "L": string.ascii_uppercase}
-        span = "".join(draw.choice(make[x]) if x in make else x for x in form)
-        rows.append(features(before + span, len(before), len(before) + len(span)))
+        fill = lambda form: "".join(draw.choice(make[x]) if x in make else x for x in form)
+        if draw.random() < 0.5:
+            span = fill(form)
+            text, start, end = before + span, len(before), len(before) + len(span)
+        else:
+            text, known = before, set()
+            for other in draw.choices((draw.choice(_NUMBERS), "99", draw.choice(_HARMLESS)), (6, 2, 1), k=draw.randint(1, 3)) + [draw.choice(_NUMBERS)]:
+                item = fill(other)
+                if other in _NUMBERS:
+                    known.add((len(text), len(text) + len(item)))
+                text += item + " "
+            start, end = draw.choice([x for x in number_spans(text) if (x in known) == label] or sorted(known))
+            label = (start, end) in known
+        rows.append(features(text, start, end))
         labels.append(label)
     return np.array(rows), np.array(labels, float)
 
 
-def fit_spans(precision: float = 0.995, examples: int = 1_500) -> SpanModel:
+def fit_spans(precision: float = 0.995, examples: int = 4_000) -> SpanModel:
     """Train the trees and set the lowest threshold that reaches ``precision`` on held-out examples."""
     trees = fit_trees(*made_up_examples(examples, seed=1))
     rows, labels = made_up_examples(examples, seed=2)
@@ -134,12 +173,14 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """
 
     def chosen(text: str, base: list[Span]) -> list[Span]:
-        rated = []
+        proposed = [("number", *x) for x in number_spans(text)]
         for kind, pattern in GENERATORS:
-            for match in pattern.finditer(text):
-                chance = tree_chance(model.trees, features(text, *match.span()))
-                if chance >= model.threshold:
-                    rated.append((chance, kind, *match.span()))
+            proposed += matches(pattern, kind, text, lambda m: True)
+        rated = []
+        for kind, start, end in proposed:
+            chance = tree_chance(model.trees, features(text, start, end))
+            if chance >= model.threshold:
+                rated.append((chance, kind, start, end))
         rated.sort(key=lambda x: (-x[0], x[2]))
         return sorted(apart([x[1:] for x in rated], base), key=lambda x: x[1])
 
