@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import pii, secret_scan
 from tillroll.llm.embedding_dedup import near_vectors
+from tillroll.llm.filter_audit import failure_counts, order_audit
 from tillroll.llm.fingerprints import fingerprint, lexicon, likeness
 from tillroll.llm.line_dedup import drop_duplicate_lines
 from tillroll.llm.mixing import copies, document_rates, domain_probabilities, fit_domains
@@ -20,6 +21,8 @@ from tillroll.llm.secret_scan import find_secrets
 from tillroll.llm.spans import count_kind, span_text
 from tillroll.llm.successors import with_next
 from tillroll.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from tillroll.llm.warc_packages import read_packages, with_revisits, write_packages
+from tillroll.session import scratch_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +117,21 @@ def mixed_document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
     rates = document_rates(domain_probabilities(docs, fit_domains(docs)))
     return rates.withColumn("copies", copies(F.col("rate"), F.col("doc_id")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, at each step of every order of applying them."""
+    return order_audit(failure_counts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all web pages as WARC records in ZIP packages, repeated ones as revisits, and describe what reading them back gives."""
+    pages = with_revisits(_table(spark, data_dir, "pages"))
+    packages = write_packages(pages, scratch_dir(spark, "packages"), "2024-01-01T00:00:00Z")
+
+    def page(name: str) -> F.Column:
+        return F.regexp_extract(name, "^urn:page:(-?[0-9]+)$", 1).try_cast("bigint")
+
+    return read_packages(packages, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
