@@ -7,6 +7,11 @@ from oracle import assert_same
 from tillroll.plans import sales, sales_sql
 
 CASES = {
+    "incremental_refresh": sales_sql.INCREMENTAL_REFRESH_SQL,
+    "conform_labels": sales_sql.CONFORM_LABELS_SQL,
+    "customer_retention": sales_sql.CUSTOMER_RETENTION_SQL,
+    "year_over_year_sales": sales_sql.YEAR_OVER_YEAR_SALES_SQL,
+    "suspected_double_entries": sales_sql.SUSPECTED_DOUBLE_ENTRIES_SQL,
     "customer_revenue_concentration": sales_sql.CUSTOMER_REVENUE_CONCENTRATION_SQL,
     "refund_lines": sales_sql.REFUND_LINES_SQL,
     "weekly_region_revenue": sales_sql.WEEKLY_REGION_REVENUE_SQL,

@@ -63,3 +63,13 @@ def exact_mean(c: Column | str) -> Column:
     """Exact sum divided by the number of non-null values; null if there are none."""
     col = to_col(c)
     return F.try_divide(exact_sum(col), F.count(col).cast("double"))
+
+
+def partial_sums(c: Column | str) -> list[Column]:
+    """Two aggregates, ``exact`` and ``large``, from which ``total_of_parts`` takes the sum of several groups."""
+    return [F.sum(exact_part(c)).alias("exact"), F.sum(large_part(c)).alias("large")]
+
+
+def total_of_parts(exact: Column | str = "exact", large: Column | str = "large") -> Column:
+    """The sum of groups reduced by ``partial_sums``, as ``exact_sum`` over all their rows gives it."""
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(large), F.lit(0.0))

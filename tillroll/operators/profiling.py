@@ -7,13 +7,17 @@ one row per column with ``unpivot``, so a table of any width is scanned once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.money import exact_mean, exact_part, large_part, round_cents
 from tillroll.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, is_missing_token
 from tillroll.operators.ranking import number_rows
+from tillroll.session import cut_lineage
 
 VALUE_COLUMNS = ("region", "category", "segment", "ship_mode")
 APPROX_COLUMNS = ("region", "category", "segment", "ship_mode", "customer_id", "product_id", "city")
@@ -86,18 +90,47 @@ def profile_preview(df: DataFrame, order_by: str = "row_id", n: int = 5) -> Data
     return top.select(F.row_number().over(w).cast("int").alias("row_number"), *df.columns)
 
 
+def exact_quantiles(counts: DataFrame, shares: tuple[float, ...]) -> list[Column]:
+    """Exact quantiles, by linear interpolation, of values given with their counts (v, k, _part), as scalar subqueries.
+
+    The rows of each ``_part`` hold a range of values of their own. The sizes of the parts tell which of them
+    hold the wanted places, and only these are sorted, each in a task of its own.
+    """
+    parts = counts.groupBy("_part").agg(F.sum("k").alias("n"), F.min("v").alias("v")).orderBy("v").collect()
+    before = dict(zip((p["_part"] for p in parts), accumulate((p.n for p in parts), initial=0), strict=False))
+    total = sum(p.n for p in parts)
+    if not total:
+        return [F.lit(None).cast("double") for _ in shares]
+    places = [share * (total - 1) for share in shares]
+    ends = [(math.floor(place), math.ceil(place)) for place in places]
+    holders = [p["_part"] for p in parts if any(before[p["_part"]] <= at < before[p["_part"]] + p.n for pair in ends for at in pair)]
+    start = F.create_map(*(F.lit(x) for part in holders for x in (part, before[part])))[F.col("_part")]
+    upto = start + F.sum("k").over(Window.partitionBy("_part").orderBy("v"))
+    held = counts.filter(F.col("_part").isin(holders)).withColumn("upto", upto)
+
+    def value_at(place: int) -> Column:
+        return F.min(F.when(F.col("upto") > place, F.col("v")))
+
+    found = held.agg(F.array(*(value_at(place) for pair in ends for place in pair)).alias("q")).scalar()
+    return [
+        found[2 * i] if low == high else (high - place) * found[2 * i] + (place - low) * found[2 * i + 1]
+        for i, (place, (low, high)) in enumerate(zip(places, ends, strict=True))
+    ]
+
+
 def profile_describe(clean: DataFrame, col: str = "sales") -> DataFrame:
     """count, mean, sample std, min, exact quartiles (linear interpolation) and
     max, rounded to cents.
 
     One pass over the lines counts each distinct amount (a distributed
-    aggregation with map-side combining); everything else comes from those
-    (amount, count) pairs, so the final step holds one entry per distinct
-    amount rather than one per row. The standard deviation is taken around the
-    mean, so it suffers no cancellation.
+    aggregation with map-side combining) and deals the amounts out by ranges, so no
+    task holds them all; everything else comes from those (amount, count) pairs. The
+    standard deviation is taken around the mean, so it suffers no cancellation.
     """
     v = F.col(col)
     per_value = clean.filter(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("k"))
+    ranges = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_value = cut_lineage(per_value.repartitionByRange(ranges, "v").withColumn("_part", F.spark_partition_id()))
     k = F.col("k")
     # Whole cents times a count, exact below LARGE.
     times = F.sum(exact_part("v", "decimal(17,2)") * k.cast("decimal(19,0)")).cast("double")
@@ -109,17 +142,15 @@ def profile_describe(clean: DataFrame, col: str = "sales") -> DataFrame:
         F.sum(k * F.pow(F.col("v") - mean.scalar(), 2)).alias("spread"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), k).alias("q"),
     )
     variance = F.when(F.col("count") > 1, F.col("spread") / (F.col("count") - 1).cast("double"))
+    quartiles = exact_quantiles(per_value, (0.25, 0.5, 0.75))
     return moments.select(
         F.col("count").cast("bigint").alias("count"),
         round_cents("mean").alias("mean"),
         round_cents(F.sqrt(variance)).alias("std"),
         round_cents("min").alias("min"),
-        round_cents(F.col("q")[0]).alias("p25"),
-        round_cents(F.col("q")[1]).alias("p50"),
-        round_cents(F.col("q")[2]).alias("p75"),
+        *(round_cents(value).alias(name) for name, value in zip(("p25", "p50", "p75"), quartiles, strict=True)),
         round_cents("max").alias("max"),
     )
 

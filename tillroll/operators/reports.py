@@ -8,11 +8,12 @@ totals are exact decimal sums of cent amounts (``exact_sum``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_mean, exact_sum, round_cents
+from tillroll.functions.money import exact_mean, exact_sum, partial_sums, round_cents, total_of_parts
 from tillroll.operators.ranking import number_rows
+from tillroll.sources.extract import RAW_COLUMNS
 
 
 def sales_summary(clean: DataFrame) -> DataFrame:
@@ -138,3 +139,67 @@ def weekly_region_revenue(window: DataFrame) -> DataFrame:
     thursday = F.date_add(d, F.lit(3) - F.weekday(d))
     return window.groupBy(F.year(thursday).alias("iso_year"), F.weekofyear(d).alias("iso_week"), "region").agg(
         F.count(F.lit(1)).alias("lines"), exact_sum("sales").alias("revenue"))
+
+
+def customer_retention(clean: DataFrame) -> DataFrame:
+    """How many customers of each first month buy again in every later month, and for how much.
+
+    Lines are reduced to one row per customer and month before a customer's first month is looked
+    up, so a customer with very many lines is at most one row per month there.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    monthly = clean.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", month).agg(*partial_sums("sales"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = monthly.withColumn("cohort_month", first).groupBy("cohort_month", since).agg(
+        F.count(F.lit(1)).alias("active_customers"), total_of_parts().alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+def year_over_year_sales(clean: DataFrame, anchor: Column) -> DataFrame:
+    """Each category's revenue per month beside that of the same month a year earlier.
+
+    A month appears if the category has lines in it or a year before, up to the month of ``anchor``, the latest
+    order date. Every monthly figure is counted for its own month and for the one a year later.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    monthly = clean.groupBy("category", month).agg(exact_sum("sales").alias("revenue"))
+    none = F.lit(None).cast("double")
+
+    def at(when: Column, revenue: Column, previous: Column) -> Column:
+        return F.struct(when.alias("month_start"), revenue.alias("revenue"), previous.alias("previous_revenue"))
+
+    revenue = F.col("revenue")
+    places = F.array(at(F.col("month"), revenue, none), at(F.add_months("month", 12), none, revenue))
+    both = monthly.select("category", F.explode(places).alias("at")).select("category", "at.*")
+    both = both.filter(F.col("month_start") <= anchor).groupBy("category", "month_start").agg(
+        F.coalesce(F.max("revenue"), F.lit(0.0)).alias("revenue"), F.max("previous_revenue").alias("previous_revenue"))
+    ratio = F.when(F.col("previous_revenue") != 0, F.col("revenue") / F.col("previous_revenue"))
+    return both.withColumn("growth_ratio", ratio)
+
+
+def suspected_double_entries(clean: DataFrame) -> DataFrame:
+    """Lines equal in everything but their line id and amount, with the revenue they may count twice.
+
+    The entry with the largest line id is taken as the valid one; ``excess_revenue`` is that of the others.
+    """
+    same = [c for c in RAW_COLUMNS if c not in ("row_id", "sales")]
+    entries = clean.groupBy(*same, "row_id").agg(F.count(F.lit(1)).alias("n"), *partial_sums("sales"))
+    last = F.max_by(F.struct("exact", "large"), "row_id")
+    groups = entries.groupBy(*same).agg(
+        F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.sum("n").alias("lines"),
+        F.sum("exact").alias("exact"), F.sum("large").alias("large"), last.alias("last"),
+    ).filter(F.col("first_row_id") < F.col("last_row_id"))
+    nothing = F.lit(0).cast("decimal(38,2)")
+
+    def money(exact: Column, large: Column) -> Column:
+        return exact.cast("double") + large
+
+    exact, large = F.coalesce("exact", nothing), F.coalesce("large", F.lit(0.0))
+    return groups.select(
+        "order_id", "order_date", "customer_id", "product_id", "first_row_id", "last_row_id", "lines",
+        money(exact, large).alias("revenue"),
+        money(exact - F.coalesce("last.exact", nothing), large - F.coalesce("last.large", F.lit(0.0))).alias("excess_revenue"))

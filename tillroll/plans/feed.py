@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.money import round_cents
+from tillroll.plans import jobs, sales
 from tillroll.session import scratch_dir
 from tillroll.streaming import metrics
 from tillroll.streaming.feed import read_feed_stream
@@ -44,19 +46,19 @@ def _merged(spark: SparkSession, data_dir: str) -> FeedTables:
     return tables
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = read_state(spark, _merged(spark, data_dir).state)
+def _current(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    state = read_state(spark, tables.state)
     return current_lines(state if state is not None else spark.createDataFrame([], STATE_SCHEMA))
 
 
 def upsert_lines_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current line state merged from the feed by the streaming upsert job."""
-    return _current(spark, data_dir)
+    return _current(spark, _merged(spark, data_dir))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per order date and region of the newest merged state."""
-    return metrics.daily_revenue(_current(spark, data_dir))
+    return metrics.daily_revenue(_current(spark, _merged(spark, data_dir)))
 
 
 def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +76,20 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{tables.root}/arrival_windows"
     await_all(metrics.start_window_counts(feed_stream, stream_landed(spark, tables), root))
     return metrics.read_window_counts(spark, root)
+
+
+def with_feed_lines(clean: DataFrame, landed: DataFrame, current: DataFrame) -> DataFrame:
+    """Sales lines of the extract, overruled by the feed: ``landed`` is all it delivered, ``current`` what came of it.
+
+    A line that the feed has named counts as the feed's newest change says, and not at all if that deletes it.
+    """
+    columns = ["order_date", "order_id", "region", "category", "sales"]
+    kept = clean.join(landed.select("row_id").distinct(), "row_id", "left_anti").select(*columns)
+    return kept.unionByName(current.withColumn("sales", round_cents("sales")).select(*columns))
+
+
+def forecast_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily history and 60-day forecast from the clean extract and the feed's newest lines, corrections and deletions."""
+    tables = _merged(spark, data_dir)
+    lines = with_feed_lines(sales.clean(spark, data_dir), read_lines(spark, tables), _current(spark, tables))
+    return jobs.forecast_of_lines(lines)

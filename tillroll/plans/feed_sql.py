@@ -6,6 +6,8 @@ restates the validity rules of ``tillroll.streaming.feed`` independently.
 
 from __future__ import annotations
 
+from tillroll.plans.sales_sql import COMBINE_HISTORY_FORECAST_SQL
+
 _INTS = "('BIGINT', 'UBIGINT')"
 _NUMS = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 _FIELDS = ("row_id", "op", "updated_at", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
@@ -101,3 +103,10 @@ STREAM_ARRIVAL_WINDOWS_SQL = f"""WITH {CLASSIFIED_CTE},
                   count(*) FILTER (WHERE reason IS NOT NULL) AS invalid FROM c GROUP BY 1)
 SELECT window_start, deliveries::BIGINT AS deliveries, messages::BIGINT AS messages, valid::BIGINT AS valid,
        invalid::BIGINT AS invalid FROM per JOIN msgs USING (window_start)"""
+
+# The forecast of the clean extract, with the feed's lines in place of all that it has ever named.
+FORECAST_WITH_FEED_SQL = COMBINE_HISTORY_FORECAST_SQL.replace("clean AS (", "extract_lines AS (", 1).replace(
+    "bounds AS (", f"""{CLASSIFIED_CTE},
+  clean AS (SELECT order_date, order_id, sales FROM extract_lines WHERE row_id NOT IN (SELECT row_id FROM lines)
+            UNION ALL SELECT order_date, order_id, round_even(sales * 100, 0) / 100 FROM current_lines),
+  bounds AS (""", 1)

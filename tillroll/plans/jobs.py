@@ -28,6 +28,7 @@ from tillroll.functions.dates import month_year_label
 from tillroll.functions.money import exact_part, large_part, round_cents
 from tillroll.operators import cleaning, timeseries
 from tillroll.operators.features import FEATURE_COLUMNS
+from tillroll.session import cut_lineage
 from tillroll.sources.csv_io import read_typed_csv, write_csv
 from tillroll.sources.extract import RAW_COLUMNS, ExtractError, read_raw_csv, read_raw_extract
 from tillroll.sources.publish import Run, path_exists
@@ -253,6 +254,19 @@ def forecast_tables(clean: DataFrame, as_of: dt.date | None = None) -> dict[str,
     return exports_from_cube(_window_cube(clean, anchor), anchor)
 
 
+def forecast_of_lines(lines: DataFrame) -> DataFrame:
+    """History and forecast of sales lines from any source, reading them once.
+
+    ``lines``: order_date, order_id, region, category and sales in cents. No lines: no rows.
+    """
+    cube = cut_lineage(window_cube(lines))
+    anchor = cube.agg(F.max("date")).first()[0]
+    if anchor is None:
+        return lines.sparkSession.createDataFrame([], COMBINED_SCHEMA)
+    recent = cube.filter(F.col("date") >= F.lit(timeseries.cutoff_date(anchor)))
+    return exports_from_cube(recent, anchor)["combined"]
+
+
 def forecast_exports_job(spark: SparkSession, clean: DataFrame, run: Run, as_of: dt.date | None = None) -> dict[str, str]:
     """Write the history, forecast, combined, month x category and region exports.
 

@@ -2,20 +2,23 @@
 
 ``data_dir`` is a folder holding the tables as ``<name>.parquet``. Queries
 that only describe data are lazy DataFrames; the jobs that write tables
-(``clean_sales``, ``forecast_exports``, ``daily_refresh`` and the quarantine)
-write under the session's checkpoint folder and return what they wrote.
+(``clean_sales``, ``forecast_exports``, ``daily_refresh`` and others) publish under
+a fixed folder named after the job (see ``output_root``), replace as a whole what the call
+before published, and return what they wrote. A call that was stopped is finished by the next one.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, features, profiling, reports, timeseries
-from tillroll.plans import jobs
-from tillroll.session import scratch_dir
+from tillroll.operators import cleaning, features, labels, profiling, reports, seasonal, timeseries
+from tillroll.plans import incremental, jobs
+from tillroll.session import output_root
 from tillroll.sources import extract
-from tillroll.sources.publish import Run
+from tillroll.sources.publish import Run, is_folder, next_run
 
 EXTRACT = "store_order_lines"
 
@@ -101,8 +104,12 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct rows that have an order date, an amount, a region and a category."""
-    return cleaning.drop_missing_required(drop_duplicate_rows(spark, data_dir))
+    """Distinct rows that have an order date, an amount, a region and a category.
+
+    An impossible date fails the query wherever it stands, also in a row that would be dropped.
+    """
+    conformed = cleaning.conform(raw_extract(spark, data_dir))
+    return cleaning.flagged_copies(conformed).filter(~F.col(cleaning.LACKING)).select(*conformed.columns)
 
 
 def coerce_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,17 +123,36 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(raw_extract(spark, data_dir))
 
 
+def _job(spark: SparkSession, data_dir: str, name: str) -> Run:
+    return next_run(spark, output_root(spark, name), _path(data_dir, EXTRACT))
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> jobs.CleanOutputs:
+    """Run the cleaning job and publish the clean table and the quarantine table beside it."""
+    run = _job(spark, data_dir, "clean_sales")
+    out = jobs.clean_sales_job(spark, raw_extract(spark, data_dir), run)
+    run.commit()
+    return out
+
+
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines that cleaning drops or keeps with an unreadable amount, with the reason."""
-    return cleaning.quarantine_invalid_lines(raw_extract(spark, data_dir))
+    """Run the cleaning job and return the raw lines it dropped or kept with an unreadable amount, with the reason."""
+    return jobs.read_quarantine_table(spark, _cleaned(spark, data_dir).quarantine)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job into a new folder and return the clean table."""
-    run = Run(spark, scratch_dir(spark, "clean_sales"))
-    out = jobs.clean_sales_job(spark, raw_extract(spark, data_dir), run)
+    """Run the cleaning job and return the clean table."""
+    return jobs.read_clean_table(spark, _cleaned(spark, data_dir).clean)
+
+
+def conform_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean sales with one spelling per label, and list which text became which label."""
+    run = _job(spark, data_dir, "conform_labels")
+    cleaned = jobs.read_clean_table(spark, jobs.clean_sales_job(spark, raw_extract(spark, data_dir), run).clean)
+    spellings = spark.read.parquet(run.write("spellings", labels.label_spellings(cleaned)))
+    run.write("conformed_sales", labels.conform_labels(cleaned, spellings))
     run.commit()
-    return jobs.read_clean_table(spark, out.clean)
+    return spellings
 
 
 # Derived columns, one row per distinct order date or per clean line.
@@ -262,9 +288,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.forecast_backtest(clean(spark, data_dir), _anchor(spark, data_dir))
 
 
+def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts learnt from weekday and yearly patterns, for 60 held-out and 60 future days."""
+    return seasonal.seasonal_forecast(clean(spark, data_dir))
+
+
 def forecast_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract, write the five exports and return the combined one."""
-    run = Run(spark, scratch_dir(spark, "forecast_exports"))
+    run = _job(spark, data_dir, "forecast_exports")
     cleaned = jobs.clean_sales_job(spark, raw_extract(spark, data_dir), run)
     exports = jobs.forecast_exports_job(spark, jobs.read_clean_table(spark, cleaned.clean), run)
     run.commit()
@@ -272,8 +303,18 @@ def forecast_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole refresh, published at once under a new folder."""
-    return jobs.daily_refresh(spark, _path(data_dir, EXTRACT), scratch_dir(spark, "daily_refresh"))
+    """The whole refresh, published at once."""
+    run = _job(spark, data_dir, "daily_refresh")
+    return jobs.daily_refresh(spark, _path(data_dir, EXTRACT), run.root, run.run_id)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the extract's files that are new since the last call, and return the daily sales by region and category."""
+    source = _path(data_dir, EXTRACT)
+    root = f"{output_root(spark, 'incremental_refresh')}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    folder, pattern = (source, None) if is_folder(spark, source) else (data_dir, f"{EXTRACT}.parquet")
+    incremental.start_incremental_refresh(spark, folder, root, pattern).awaitTermination()
+    return incremental.read_daily_sales(spark, root)
 
 
 # Per-group histories.
@@ -364,3 +405,18 @@ def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and exact revenue per ISO week and region over the trailing six months."""
     return reports.weekly_region_revenue(_window(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first order, and how many buy again in each later month."""
+    return reports.customer_retention(clean(spark, data_dir))
+
+
+def year_over_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue per month beside the same month a year earlier."""
+    return reports.year_over_year_sales(clean(spark, data_dir), _anchor(spark, data_dir))
+
+
+def suspected_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that seem to be keyed in more than once, with the revenue they may count twice."""
+    return reports.suspected_double_entries(clean(spark, data_dir))

@@ -232,3 +232,39 @@ REFUND_LINES_SQL = _with("""SELECT date_trunc('month', order_date)::DATE AS mont
 WEEKLY_REGION_REVENUE_SQL = _with("""SELECT isoyear(order_date)::INT AS iso_year,
     weekofyear(order_date)::INT AS iso_week, region, count(*)::BIGINT AS lines,
     coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS revenue FROM win GROUP BY ALL""")
+
+CONFORM_LABELS_SQL = _with(r"""
+  , texts AS (UNPIVOT (SELECT region, category, segment, ship_mode FROM clean) ON region, category, segment, ship_mode
+              INTO NAME "column" VALUE text),
+  counted AS (SELECT "column", text, regexp_replace(text, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS spelling, count(*) AS lines
+              FROM texts GROUP BY ALL),
+  spelled AS (SELECT "column", lower(spelling) AS key, spelling, sum(lines) AS n FROM counted GROUP BY ALL),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY "column", key ORDER BY n DESC, spelling) AS place FROM spelled)
+  SELECT counted."column", text, ranked.spelling AS label, lines
+  FROM counted JOIN ranked ON counted."column" = ranked."column" AND lower(counted.spelling) = key AND place = 1""")
+CUSTOMER_RETENTION_SQL = _with("""
+  , firsts AS (SELECT customer_id, date_trunc('month', min(order_date)) AS cohort FROM clean
+               WHERE customer_id IS NOT NULL GROUP BY 1),
+  sizes AS (SELECT cohort, count(*) AS size FROM firsts GROUP BY 1)
+  SELECT cohort::DATE AS cohort_month, datediff('month', cohort, order_date)::INT AS months_since,
+         any_value(size) AS cohort_size, count(DISTINCT customer_id) AS active_customers,
+         count(DISTINCT customer_id) / any_value(size) AS retention,
+         coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS revenue
+  FROM clean JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY 1, 2""")
+YEAR_OVER_YEAR_SALES_SQL = _with("""
+  , monthly AS (SELECT category, date_trunc('month', order_date)::DATE AS month,
+                       coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS revenue FROM clean GROUP BY 1, 2),
+  earlier AS (SELECT category, (month + INTERVAL 1 YEAR)::DATE AS month, revenue FROM monthly)
+  SELECT category, month AS month_start, coalesce(monthly.revenue, 0) AS revenue, earlier.revenue AS previous_revenue,
+         CASE WHEN earlier.revenue <> 0 THEN coalesce(monthly.revenue, 0) / earlier.revenue END AS growth_ratio
+  FROM monthly FULL JOIN earlier USING (category, month) WHERE month <= (SELECT max(order_date) FROM clean)""")
+_SAME = ", ".join(c for c in _TEXT if c != "sales")
+SUSPECTED_DOUBLE_ENTRIES_SQL = _with(f"""
+  , marked AS (SELECT *, max(row_id) OVER (PARTITION BY {_SAME}) AS last_row_id FROM clean)
+  SELECT order_id, order_date, customer_id, product_id, min(row_id) AS first_row_id, last_row_id, count(*) AS lines,
+         coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS revenue,
+         coalesce(sum(sales::DECIMAL(38,2)) FILTER (WHERE row_id <> last_row_id), 0)::DOUBLE AS excess_revenue
+  FROM marked GROUP BY {_SAME}, last_row_id HAVING min(row_id) < last_row_id""")
+
+INCREMENTAL_REFRESH_SQL = _with("""SELECT order_date, region, category, count(*) AS lines,
+    coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS revenue FROM clean GROUP BY ALL""")

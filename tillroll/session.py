@@ -37,6 +37,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_root(spark: SparkSession, name: str) -> str:
+    """The folder in which a job publishes its outputs, below the configured checkpoint folder.
+
+    It is the same for every call and every session with that setting, so a call replaces what the
+    one before published. A local session without the setting has a folder of its own.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or checkpoint_root(spark)).rstrip('/')}/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame to the reliable checkpoint folder.
 

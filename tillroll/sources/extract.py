@@ -62,31 +62,44 @@ def read_raw_extract(spark: SparkSession, path: str, schema: T.StructType = RAW_
     return null_tokens(spark.read.schema(schema).parquet(path))
 
 
-def read_raw_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = False) -> DataFrame:
     """Read a headered CSV extract, tokens as nulls.
 
     Every column is read as text; with ``infer`` each column is then cast to
     the type its values support (see ``infer_types``). Quotes are doubled
     inside quoted fields, as spreadsheet tools write them. Headers are kept as
-    written; rename them with ``normalize_columns``.
+    written, the same in every file; rename them with ``normalize_columns``.
+
+    Large files are read in parts by many tasks, which needs one line per row. A quoted
+    field that spans lines leaves an odd number of quotes on them and fails the job; files with such
+    fields can be read with ``multi_line``, each by one task.
     """
-    header = (
-        spark.read.option("header", True).option("escape", '"')
-        .option("multiLine", True).csv(path).columns
-    )
+    options = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "mode": "FAILFAST"}
+    header = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).csv(path).columns
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True).option("escape", '"').option("multiLine", True)
-        .option("nullValue", None).option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    if multi_line:
+        df = spark.read.schema(schema).options(**options).option("header", True).option("multiLine", True).csv(path)
+    else:
+        df = _csv_lines(spark, path, header, options)
     df = null_tokens(df)
     return infer_types(df) if infer else df
 
 
+def _csv_lines(spark: SparkSession, path: str, header: list[str], options: dict) -> DataFrame:
+    """Parse each line on its own, leaving out blank lines and each file's header."""
+    line = F.col("value")
+    fields = ", ".join(f"c{place} string" for place in range(len(header)))
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    broken = F.raise_error(F.concat(F.lit("a quoted field spans lines, read the file with multi_line: "), F.left(line, F.lit(80))))
+    whole = F.when(quotes % 2 == 0, line).otherwise(broken)
+    rows = spark.read.text(path).filter(F.trim(line) != "").select(
+        F.from_csv(whole, fields, {name: str(value) for name, value in options.items()}).alias("row"))
+    is_header = F.lit(True)
+    for place, name in enumerate(header):
+        is_header &= F.col(f"row.c{place}").eqNullSafe(name)
+    return rows.filter(~is_header).select(*(F.col(f"row.c{place}").alias(name) for place, name in enumerate(header)))
+
+
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast each text column to 'bigint' or 'double' when all of its values are
     whole or decimal numbers, as one distributed pass over the data decides."""

@@ -14,6 +14,7 @@ until an operator removes them.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -33,6 +34,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def _list_names(spark: SparkSession, path: str) -> list[str]:
     p, fs = _fs(spark, path)
     if not fs.exists(p):
@@ -118,6 +124,19 @@ class Run:
             raise OSError(f"could not commit run {self.run_id} under {self.root}")
 
 
+def next_run(spark: SparkSession, root: str, source: str) -> Run:
+    """The run that publishes outputs made from the files at ``source`` next.
+
+    Until it commits, every call on the same files gets the same run, so a job that was stopped is
+    finished by starting it again. After a commit, or when the files have changed, a new run begins.
+    """
+    path, fs = _fs(spark, source)
+    summary, status = fs.getContentSummary(path), fs.getFileStatus(path)
+    facts = f"{source}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+    number = len(_manifests(spark, root))
+    return Run(spark, root, f"{number:012d}-{hashlib.sha256(facts.encode()).hexdigest()[:16]}")
+
+
 def batch_run_id(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     """Run id of a micro-batch: the same for a replay, another one under a new checkpoint."""
     query = json.loads(_read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]

@@ -58,7 +58,7 @@ QUARANTINE_SCHEMA = T.StructType([
 LINE_SCHEMA = T.StructType([T.StructField(c, _LINE_TYPES.get(c, T.StringType()), True) for c in LINE_COLUMNS])
 
 # ISO 8601 time in UTC: date, 'T', time with optional fraction, 'Z' or a zero offset.
-ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-]00:?00)$"
+ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-]00:?00)\z"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
