@@ -17,10 +17,11 @@ from tillroll.llm.near_dup import near_duplicates
 from tillroll.llm.packing import pack, token_pieces
 from tillroll.llm.pii import find_personal_data, fit_spans
 from tillroll.llm.quality import fit_quality, score_quality
+from tillroll.llm.sampling import draw_labelled
 from tillroll.llm.secret_scan import find_secrets
 from tillroll.llm.spans import count_kind, span_text
 from tillroll.llm.successors import with_next
-from tillroll.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from tillroll.llm.toxicity import SAMPLE, fit_toxicity, held_out, score_toxicity
 from tillroll.llm.warc_packages import read_packages, with_revisits, write_packages
 from tillroll.session import scratch_dir
 
@@ -44,9 +45,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity with a classifier that never saw the labels of the held-out fold."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    training = docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id")
-    scored = score_toxicity(docs, fit_toxicity(training))
+    labels = _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).where("toxic in (0, 1)")
+    scored = score_toxicity(docs, fit_toxicity(draw_labelled(docs, labels, SAMPLE, "toxic")))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),

@@ -21,6 +21,10 @@ from tillroll.session import cut_lineage
 ORDERS = (4, 5, 6)
 #: Bits of a hashed n-gram.
 BITS = 22
+#: Bytes of text whose n-grams are held at once.
+CHUNK = 1 << 18
+#: Texts that a fit reads at most, about.
+SAMPLE = 8_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
@@ -54,7 +58,7 @@ def held_grams(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = 8_000, smoothing: float = 1.0, penalty: float = 1e-4,
+def fit_toxicity(labelled: DataFrame, rows: int = SAMPLE, smoothing: float = 1.0, penalty: float = 1e-4,
                  least: int = 4, passes: int = 1_000) -> ToxicityModel:
     """Fit on ``labelled`` (text, toxic 0/1): at most about ``rows`` texts, drawn by a hash of the text.
 
@@ -67,15 +71,14 @@ def fit_toxicity(labelled: DataFrame, rows: int = 8_000, smoothing: float = 1.0,
     sample = cut_lineage(draw_texts(labelled, rows, "toxic"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
             toxic = batch["toxic"].to_numpy()
-            for row, data, offsets in text_chunks(batch["text"]):
+            for row, data, offsets in text_chunks(batch["text"], CHUNK):
                 owner, gram = held_grams(data, offsets)
-                for kind in (0, 1):
-                    held[kind] += np.bincount(gram[toxic[row + owner] == kind], minlength=1 << BITS)
-        gram = np.flatnonzero(held.any(axis=0))
-        yield pa.record_batch({"gram": pa.array(gram.astype(np.int32)), "other": held[0, gram], "toxic": held[1, gram]})
+                found, held = np.unique(gram * 2 + toxic[row + owner], return_counts=True)
+                yield pa.record_batch({
+                    "gram": pa.array((found >> 1).astype(np.int32)), "other": held * (1 - (found & 1)), "toxic": held * (found & 1),
+                })
 
     total = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).first()
     weights = np.zeros(1 << BITS, np.float32)
@@ -97,7 +100,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = 8_000, smoothing: float = 1.0,
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_chunks(batch["text"]):
+            for row, data, offsets in text_chunks(batch["text"], CHUNK):
                 owner, gram = held_grams(data, offsets, wanted)
                 bounds = pa.array(np.searchsorted(owner, np.arange(len(offsets))), pa.int32())
                 yield pa.record_batch({
@@ -144,7 +147,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> np.ndarray:
         weights, out = broadcast.value.weights, []
         wanted = weights != 0
-        for _, data, offsets in text_chunks(texts):
+        for _, data, offsets in text_chunks(texts, CHUNK):
             owner, gram = held_grams(data, offsets, wanted)
             sums = np.bincount(owner, weights[gram], len(offsets) - 1)
             out.append(1 / (1 + np.exp(-np.clip(sums + broadcast.value.intercept, -700, 700))))
