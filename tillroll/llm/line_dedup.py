@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.candidates import group_components
@@ -20,7 +20,8 @@ from tillroll.session import cut_lineage, written_table
 
 #: Bytes of a shingle.
 SHINGLE = 8
-BANDS, ROWS = 8, 4
+#: At a similarity of 0.8, 987 of 1,000 pairs share a band. Fewer rows of a band make up for fewer bands.
+BANDS, ROWS = 6, 3
 _BINS = BANDS * ROWS
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(2**64 - 1)
@@ -69,18 +70,22 @@ def line_sets(lines: pa.Array) -> Iterator[np.ndarray]:
         yield from map(np.unique, np.split(hashes, np.searchsorted(owner, np.arange(1, len(offsets) - 1))))
 
 
+def _text_id(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select("doc_id", "row_number", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+    lines = docs.select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     return lines.where("trim(line) <> ''").withColumn("line_id", F.xxhash64("line"))
 
 
 def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Return (row_number, line_number) of the lines to drop from ``docs`` (doc_id, row_number, text).
+    """Return (doc_id, text_id, line_number) of the lines to drop from ``docs`` (doc_id, text).
 
-    ``row_number`` differs in every row and is the same each time ``docs`` is read.
+    ``text_id`` is the 64-bit hash of the whole text, by which rows that share an id are told apart.
 
     Lines whose shingle sets have a Jaccard similarity of percent / 100 or more are linked. The
-    line that stays is the component's first by doc_id, then by row and line number. Blank lines are left alone,
+    line that stays is the component's first by doc_id, then by text_id and line number. Blank lines are left alone,
     and so are rows without an id. Equal lines are one by their 64-bit hash.
     """
 
@@ -95,50 +100,63 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, [*names, *(f"band_{band}" for band in range(BANDS))])
                 row = end
 
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "row_number", F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _text_id(F.col("text")).alias("text_id"), "text")
     docs = docs.where("doc_id is not null")
     columns = [f"band_{band}" for band in range(BANDS)]
-    found = _lines(docs).select("doc_id", "row_number", "line_number", "line_id", "line").mapInArrow(
-        bands, f"doc_id bigint, row_number bigint, line_number int, line_id bigint, {', '.join(f'{x} bigint' for x in columns)}"
+    found = _lines(docs).select("doc_id", "text_id", "line_number", "line_id", "line").mapInArrow(
+        bands, f"doc_id bigint, text_id bigint, line_number int, line_id bigint, {', '.join(f'{x} bigint' for x in columns)}"
     )
-    place = F.struct("doc_id", "row_number", "line_number")
+    place = F.struct("doc_id", "text_id", "line_number")
     distinct = cut_lineage(found.groupBy("line_id").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"), *(F.first(x).alias(x) for x in columns)
     ))
-    posted = distinct.select("line_id", "copies", F.explode(F.array(*columns)).alias("band"))
+    # Most bands belong to one line only. Bare bands are counted first, so that only shared ones are posted with their lines.
+    band = F.explode(F.array(*columns)).alias("band")
+    shared = written_table(distinct.select(band).groupBy("band").count().where("count > 1").select("band"), "bands")
+    posted = cut_lineage(distinct.select("line_id", "copies", band).join(shared, "band"))
     # The most repeated line of a band leads it.
-    leaders = posted.groupBy("band").agg(F.max(F.struct("copies", "line_id")).alias("top"), F.count("*").alias("n"))
-    leaders = leaders.where("n > 1").select("band", F.col("top.line_id").alias("leader"))
+    leaders = posted.groupBy("band").agg(F.max(F.struct("copies", "line_id")).alias("top")).select("band", F.col("top.line_id").alias("leader"))
     groups = posted.join(leaders, "band").where("leader <> line_id")
     # Similar lines share several bands; the others are still compared where their group stays apart.
     groups = groups.groupBy("leader", F.col("line_id").alias("member")).agg((F.count("*") > 1).alias("close"))
     groups = cut_lineage(groups)
 
     wanted = groups.select("leader").union(groups.select("member")).distinct().toDF("line_id")
-    wanted = written_table(distinct.join(wanted, "line_id").select("first.row_number", "first.line_number"), "candidates")
-    texts = _lines(docs).join(wanted, ["row_number", "line_number"], "left_semi")
+    wanted = written_table(distinct.join(wanted, "line_id").select("first.*"), "candidates")
+    texts = _lines(docs).join(wanted, ["doc_id", "text_id", "line_number"], "left_semi")
     texts = cut_lineage(texts.groupBy(F.col("line_id").alias("id")).agg(F.first("line").alias("text")))
     linked = group_components(groups, texts, percent, line_sets).withColumnRenamed("node", "line_id")
 
     ranked = distinct.select("line_id", "first", "copies").join(linked, "line_id", "left")
     ranked = ranked.withColumn("component", F.coalesce("component", "line_id"))
     stays = ranked.groupBy("component").agg(F.min("first").alias("stays"), F.sum("copies").alias("copies")).where("copies > 1")
-    repeated = ranked.drop("copies").join(stays, "component").select("line_id", "stays")
-    lines = _lines(docs).select("doc_id", "row_number", "line_number", "line_id").join(repeated, "line_id")
-    return lines.where(place != F.col("stays")).select("row_number", "line_number")
+    repeated = written_table(ranked.drop("copies").join(stays, "component").select("line_id", "stays"), "repeated")
+    lines = _lines(docs).select("doc_id", "text_id", "line_number", "line_id").join(repeated, "line_id")
+    return lines.where(place != F.col("stays")).select("doc_id", "text_id", "line_number")
+
+
+def _one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` (row, doc_id, text_id) with one row for each id and text that has a line."""
+    lined = F.col("doc_id").isNotNull() & F.coalesce(F.col("row.text").cast("string").rlike("[^ \n]"), F.lit(False))
+    key = ["doc_id", "text_id"]
+    repeated = written_table(docs.where(lined).groupBy(*key).count().where("count > 1").select(*key), "repeated-rows")
+    if repeated.isEmpty():
+        return docs
+    return docs.join(repeated, key, "left_anti").unionByName(docs.join(repeated, key, "left_semi").dropDuplicates(key))
 
 
 def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Return ``docs`` without the lines that repeat earlier ones, and without texts left with no line.
 
     Texts that had no line to begin with stay as they are. If there is a column n_chars it is counted anew.
-    Rows that repeat an id are texts of their own, so a repeated row is left without a line.
+    Of rows that repeat an id and its text, all lines repeat those of one of them, so that one stays. Rows that share
+    an id but not the text are texts of their own. All columns come back under their names.
     """
-    columns = docs.columns
-    # Written, since every pass must see the same numbers.
-    docs = written_table(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
-    dropped = duplicate_lines(docs, percent).groupBy("row_number").agg(F.collect_list("line_number").alias("dropped_lines"))
-    dropped = written_table(dropped, "dropped-lines")
+    rows = docs.select(F.struct(*(F.col(f"`{x}`") for x in docs.columns)).alias("row"))
+    text = F.col("row.text").cast("string")
+    rows = rows.select("row", F.col("row.doc_id").cast("bigint").alias("doc_id"), _text_id(text).alias("text_id"))
+    dropped = duplicate_lines(docs.select("doc_id", F.col("text").cast("string").alias("text")), percent)
+    dropped = written_table(dropped.distinct().groupBy("doc_id", "text_id").agg(F.collect_list("line_number").alias("dropped")), "dropped-lines")
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
@@ -154,9 +172,8 @@ def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
 
-    out = docs.join(dropped, "row_number", "left")
-    out = out.withColumn("left_text", without(F.col("text").cast("string"), "dropped_lines")).where("left_text is not null")
-    out = out.withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.col("left_text")))
-    if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.when(F.col("dropped_lines").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint")))
-    return out.select(columns)
+    out = _one_of_each(rows).join(dropped, ["doc_id", "text_id"], "left")
+    out = out.withColumn("left", without(text, "dropped")).where("left is not null")
+    changed = {"text": F.col("left"), "n_chars": F.length("left").cast("bigint")}
+    own = [(name, F.col(f"row.`{name}`")) for name in docs.columns]
+    return out.select(*(F.when(F.col("dropped").isNull(), x).otherwise(changed.get(name, x)).alias(name) for name, x in own))
