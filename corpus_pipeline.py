@@ -15,14 +15,15 @@ from tillroll.llm.line_dedup import drop_duplicate_lines
 from tillroll.llm.mixing import document_rates, domain_probabilities, fit_domains, mix
 from tillroll.llm.near_dup import near_duplicates
 from tillroll.llm.packing import pack, token_pieces
-from tillroll.llm.toxicity import fit_toxicity, score_toxicity
+from tillroll.llm.sampling import draw_labelled
+from tillroll.llm.toxicity import SAMPLE, fit_toxicity, score_toxicity
 from tillroll.session import cut_lineage, scratch_dir, written_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier scores 0.5 or more."""
-    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where("toxic in (0, 1)")
+    scored = score_toxicity(docs, fit_toxicity(draw_labelled(docs, labels, SAMPLE, "toxic")))
     return scored.where("toxicity < 0.5").select(docs.columns)
 
 
