@@ -182,8 +182,8 @@ def test_exact_spans_match_plain_patterns():
 
 
 def test_keys_are_reported_only_if_their_structure_holds():
-    # Made-up structures, not real keys.
-    key = secret_scan_sequence(b"\x02\x01\x00" + b"\x04\x28" + bytes(range(40)))
+    # Made-up structures, not real keys: version 1 and octets, as in an elliptic-curve key.
+    key = secret_scan_sequence(b"\x02\x01\x01" + b"\x04\x28" + bytes(range(40)))
     token = base64.urlsafe_b64encode(b'{"alg":"none","typ":"made up"}').decode().rstrip("=")
     found = lambda text: [x[0] for x in secret_scan.confirmed_secrets(text, secret_scan.base_secrets(text))]
     assert found(f"see {base64.b64encode(key).decode()} here") == ["der_key"]
@@ -192,11 +192,40 @@ def test_keys_are_reported_only_if_their_structure_holds():
     assert found("A" * 64) == []
 
 
+def test_only_private_keys_are_confirmed_also_in_hex(spark):
+    # Made-up structures, not real keys.
+    number, octets, name = b"\x02\x03\1\2\3", b"\x04\x20" + bytes(range(32)), secret_scan_sequence(b"\x06\x03\x2a\x03\x04")
+    version, bits = b"\x02\x01\x00", b"\x03\x20" + bytes(range(32))
+    private = [version + number * 8 + b"\x02\x10" + bytes(range(1, 17)), version + name + octets, name + octets, b"\x02\x01\x01" + octets]
+    public = [name + bits, secret_scan_sequence(version + number + name) + name + bits, number + octets, version + octets]
+    keys = [secret_scan_sequence(x) for x in private + public]
+    assert [secret_scan.is_private_key(x) for x in keys] == [True] * 4 + [False] * 4
+    text = f"x {keys[1].hex()} password=123456789012 {base64.b64encode(keys[5]).decode()}"
+    row = secret_scan.find_secrets(spark.createDataFrame([(text, 5)], "text string, span_text int")).first()
+    end = 2 + 2 * len(keys[1])
+    assert [tuple(x) for x in row.spans] == [("hex", 2, end), ("der_key", 2, end), ("assign", end + 1, end + 22)]
+    assert row.span_text == 5 and len(row.base_spans) == 2
+
+
+def test_very_long_runs_of_digits_and_blanks(spark):
+    import os
+
+    import tokenizers
+
+    folder, blanks = os.environ["TOKENIZER_DIR"], "a" + " " * 1_200_000 + "b <|endoftext|>" + "\n\t" * 9_000
+    tokenizer = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    pieces = packing.token_pieces(spark.createDataFrame([(1, blanks)], DOC), f"{folder}/byte_bpe_50k.tiktoken").orderBy("piece").collect()
+    ids = np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist()
+    assert ids == [*tokenizer.encode(blanks, add_special_tokens=False).ids, 0]
+    docs = spark.createDataFrame([(1, "1" * 1_000_000 + " 1.2.3.4")], DOC)
+    assert [x.kind for x in pii.find_personal_data(docs, pii.fit_spans()).first().base_spans] == ["ip"]
+
+
 def test_unpadded_keys_end_where_their_lengths_say():
     # Made-up structures, not real keys; none needs padding.
     fields = lambda *parts: b"".join(len(x).to_bytes(4, "big") + x for x in parts)
     keys = [base64.b64encode(fields(b"ssh-ed25519", bytes([i]) * 32)).decode() for i in range(3)]
-    der = base64.b64encode(secret_scan_sequence(b"\x02\x01\x00" + b"\x04\x29" + bytes(range(41)))).decode()
+    der = base64.b64encode(secret_scan_sequence(b"\x02\x01\x01" + b"\x04\x29" + bytes(range(41)))).decode()
     assert "=" not in der + keys[0]
     private = b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1" + fields(b"public", b"private" * 4 + b"123")
     private = base64.b64encode(private).decode()
@@ -269,6 +298,18 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903))
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.standard_normal(width).tolist()) for i, width in enumerate([64] * 40 + [2] * 40 + [5] * 40 + [1] * 4)]
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+
+    def cosine(x, y):
+        return len(x) == len(y) and np.dot(x, y) / np.linalg.norm(x) / np.linalg.norm(y) >= 0.9
+
+    true = {i: sum(cosine(x, y) for j, y in rows if i != j) for i, x in rows}
+    assert all(got[i] <= true[i] for i in true) and sum(got.values()) >= 0.97 * sum(true.values()) > 200
+
+
 @pytest.mark.parametrize("count", [2_000, 200_000, 1_000_000])
 def test_near_vectors_share_a_filter_at_every_table_size(count):
     draw = np.random.default_rng(6)

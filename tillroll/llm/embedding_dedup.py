@@ -24,6 +24,8 @@ from tillroll.session import cut_lineage, written_table
 
 #: Vectors on each side of a block of comparisons.
 BLOCK = 1000
+#: Random directions in fewer dimensions are too much alike to tell vectors apart.
+LEAST_WIDTH = 64
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ def passed(vectors: np.ndarray, filters: CapFilters) -> tuple[np.ndarray, np.nda
     """Row and filter number of every filter that unit vectors pass, by row."""
     rows, numbers = [], []
     for place, (turn, left, right) in enumerate(filters.codes):
-        turned = vectors @ turn
+        # Shorter vectors are as if they ended in zeros.
+        turned = vectors @ turn[: vectors.shape[1]]
         first, second = turned[:, : left.shape[1]] @ left.T, turned[:, left.shape[1] :] @ right.T
         # Only beginnings that the best second half can still lift over the threshold go on.
         row, begin = np.nonzero(first + second.max(1)[:, None] >= filters.threshold)
@@ -72,29 +75,11 @@ def passed(vectors: np.ndarray, filters: CapFilters) -> tuple[np.ndarray, np.nda
     return row[order], number[order]
 
 
-def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
-    """Return vec_id, n_links, component_id and kept for ``embeddings`` (vec_id, embedding).
+_FOUND = "id bigint, links bigint, other bigint"
 
-    Vectors whose cosine, in double precision, reaches ``cosine`` are linked where they share a filter;
-    of pairs right at the limit a few in a hundred are missed. Null or zero vectors, those with a null or
-    non-finite component and those of another length than most are linked with nothing. Rows that repeat
-    an id count once; rows without an id are left out.
-    """
-    rows = embeddings.where("vec_id is not null").select(
-        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("v")
-    )
-    rows = rows.groupBy("vec_id").agg(F.max("v").alias("v"))
-    sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
-    rows = cut_lineage(rows.withColumn("sound", sound & F.exists("v", lambda x: x != 0)))
-    widths = rows.where("sound").groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
-        return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    # Equal vectors are one, with a weight.
-    classes = rows.where(F.col("sound") & (F.size("v") == widths.width)).groupBy("v").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("weight")
-    )
-    classes = cut_lineage(classes)
-    filters = cap_filters(widths["count"], widths.width, cosine)
+
+def _found(classes: DataFrame, filters: CapFilters, cosine: float) -> DataFrame:
+    """Links of ``classes`` (id, weight, v), all of one length, that share a filter: their number, and the smallest id reached in a block."""
     # Rows looked at together, so that their sums of both halves stay small.
     step = max(1, min(256, (1 << 23) // len(filters.codes[0][1]) ** 2))
 
@@ -116,9 +101,32 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     posted = classes.mapInArrow(post, f"filter bigint, id bigint, weight bigint, v {kind}, filters array<bigint>")
     sizes = posted.groupBy("filter").agg(F.count("*").alias("n")).where("n > 1")
     sizes = written_table(sizes.select("filter", F.ceil(F.col("n") / BLOCK).alias("blocks")), "filters")
-    found = in_blocks(posted.join(sizes, "filter"), "id").groupBy("filter", "low", "high").applyInArrow(
-        lambda key, table: _compare(key, table, cosine), "id bigint, links bigint, other bigint"
+    blocks = in_blocks(posted.join(sizes, "filter"), "id").groupBy("filter", "low", "high")
+    return blocks.applyInArrow(lambda key, table: _compare(key, table, cosine), _FOUND)
+
+
+def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
+    """Return vec_id, n_links, component_id and kept for ``embeddings`` (vec_id, embedding).
+
+    Vectors whose cosine, in double precision, reaches ``cosine`` are linked where they share a filter;
+    of pairs right at the limit a few in a hundred are missed. Vectors of different lengths are not alike, so each
+    length is searched on its own. Null or zero vectors and those with a null or non-finite component are linked
+    with nothing. Rows that repeat an id count once; rows without an id are left out.
+    """
+    rows = embeddings.where("vec_id is not null").select(
+        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("v")
     )
+    rows = rows.groupBy("vec_id").agg(F.max("v").alias("v"))
+    sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+    rows = cut_lineage(rows.withColumn("sound", sound & F.exists("v", lambda x: x != 0)))
+    # Equal vectors are one, with a weight.
+    classes = cut_lineage(rows.where("sound").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
+    # One row for each length that occurs, which is one for all but odd tables.
+    widths = classes.groupBy(F.size("v").alias("width")).agg(F.count("*").alias("n")).where("n > 1").collect()
+    found = classes.sparkSession.createDataFrame([], _FOUND)
+    for row in widths:
+        own = classes.where(F.size("v") == row.width)
+        found = found.union(_found(own, cap_filters(row.n, max(row.width, LEAST_WIDTH), cosine), cosine))
     found = cut_lineage(found)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b"))).toDF("id", "component")

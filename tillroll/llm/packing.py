@@ -8,6 +8,7 @@ becomes smallest. This keeps many different gaps open, so that later pieces find
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -42,6 +43,27 @@ def text_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The pattern's search would go back over a longer run of white space step by step.
+_LONG_BLANK = re.compile(f"[{_BLANK}]{{10000,}}")
+
+
+def _ids(encoding: tiktoken.Encoding, text: str) -> array:
+    """Token ids of a text, cut where the pattern itself always cuts: around a long white space but for its last character."""
+    ids = array("I")
+    for number, part in enumerate(text.split(END_OF_TEXT)):
+        if number:
+            ids.append(encoding.encode_single_token(END_OF_TEXT))
+        start = 0
+        for match in _LONG_BLANK.finditer(part):
+            end = match.end() - (match.end() < len(part))
+            ids.extend(encoding.encode_ordinary(part[start : match.start()]))
+            ids.extend(encoding.encode_ordinary(part[match.start() : end]))
+            start = end
+        ids.extend(encoding.encode_ordinary(part[start:]))
+    return ids
+
+
 def token_pieces(docs: DataFrame, ranks: str, length: int = 2048) -> DataFrame:
     """Return doc_id, piece, start, length and ids (little-endian 32-bit) for ``docs`` (doc_id, text).
 
@@ -55,7 +77,7 @@ def token_pieces(docs: DataFrame, ranks: str, length: int = 2048) -> DataFrame:
         for batch in batches:
             rows = defaultdict(list)
             for place, text in enumerate(batch["text"]):
-                ids = array("I", encoding.encode(text.as_py() or "", allowed_special="all") + [0]).tobytes()
+                ids = (_ids(encoding, text.as_py() or "") + array("I", [0])).tobytes()
                 first = (len(ids) // 4 - 1) % length + 1
                 edges = [0, *range(first, len(ids) // 4 + 1, length)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):

@@ -25,9 +25,12 @@ from tillroll.llm.spans import Span, add_spans, apart, matches
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Only from the start of a number, since what fails there fails at its other digits too.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+
+
 def luhn(digits: str) -> bool:
     """Whether the last digit is the check digit of a card number."""
     doubled = sum(sum(divmod(2 * int(x), 10)) for x in digits[-2::-2])
@@ -184,7 +187,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         rated.sort(key=lambda x: (-x[0], x[2]))
         return sorted(apart([x[1:] for x in rated], base), key=lambda x: x[1])
 
-    return add_spans(docs, base_personal_data, chosen)
+    
+    def order(span: Span) -> tuple:
+        kind, start, end = span
+        return KINDS.index(kind) if kind in KINDS else len(KINDS), kind, start, end
+
+    return add_spans(docs, base_personal_data, chosen, order)
 
 
 def redact(docs: DataFrame) -> DataFrame:

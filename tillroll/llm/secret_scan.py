@@ -1,8 +1,8 @@
 """Secrets in texts: assignments, access keys and hex strings, and encoded keys confirmed by their structure.
 
 A long base64 or hex string is reported as a key only if it decodes to something with the form
-of one: nested lengths of a DER structure that fit exactly, the length-prefixed fields of an
-SSH key, or a token header that is a JSON object naming its signature.
+of one: a DER structure whose nested lengths fit exactly and whose fields are those of a private
+key, the length-prefixed fields of an SSH key, or a token header that is a JSON object naming its signature.
 """
 
 from __future__ import annotations
@@ -33,7 +33,13 @@ def base_secrets(text: str) -> list[Span]:
     found = [*matches(_ASSIGN, "assign", text, lambda m: len(m[2]) >= 12)]
     found += matches(_ACCESS, "access", text, lambda m: len(m[0]) >= 18)
     found += matches(_HEX, "hex", text, lambda m: True)
-    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
+    return sorted(found, key=_order)
+
+
+def _order(span: Span) -> tuple:
+    """By start, then exact patterns in the order of their kinds before confirmed keys."""
+    kind, start, end = span
+    return start, KINDS.index(kind) if kind in KINDS else len(KINDS), kind, end
 
 
 def is_der(data: bytes) -> bool:
@@ -42,6 +48,30 @@ def is_der(data: bytes) -> bool:
     return len(outer) == 1 and outer[0] is not None and _fits(outer[0][1])
 
 
+_INTEGER, _OCTETS, _NAME, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
+
+
+def is_private_key(data: bytes) -> bool:
+    """Whether a sound DER structure has the fields of a private key; certificates and public keys have others.
+
+    RSA and DSA keys are a version and at least five further numbers, elliptic-curve keys version 1 and
+    octets. A wrapped key is a version, a named algorithm and octets; an encrypted one has no version.
+    """
+    if not is_der(data):
+        return False
+    fields = list(_elements(next(_elements(data))[1]))
+    tags = [tag for tag, _ in fields]
+
+    def named(place: int) -> bool:
+        return tags[place] == _SEQUENCE and next(_elements(fields[place][1]), (0,))[0] == _NAME
+
+    if tags[:1] == [_INTEGER]:
+        numbers = len(tags) >= 6 and set(tags[:6]) == {_INTEGER}
+        curve = tags[1:2] == [_OCTETS] and fields[0][1] == b"\1"
+        return numbers or curve or (len(tags) >= 3 and named(1) and tags[2] == _OCTETS)
+    return len(tags) == 2 and tags[1] == _OCTETS and named(0)
+
+
 def _fits(content: bytes, depth: int = 0) -> bool:
     """Whether consecutive elements, and those nested in them up to eight levels, fit their lengths."""
     inner = list(_elements(content))
@@ -96,7 +126,7 @@ def is_signed_token(text: str) -> bool:
 
 def key_kind(data: bytes) -> str | None:
     """The structure that decoded bytes have, if any."""
-    return "der_key" if is_der(data) else "ssh_key" if is_ssh_key(data) else None
+    return "der_key" if is_private_key(data) else "ssh_key" if is_ssh_key(data) else None
 
 
 def stated_sizes(read: Callable[[int, int], bytes], size: int) -> list[int]:
@@ -162,15 +192,15 @@ def encoded_keys(text: str) -> Iterator[Span]:
 
 
 def confirmed_secrets(text: str, base: list[Span]) -> list[Span]:
-    """Encoded keys and signed tokens whose structure holds, where no exact pattern was found."""
+    """Encoded keys and signed tokens whose structure holds, also where an exact pattern was found; none overlap."""
     found = [*matches(_SIGNED, "signed_token", text, lambda m: is_signed_token(m[0]))]
     found += encoded_keys(text)
     for match in _LONG_HEX.finditer(text):
         if kind := key_kind(bytes.fromhex(match[0])):
             found.append((kind, *match.span()))
-    return apart(sorted(found, key=lambda x: x[1]), base)
+    return apart(sorted(found, key=lambda x: x[1]), [])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """Add base_spans (exact patterns) and spans (also confirmed keys) to ``docs`` (text)."""
-    return add_spans(docs, base_secrets, confirmed_secrets)
+    """Add base_spans (exact patterns) and spans (also confirmed keys), both by start, to ``docs`` (text)."""
+    return add_spans(docs, base_secrets, confirmed_secrets, _order)

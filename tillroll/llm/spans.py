@@ -17,28 +17,32 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 _TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def add_spans(docs: DataFrame, base: Callable[[str], list[Span]], more: Callable[[str, list[Span]], list[Span]]) -> DataFrame:
-    """Add the columns base_spans and spans to ``docs`` (text); the second holds all spans.
+def add_spans(docs: DataFrame, base: Callable[[str], list[Span]], more: Callable[[str, list[Span]], list[Span]],
+              order: Callable[[Span], tuple]) -> DataFrame:
+    """Add the columns base_spans and spans to ``docs`` (text); the second holds all spans, sorted by ``order``.
 
     ``base`` finds the exact patterns of a text, ``more`` adds spans to them. A null text is
     empty. Other columns are kept.
     """
+    source = "span_text"
+    while source in docs.columns:
+        source += "_"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, both = [], []
-            for text in batch["span_text"]:
+            for text in batch[source]:
                 text = text.as_py() or ""
                 found = base(text)
                 first.append(found)
-                both.append(found + more(text, found))
+                both.append(sorted(found + more(text, found), key=order))
             columns = [[[dict(zip(("kind", "start", "end"), x, strict=True)) for x in row] for row in rows] for rows in (first, both)]
-            arrays = batch.drop_columns(["span_text"]).columns + [pa.array(x, _TYPE) for x in columns]
-            names = [x for x in batch.schema.names if x != "span_text"] + ["base_spans", "spans"]
+            arrays = batch.drop_columns([source]).columns + [pa.array(x, _TYPE) for x in columns]
+            names = [x for x in batch.schema.names if x != source] + ["base_spans", "spans"]
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     docs = docs.drop("base_spans", "spans")
-    kept = docs.withColumn("span_text", F.col("text").cast("string"))
+    kept = docs.withColumn(source, F.col("text").cast("string"))
     schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
     return kept.mapInArrow(find, f"{schema}, base_spans {SPANS}, spans {SPANS}")
 
