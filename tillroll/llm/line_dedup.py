@@ -160,20 +160,19 @@ def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+        # Texts that lose nothing are not repeated here.
         out = []
         for text, numbers in zip(texts, dropped, strict=True):
-            text = text.as_py()
-            if numbers.is_valid and text is not None:
+            left = ""
+            if numbers.is_valid:
                 gone = set(numbers.as_py())
-                text = "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone)
-                text = text if text.strip() else None
-            elif text is None:
-                text = ""
-            out.append(text)
+                left = "\n".join(line for number, line in enumerate(text.as_py().split("\n")) if number not in gone)
+                left = left if left.strip() else None
+            out.append(left)
         return pa.array(out, pa.string())
 
     out = _one_of_each(rows).join(dropped, ["doc_id", "text_id"], "left")
-    out = out.withColumn("left", without(text, "dropped")).where("left is not null")
+    out = out.withColumn("left", without(F.when(F.col("dropped").isNotNull(), text), "dropped")).where("left is not null")
     changed = {"text": F.col("left"), "n_chars": F.length("left").cast("bigint")}
     own = [(name, F.col(f"row.`{name}`")) for name in docs.columns]
     return out.select(*(F.when(F.col("dropped").isNull(), x).otherwise(changed.get(name, x)).alias(name) for name, x in own))
