@@ -114,3 +114,15 @@ def test_large_csv_is_read_in_parts_and_spanning_quotes_are_refused(spark, scrat
     with pytest.raises(Exception, match="spans lines"):
         read_raw_csv(spark, f"{scratch}/spanning.csv").collect()
     assert [tuple(r) for r in read_raw_csv(spark, f"{scratch}/spanning.csv", multi_line=True).collect()] == [("1", "two\nlines")]
+
+
+def test_dashboard_of_few_and_of_no_lines(spark, scratch):
+    lines = [{"order_date": "28/2/2021", "sales": "10"}, {"order_date": "1/3/2021", "sales": "-4", "category": "y"}]
+    got = {(r.series, r.label): r.value for r in sales.dashboard_refresh(spark, tables(spark, f"{scratch}/few", lines)).collect()}
+    assert len(got) == 2 * 3 + 60 + 1 + 2 + 2 + 1 + 2 + 4
+    wanted = {("Daily Revenue", "2021-02-28"): 10.0, ("7-Day Rolling Avg", "2021-03-01"): 3.0, ("Forecast Boundary", "2021-03-01"): None,
+              ("Monthly Revenue", "2021-03"): -4.0, ("Total Sales by Category", "y"): -4.0, ("Total Sales by Region", "x"): 6.0,
+              ("Monthly Order Volume", "2021-02"): 1.0, ("Total Revenue", ""): 6.0, ("Avg Daily Revenue", ""): 3.0, ("Total Orders", ""): 2.0}
+    assert {key: got[key] for key in wanted} == wanted
+    none = sales.dashboard_refresh(spark, tables(spark, f"{scratch}/none", [])).collect()
+    assert rows_of(none) == rows_of([("Total Revenue", "", 0.0), ("Avg Daily Revenue", "", None), ("Total Orders", "", 0.0), ("60-Day Forecast Total", "", None)])

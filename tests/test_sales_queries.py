@@ -7,6 +7,7 @@ from oracle import assert_same
 from tillroll.plans import sales, sales_sql
 
 CASES = {
+    "dashboard_refresh": sales_sql.DASHBOARD_REFRESH_SQL,
     "incremental_refresh": sales_sql.INCREMENTAL_REFRESH_SQL,
     "conform_labels": sales_sql.CONFORM_LABELS_SQL,
     "customer_retention": sales_sql.CUSTOMER_RETENTION_SQL,

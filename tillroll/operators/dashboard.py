@@ -9,6 +9,7 @@ forecast. Every query here is per scope, computed for all scopes at once.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +110,38 @@ def dashboard_kpis(series: DataFrame, start: dt.date | None = None, end: dt.date
     )
 
 
+def dashboard_series(combined: DataFrame, categories: DataFrame, regions: DataFrame, months: DataFrame) -> DataFrame:
+    """All that the dashboard shows, as (series, label, value).
+
+    ``combined`` is the history and forecast export, the others are category totals, region summary and monthly
+    order volume. Labels are dates, months, categories or regions, and empty for single figures. The series
+    'Forecast Boundary' names the last history date and has no value. Without rows only the single figures are left.
+    """
+    series = combined.withColumn("scope", F.lit(""))
+    day, nothing = F.col("date").cast("string"), F.lit(None).cast("double")
+    # A row without figures, so that there are totals of nothing too.
+    blank = combined.sparkSession.range(1).select(F.lit("").alias("scope"), F.lit(HISTORY_TAG).alias("data_type"))
+    totals = dashboard_kpis(series.unionByName(blank, allowMissingColumns=True))
+    figures = {"Total Revenue": "total_revenue", "Avg Daily Revenue": "avg_daily_revenue", "Total Orders": "total_orders",
+               "60-Day Forecast Total": "forecast_total"}
+
+    def named(name: str, rows: DataFrame, label: Column | str, value: Column | str) -> DataFrame:
+        return rows.select(F.lit(name), label, value)
+
+    parts = [
+        trend_series(series).select("series", day, "value"),
+        named("Daily Order Volume", daily_order_volume(series), day, "order_count"),
+        named("Forecast Boundary", history_part(series).agg(F.max("date").alias("date")).filter("date is not null"), day, nothing),
+        named("Monthly Revenue", monthly_revenue(series), "month", "revenue"),
+        named("Total Sales by Category", categories, "category", "total_sales"),
+        named("Total Sales by Region", regions, "region", "total_sales"),
+        named("Monthly Order Volume", months, month_key(F.col("month_start")), "order_count"),
+        *(named(name, totals, F.lit(""), column) for name, column in figures.items()),
+    ]
+    parts = [part.toDF("series", "label", "value").withColumn("value", F.col("value").cast("double")) for part in parts]
+    return reduce(DataFrame.union, parts)
+
+
 def sort_by_date(series: DataFrame) -> DataFrame:
     """Number each scope's rows by date, null dates last, then by the other
     columns in order (nulls last)."""

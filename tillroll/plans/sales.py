@@ -14,11 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, features, labels, profiling, reports, seasonal, timeseries
+from tillroll.operators import cleaning, dashboard, features, labels, profiling, reports, seasonal, timeseries
 from tillroll.plans import incremental, jobs
 from tillroll.session import output_root
 from tillroll.sources import extract
-from tillroll.sources.publish import Run, is_folder, next_run
+from tillroll.sources.publish import Run, is_folder, latest_manifest, next_run
 
 EXTRACT = "store_order_lines"
 
@@ -308,6 +308,16 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_refresh(spark, _path(data_dir, EXTRACT), run.root, run.run_id)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh and return what the dashboard shows of the tables it wrote."""
+    run = _job(spark, data_dir, "dashboard_refresh")
+    combined = jobs.daily_refresh(spark, _path(data_dir, EXTRACT), run.root, run.run_id)
+    written = latest_manifest(spark, run.root)["tables"]
+    cleaned = jobs.read_clean_table(spark, written["clean_sales"])
+    regions = jobs.read_export(spark, written["region_summary"], "region_summary")
+    return dashboard.dashboard_series(combined, reports.category_totals(cleaned), regions, reports.monthly_order_volume(cleaned))
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the extract's files that are new since the last call, and return the daily sales by region and category."""
     source = _path(data_dir, EXTRACT)

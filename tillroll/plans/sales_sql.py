@@ -268,3 +268,18 @@ SUSPECTED_DOUBLE_ENTRIES_SQL = _with(f"""
 
 INCREMENTAL_REFRESH_SQL = _with("""SELECT order_date, region, category, count(*) AS lines,
     coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS revenue FROM clean GROUP BY ALL""")
+DASHBOARD_REFRESH_SQL = _with(f"""
+  , regions AS ({_REGION}), categories AS ({_CATEGORY})
+  SELECT 'Daily Revenue' AS series, date::VARCHAR AS label, actual_revenue AS value FROM rolled
+  UNION ALL SELECT '7-Day Rolling Avg', date::VARCHAR, rolling_7d_avg FROM rolled
+  UNION ALL SELECT 'Daily Order Volume', date::VARCHAR, order_count FROM rolled
+  UNION ALL SELECT '60-Day Forecast', date::VARCHAR, forecast_revenue FROM forecast
+  UNION ALL SELECT 'Forecast Boundary', max(date)::VARCHAR, NULL FROM rolled HAVING count(*) > 0
+  UNION ALL SELECT 'Monthly Revenue', strftime(date, '%Y-%m'), sum(actual_revenue::DECIMAL(38,2))::DOUBLE FROM rolled GROUP BY 2
+  UNION ALL SELECT 'Total Sales by Category', category, total_sales FROM categories
+  UNION ALL SELECT 'Total Sales by Region', region, total_sales FROM regions
+  UNION ALL SELECT 'Monthly Order Volume', strftime(order_date, '%Y-%m'), count(*) FROM clean GROUP BY 2
+  UNION ALL SELECT 'Total Revenue', '', coalesce(sum(actual_revenue::DECIMAL(38,2)), 0)::DOUBLE FROM rolled
+  UNION ALL SELECT 'Avg Daily Revenue', '', sum(actual_revenue::DECIMAL(38,2))::DOUBLE / count(*) FROM rolled
+  UNION ALL SELECT 'Total Orders', '', coalesce(sum(order_count), 0) FROM rolled
+  UNION ALL SELECT '60-Day Forecast Total', '', sum(forecast_revenue::DECIMAL(38,2))::DOUBLE FROM forecast""")
