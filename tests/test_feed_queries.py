@@ -7,6 +7,7 @@ from oracle import assert_same
 from tillroll.plans import feed, feed_sql
 
 CASES = {
+    "revenue_restatements": feed_sql.REVENUE_RESTATEMENTS_SQL,
     "stream_ingest_lines": feed_sql.STREAM_INGEST_LINES_SQL,
     "feed_quarantine": feed_sql.FEED_QUARANTINE_SQL,
     "upsert_lines_from_feed": feed_sql.UPSERT_LINES_FROM_FEED_SQL,

@@ -7,6 +7,10 @@ from oracle import assert_same
 from tillroll.plans import sales, sales_sql
 
 CASES = {
+    "sales_star_schema": sales_sql.SALES_STAR_SCHEMA_SQL,
+    "recover_dropped_lines": sales_sql.RECOVER_DROPPED_LINES_SQL,
+    "products_bought_together": sales_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_scores": sales_sql.CUSTOMER_SCORES_SQL,
     "dashboard_refresh": sales_sql.DASHBOARD_REFRESH_SQL,
     "incremental_refresh": sales_sql.INCREMENTAL_REFRESH_SQL,
     "conform_labels": sales_sql.CONFORM_LABELS_SQL,

@@ -8,6 +8,7 @@ one row per column with ``unpivot``, so a table of any width is scanned once.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,32 +91,44 @@ def profile_preview(df: DataFrame, order_by: str = "row_id", n: int = 5) -> Data
     return top.select(F.row_number().over(w).cast("int").alias("row_number"), *df.columns)
 
 
-def exact_quantiles(counts: DataFrame, shares: tuple[float, ...]) -> list[Column]:
-    """Exact quantiles, by linear interpolation, of values given with their counts (v, k, _part), as scalar subqueries.
+def counted_by_range(df: DataFrame, col: str) -> DataFrame:
+    """The distinct non-null values of ``col`` (v) with their counts (k), dealt out by ranges of values (_part)."""
+    v = F.col(col)
+    counts = df.filter(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("k"))
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(counts.repartitionByRange(ranges, "v").withColumn("_part", F.spark_partition_id()))
+
 
-    The rows of each ``_part`` hold a range of values of their own. The sizes of the parts tell which of them
-    hold the wanted places, and only these are sorted, each in a task of its own.
+def values_at(counts: DataFrame, places: Callable[[int], list[int]]) -> tuple[int, list[Column]]:
+    """How many values ``counted_by_range`` counted, and those at some places of their order, as scalar subqueries.
+
+    ``places`` gives the places, from 0, for the number of values; without values there are none. The sizes of the
+    ranges tell which of them hold the wanted places, and only these are sorted, each in a task of its own.
     """
     parts = counts.groupBy("_part").agg(F.sum("k").alias("n"), F.min("v").alias("v")).orderBy("v").collect()
     before = dict(zip((p["_part"] for p in parts), accumulate((p.n for p in parts), initial=0), strict=False))
     total = sum(p.n for p in parts)
     if not total:
-        return [F.lit(None).cast("double") for _ in shares]
-    places = [share * (total - 1) for share in shares]
-    ends = [(math.floor(place), math.ceil(place)) for place in places]
-    holders = [p["_part"] for p in parts if any(before[p["_part"]] <= at < before[p["_part"]] + p.n for pair in ends for at in pair)]
+        return 0, []
+    wanted = places(total)
+    holders = [p["_part"] for p in parts if any(before[p["_part"]] <= at < before[p["_part"]] + p.n for at in wanted)]
     start = F.create_map(*(F.lit(x) for part in holders for x in (part, before[part])))[F.col("_part")]
     upto = start + F.sum("k").over(Window.partitionBy("_part").orderBy("v"))
     held = counts.filter(F.col("_part").isin(holders)).withColumn("upto", upto)
+    found = held.agg(F.array(*(F.min(F.when(F.col("upto") > at, F.col("v"))) for at in wanted)).alias("q")).scalar()
+    return total, [found[place] for place in range(len(wanted))]
 
-    def value_at(place: int) -> Column:
-        return F.min(F.when(F.col("upto") > place, F.col("v")))
 
-    found = held.agg(F.array(*(value_at(place) for pair in ends for place in pair)).alias("q")).scalar()
-    return [
-        found[2 * i] if low == high else (high - place) * found[2 * i] + (place - low) * found[2 * i + 1]
-        for i, (place, (low, high)) in enumerate(zip(places, ends, strict=True))
-    ]
+def exact_quantiles(counts: DataFrame, shares: tuple[float, ...]) -> list[Column]:
+    """Exact quantiles, by linear interpolation, of values that ``counted_by_range`` counted; null without values."""
+    def ends(total: int) -> list[int]:
+        return [end(share * (total - 1)) for share in shares for end in (math.floor, math.ceil)]
+
+    total, found = values_at(counts, ends)
+    if not total:
+        return [F.lit(None).cast("double") for _ in shares]
+    above = [share * (total - 1) % 1 for share in shares]
+    return [low if part == 0 else (1 - part) * low + part * high for part, low, high in zip(above, found[::2], found[1::2], strict=True)]
 
 
 def profile_describe(clean: DataFrame, col: str = "sales") -> DataFrame:
@@ -127,10 +140,7 @@ def profile_describe(clean: DataFrame, col: str = "sales") -> DataFrame:
     task holds them all; everything else comes from those (amount, count) pairs. The
     standard deviation is taken around the mean, so it suffers no cancellation.
     """
-    v = F.col(col)
-    per_value = clean.filter(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("k"))
-    ranges = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_value = cut_lineage(per_value.repartitionByRange(ranges, "v").withColumn("_part", F.spark_partition_id()))
+    per_value = counted_by_range(clean, col)
     k = F.col("k")
     # Whole cents times a count, exact below LARGE.
     times = F.sum(exact_part("v", "decimal(17,2)") * k.cast("decimal(19,0)")).cast("double")

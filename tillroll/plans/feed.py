@@ -17,6 +17,7 @@ from tillroll.streaming.feed import read_feed_stream
 from tillroll.streaming.ingest import (
     FeedTables, await_all, ingest_feed, read_lines, read_quarantine, stream_landed, stream_lines,
 )
+from tillroll.streaming.restatements import revenue_restatements as restated
 from tillroll.streaming.upsert import STATE_SCHEMA, current_lines, read_state, start_upsert_stream
 
 FEED = "line_feed"
@@ -93,3 +94,8 @@ def forecast_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _merged(spark, data_dir)
     lines = with_feed_lines(sales.clean(spark, data_dir), read_lines(spark, tables), _current(spark, tables))
     return jobs.forecast_of_lines(lines)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of every order date after each day on which late lines, corrections or deletions changed it."""
+    return restated(stream_ingest_lines(spark, data_dir))

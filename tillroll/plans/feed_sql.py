@@ -110,3 +110,18 @@ FORECAST_WITH_FEED_SQL = COMBINE_HISTORY_FORECAST_SQL.replace("clean AS (", "ext
   clean AS (SELECT order_date, order_id, sales FROM extract_lines WHERE row_id NOT IN (SELECT row_id FROM lines)
             UNION ALL SELECT order_date, order_id, round_even(sales * 100, 0) / 100 FROM current_lines),
   bounds AS (""", 1)
+
+# The whole state at the end of every day on which something arrived, compared with that of the day before.
+REVENUE_RESTATEMENTS_SQL = _with("""
+  , days AS (SELECT DISTINCT arrived_at::DATE AS as_of FROM lines),
+  versions AS (SELECT as_of, op, order_date, round_even(sales * 100, 0) / 100 AS sales,
+                      row_number() OVER (PARTITION BY as_of, row_id ORDER BY updated_at DESC, arrived_at DESC, msg_id DESC) AS place
+               FROM days JOIN lines ON arrived_at::DATE <= as_of),
+  totals AS (SELECT order_date, as_of, count(*) AS n, sum(sales::DECIMAL(38,2)) AS revenue
+             FROM versions WHERE place = 1 AND op = 'upsert' GROUP BY ALL),
+  every AS (SELECT order_date, as_of, coalesce(n, 0) AS n, coalesce(revenue, 0) AS revenue
+            FROM (SELECT DISTINCT order_date FROM totals) CROSS JOIN days LEFT JOIN totals USING (order_date, as_of)),
+  steps AS (SELECT *, lag(n, 1, 0) OVER w AS n_before, lag(revenue, 1, 0) OVER w AS revenue_before
+            FROM every WINDOW w AS (PARTITION BY order_date ORDER BY as_of))
+  SELECT order_date, as_of, n AS lines, revenue::DOUBLE AS revenue, (revenue - revenue_before)::DOUBLE AS revenue_change
+  FROM steps WHERE n <> n_before OR revenue <> revenue_before""")

@@ -14,7 +14,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, dashboard, features, labels, profiling, reports, seasonal, timeseries
+from tillroll.operators import (
+    baskets, cleaning, customers, dashboard, features, labels, profiling, recovery, reports, seasonal, star_schema, timeseries,
+)
 from tillroll.plans import incremental, jobs
 from tillroll.session import output_root
 from tillroll.sources import extract
@@ -155,6 +157,31 @@ def conform_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings
 
 
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a sales table with customer, product and calendar tables around it, and list what describes each id."""
+    run = _job(spark, data_dir, "sales_star_schema")
+    cleaned = jobs.read_clean_table(spark, jobs.clean_sales_job(spark, raw_extract(spark, data_dir), run).clean)
+    described = spark.read.parquet(run.write("descriptions", star_schema.descriptions(cleaned)))
+    for dimension in star_schema.ATTRIBUTES:
+        run.write(dimension, star_schema.dimension_table(described, dimension))
+    run.write("calendar", star_schema.calendar(cleaned))
+    run.write("sales", star_schema.sales_facts(cleaned))
+    run.commit()
+    return described
+
+
+def recover_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean sales with the lines whose missing region or category other lines tell, and list all such lines."""
+    run = _job(spark, data_dir, "recover_dropped_lines")
+    raw = raw_extract(spark, data_dir)
+    cleaned = jobs.read_clean_table(spark, jobs.clean_sales_job(spark, raw, run).clean)
+    filled = recovery.fill_labels(recovery.recoverable_lines(jobs.conform_extract(raw)), cleaned)
+    filled = spark.read.parquet(run.write("filled_lines", cleaning.add_features(cleaning.coerce_amount(filled))))
+    run.write("sales_with_recovered", cleaned.unionByName(filled.filter("recovered").select(*cleaned.columns)))
+    run.commit()
+    return filled.select("row_id", "region", "category", "sales", "recovered")
+
+
 # Derived columns, one row per distinct order date or per clean line.
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,3 +457,14 @@ def year_over_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspected_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that seem to be keyed in more than once, with the revenue they may count twice."""
     return reports.suspected_double_entries(clean(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that customers buy in one order, and how much more often than by chance."""
+    return baskets.products_bought_together(clean(spark, data_dir)).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", "lift")
+
+
+def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's score from 1 to 5 for how recently, how often and for how much they bought."""
+    return customers.customer_scores(clean(spark, data_dir))

@@ -283,3 +283,44 @@ DASHBOARD_REFRESH_SQL = _with(f"""
   UNION ALL SELECT 'Avg Daily Revenue', '', sum(actual_revenue::DECIMAL(38,2))::DOUBLE / count(*) FROM rolled
   UNION ALL SELECT 'Total Orders', '', coalesce(sum(order_count), 0) FROM rolled
   UNION ALL SELECT '60-Day Forecast Total', '', sum(forecast_revenue::DECIMAL(38,2))::DOUBLE FROM forecast""")
+
+SALES_STAR_SCHEMA_SQL = _with("""
+  , texts AS (
+    SELECT 'customer' AS dimension, customer_id AS id, order_date, row_id,
+           unnest(['customer_name', 'segment']) AS attribute, unnest([customer_name, segment]) AS text FROM clean
+    UNION ALL SELECT 'product', product_id, order_date, row_id, unnest(['category', 'sub_category', 'product_name']),
+           unnest([category, sub_category, product_name]) FROM clean),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY dimension, id, attribute
+                                          ORDER BY text IS NULL, order_date DESC, row_id DESC, text) AS place FROM texts)
+  SELECT dimension, id, attribute, max(text) FILTER (WHERE place = 1) AS value, count(DISTINCT text) AS variants
+  FROM ranked WHERE id IS NOT NULL GROUP BY ALL""")
+RECOVER_DROPPED_LINES_SQL = _with(f"""
+  , regions AS (SELECT state, region, row_number() OVER (PARTITION BY state ORDER BY count(*) DESC, region) AS place
+                FROM clean GROUP BY state, region),
+  categories AS (SELECT product_id, category, row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, category) AS place
+                 FROM clean GROUP BY product_id, category),
+  filled AS (SELECT row_id, coalesce(copies.region, regions.region) AS region, coalesce(copies.category, categories.category) AS category,
+                    {_COERCE} AS sales
+             FROM copies LEFT JOIN regions ON copies.state = regions.state AND regions.place = 1
+             LEFT JOIN categories ON copies.product_id = categories.product_id AND categories.place = 1
+             WHERE order_date IS NOT NULL AND sales IS NOT NULL AND (copies.region IS NULL OR copies.category IS NULL))
+  SELECT *, region IS NOT NULL AND category IS NOT NULL AS recovered FROM filled""")
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
+  , held AS (SELECT DISTINCT order_id, product_id FROM clean WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+  counted AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM held)
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+         any_value(a.n) AS orders_a, any_value(b.n) AS orders_b,
+         count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (any_value(a.n)::DOUBLE * any_value(b.n)) AS lift
+  FROM counted a JOIN counted b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2""")
+
+
+def _score(figure: str) -> str:
+    return f"((rank() OVER (ORDER BY {figure}) - 1) * 5 // count(*) OVER () + 1)::INT"
+
+
+CUSTOMER_SCORES_SQL = _with(f"""
+  , totals AS (SELECT customer_id, max(order_date) AS last_order_date, count(DISTINCT order_id) AS orders,
+                      coalesce(sum(sales::DECIMAL(38,2)), 0)::DOUBLE AS revenue
+               FROM clean WHERE customer_id IS NOT NULL GROUP BY 1)
+  SELECT *, {_score("last_order_date")} AS recency_score, {_score("orders")} AS frequency_score, {_score("revenue")} AS revenue_score
+  FROM totals""")
