@@ -9,6 +9,7 @@ changes only the hashes of parts that hold a changed term. All work is done by S
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,28 @@ SIZES, EACH = 6, 8
 PARTS = SIZES * EACH
 #: Texts with fewer lexicon terms than this are fingerprinted by all their terms.
 LEAST = 3
-#: Places for lexicon terms.
-SLOTS = 1 << 15
+#: A term lies at one of these places of the lexicon: those that its hash gives when shifted by so many bits.
+SHIFTS = (0, 13, 26, 39, 47)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Hashes of terms as a constant array of several levels of ``size`` places, with 0 where there is none."""
+
+    places: Column
+    levels: int
+    size: int
+
+    def holds(self, term: Column) -> Column:
+        """Whether a term, given by its hash, is in the lexicon: one look at each level."""
+        found = F.lit(False)
+        for level in range(self.levels):
+            found = found | (F.get(self.places, F.lit(level * self.size) + _place(term, level, self.size)) == term)
+        return found
+
+
+def _place(term: Column, level: int, size: int) -> Column:
+    return F.shiftright(term, SHIFTS[level]).bitwiseAND(F.lit(size - 1)).cast("int")
 
 
 def terms(text: Column) -> Column:
@@ -28,31 +49,40 @@ def terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")), "")
 
 
-def lexicon(docs: DataFrame, least: float = 0.002, most: float = 0.05) -> Column:
-    """A constant with the hashes of the terms that between ``least`` and ``most`` of all ``docs`` (text) hold.
+def lexicon(docs: DataFrame, least: float = 0.002, most: float = 0.05) -> Lexicon:
+    """The terms that between ``least`` and ``most`` of all ``docs`` (text) hold, every one of them.
 
-    It is an array of SLOTS places. A hash lies at the place its hash gives (0 where there is none; of two terms for one
-    place the smaller hash stays), so that a term is looked up in one step. Its size is fixed, however many
-    texts there are.
+    However many texts there are, their number is at most the mean number of distinct terms of a text divided by ``least``.
     """
     held = docs.select(F.explode(terms(F.col("text"))).alias("term")).select(F.xxhash64("term").alias("term"))
     counted = held.groupBy("term").agg(F.count("*").alias("n"))
     total = docs.count()
     known = counted.where(F.col("n").between(max(2, least * total), max(2, most * total)))
-    slots = ["0"] * SLOTS
-    for row in known.groupBy(_slot(F.col("term")).alias("id")).agg(F.min("term").alias("term")).collect():
-        slots[row.id] = str(row.term)
-    return F.split(F.lit(",".join(slots)), ",").cast("array<bigint>")
-
-
-def _slot(term: Column) -> Column:
-    return term.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
-
-
-def fingerprint(text: Column, known: Column) -> Column:
+    return placed(sorted(row.term for row in known.select("term").collect()))
+
+
+def placed(hashes: list[int]) -> Lexicon:
+    """A lexicon of these hashes. A term takes its place on the first level where that is free."""
+    size = 1 << (2 * len(hashes)).bit_length()
+    while True:
+        levels = [[0] * size for _ in SHIFTS]
+        for term in hashes:
+            places = [(term >> shift) & (size - 1) for shift in SHIFTS]
+            free = next((level for level, place in enumerate(places) if not levels[level][place]), None)
+            if free is None:
+                break
+            levels[free][places[free]] = term
+        else:
+            used = [level for level in levels if any(level)] or levels[:1]
+            text = ",".join(str(term) for level in used for term in level)
+            return Lexicon(F.split(F.lit(text), ",").cast("array<bigint>"), len(used), size)
+        size *= 2
+
+
+def fingerprint(text: Column, known: Lexicon) -> Column:
     """An array of PARTS hashes, 0 for a part without a term; equal texts have equal ones.
 
-    ``known`` is a lexicon. A text with fewer than LEAST terms in it uses all its terms; one
+    A text with fewer than LEAST terms in ``known`` uses all its terms; one
     without any term, as an empty or null one, has the hash of the text in every part.
     """
 
@@ -62,7 +92,7 @@ def fingerprint(text: Column, known: Column) -> Column:
 
     hashes = F.sort_array(F.transform(terms(text), lambda term: F.xxhash64(term)))
     return _with(hashes, lambda hashes: _with(
-        F.filter(hashes, lambda term: F.get(known, _slot(term)) == term), lambda picked: of(hashes, picked)
+        F.filter(hashes, known.holds), lambda picked: of(hashes, picked)
     ))
 
 
