@@ -277,6 +277,19 @@ def test_fingerprints_follow_edits(spark):
     assert np.mean([got[i].near for i in range(120)]) > 0.4
 
 
+@pytest.mark.parametrize("count", [0, 1, 20_000])
+def test_lexicon_holds_every_term(spark, count):
+    draw = random.Random(count)
+    held = [draw.randrange(-(1 << 63), 1 << 63) for _ in range(count)]
+    # Hashes that agree in their lower half, and the ends of the range.
+    held += [x << 32 for x in range(1, 40)] + [-(1 << 63), (1 << 63) - 1] if count else []
+    others = [draw.randrange(-(1 << 63), 1 << 63) for _ in range(2_000)]
+    known = fingerprints.placed(held)
+    terms = spark.createDataFrame([(held[at : at + 500] + others[at : at + 500],) for at in range(0, 21_000, 500)], "t array<bigint>")
+    got = [x for r in terms.select(F.filter("t", known.holds).alias("t")).collect() for x in r.t]
+    assert sorted(got) == sorted(held)
+
+
 @pytest.mark.parametrize("ids", [[5], [3, 9], list(range(0, 300, 7)), []])
 def test_next_row_by_descending_id(spark, ids):
     docs = spark.createDataFrame([(i, f"t{i}") for i in ids + ids[:1]] + [(None, "no id")], DOC)
@@ -330,3 +343,26 @@ def test_rates_meet_the_targets(spark):
     got = {r.domain: r.t for r in rates.groupBy("domain").agg(F.sum(F.expr("tokens * rate")).alias("t")).collect()}
     assert got["hill"] == pytest.approx(got["sea"], rel=0.02)
     assert mixing.mix(docs, mixing.document_rates(soft, least=1.0)).select("doc_id").distinct().count() == docs.count()
+
+
+@pytest.mark.parametrize("size", [4, 8])
+def test_rates_meet_the_targets_of_overlapping_domains(spark, size):
+    draw = np.random.default_rng(size)
+    main, tokens = draw.integers(0, size, 600), draw.integers(1, 900, 600)
+    p = 0.5 * draw.dirichlet(np.ones(size), 600) + 0.5 * np.eye(size)[main]
+    possible = tokens * draw.uniform(0.5, 2, size)[main] @ p
+    soft = spark.createDataFrame([(i, int(t), x.tolist()) for i, (t, x) in enumerate(zip(tokens, p, strict=True))], "doc_id bigint, tokens bigint, p array<double>")
+    rates = np.array([r.rate for r in mixing.document_rates(soft, targets=(possible / possible.sum()).tolist()).orderBy("doc_id").collect()])
+    shares = tokens * rates @ p
+    assert (rates >= 0).all() and np.abs(shares / shares.sum() - possible / possible.sum()).max() < 0.01
+
+
+def test_small_domains_are_one_and_columns_stay(spark):
+    rows = [(i, f"w{i % 9} w{i % 9} common", f"d{i % 9}" if i % 2 else "d0", 7, 8) for i in range(180)]
+    docs = spark.createDataFrame(rows, f"{DOC}, domain string, uses_of_row int, use_number int")
+    model = mixing.fit_domains(docs, most=3)
+    assert len(model.domains) == 4 and model.domains.count(None) == 1
+    rates = mixing.document_rates(mixing.domain_probabilities(docs, model), least=1.0)
+    mixed = mixing.mix(docs, rates)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) == set(rows)
+    assert mixing.mix(docs, mixing.document_rates(mixing.domain_probabilities(docs.limit(0), model))).count() == len(rows)

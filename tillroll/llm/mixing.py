@@ -8,6 +8,7 @@ done by Spark's own functions.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Domains, their log shares of labelled texts, and a table of words with a log rate for each domain."""
+    """Domains (None for the small ones taken as one), their log shares of labelled texts, and a table of words with a log rate for each domain."""
 
-    domains: list[str]
+    domains: list[str | None]
     shares: list[float]
     words: DataFrame
 
@@ -32,16 +35,18 @@ def _words(text: Column) -> Column:
 def fit_domains(labelled: DataFrame, features: int = 2_000, rows: int = 5_000, most: int = 32) -> DomainModel:
     """Learn from ``labelled`` (text, domain): about ``rows`` texts, drawn by a hash, and their ``features`` commonest words.
 
-    Texts without a domain are ignored. Beyond the ``most`` largest domains the rest is left to them.
+    Texts without a domain are ignored. All domains beyond the ``most`` largest ones are taken as one more domain.
     """
     labelled = labelled.where("domain is not null").select("text", F.col("domain").cast("string").alias("domain"))
     share = min(1.0, rows / max(1, labelled.count()))
     sample = cut_lineage(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + int(share == 1.0)))
-    found = sample.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(most).collect()
+    largest = [row.domain for row in sample.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(most).collect()]
+    sample = sample.withColumn("domain", F.when(F.col("domain").isin(largest), F.col("domain")))
+    found = sample.groupBy("domain").count().orderBy(F.desc("count"), "domain").collect()
     domains, total = [row.domain for row in found], sum(row["count"] for row in found)
     words = sample.select("domain", F.explode(_words(F.col("text"))).alias("word")).where("word <> ''")
     counts = words.groupBy("word").agg(F.count("*").alias("n"), *(
-        F.count(F.when(F.col("domain") == name, 1)).alias(f"n_{place}") for place, name in enumerate(domains)
+        F.count(F.when(F.col("domain").eqNullSafe(name), 1)).alias(f"n_{place}") for place, name in enumerate(domains)
     )).orderBy(F.desc("n"), "word").limit(features)
     counts = cut_lineage(counts)
     sums = counts.agg(F.count("*").alias("n"), *(F.sum(f"n_{place}").alias(f"s_{place}") for place in range(len(domains)))).first()
@@ -77,31 +82,42 @@ def document_rates(soft: DataFrame, targets: list[float] | None = None, least: f
     squares, starting from one use each; no rate falls below ``least``. ``targets`` are shares of the
     tokens; without them, each domain's own share to the power of ``evenness`` counts, which lifts
     small domains. The total is as large as needed for no domain to shrink. A pass aggregates one sum
-    per domain and moves rates along the gradient, scaled by the domain's weight.
+    per domain and moves rates along the gradient. A domain's step is its gap divided by its tokens at one use
+    each: as the probabilities of a document add up to one, such steps never overshoot, however much domains
+    overlap, and momentum, dropped whenever the gap grows, speeds them up. If a gap of more than ``close`` of all
+    tokens remains, as with targets that no rates meet, the closest rates are returned and the gap is logged.
     """
     soft = cut_lineage(soft)
     size = len((soft.select("p").first() or [[]])[0])
-    rate = F.lit(1.0)
+    p = [F.col("p")[place] for place in range(size)]
 
-    def sums(*values: Column) -> list[float]:
-        return [float(x or 0) for x in soft.agg(*map(F.sum, values)).first()] if values else []
+    def rate(moved: list[float]) -> Column:
+        return F.greatest(F.lit(least), sum((m * x for m, x in zip(moved, p, strict=True)), F.lit(1.0)))
 
-    p = [F.col("p")[place] for place in range(size)]
-    now = sums(*(F.col("tokens") * x for x in p))
-    whole = sum(now) or 1.0
-    wanted = targets or [(x / whole) ** evenness for x in now]
-    factor = max((x / y for x, y in zip(now, wanted, strict=True) if y > 0), default=0.0)
-    goal = [factor * y for y in wanted]
-    weight = [max(x, 1e-9) for x in sums(*(F.col("tokens") * x * x for x in p))]
-    moved = [0.0] * size
+    def tokens(rate: Column) -> list[float]:
+        return [float(x or 0) for x in soft.agg(*(F.sum(F.col("tokens") * rate * x) for x in p)).first()] if p else []
+
+    once = tokens(F.lit(1.0))
+    whole = sum(once) or 1.0
+    wanted = targets or [(x / whole) ** evenness for x in once]
+    factor = max((x / y for x, y in zip(once, wanted, strict=True) if y > 0), default=0.0)
+    at = before = best = [0.0] * size
+    least_gap = last_gap = float("inf")
+    age = 0
     for _ in range(passes):
-        step = [(y - x) / w for x, y, w in zip(now, goal, weight, strict=True)]
-        if max((abs(y - x) for x, y in zip(now, goal, strict=True)), default=0.0) <= close * whole:
+        gaps = [factor * y - x for x, y in zip(tokens(rate(at)), wanted, strict=True)]
+        gap = max(map(abs, gaps), default=0.0) / whole
+        if gap < least_gap:
+            least_gap, best = gap, at
+        if gap <= close:
             break
-        moved = [a + b for a, b in zip(moved, step, strict=True)]
-        rate = F.greatest(F.lit(least), sum((m * x for m, x in zip(moved, p, strict=True)), F.lit(1.0)))
-        now = sums(*(F.col("tokens") * rate * x for x in p))
-    return soft.withColumn("rate", rate)
+        age, last_gap = (0 if gap > last_gap else age + 1), gap
+        stepped = [m + g / max(x, 1e-9) for m, g, x in zip(at, gaps, once, strict=True)]
+        at = [new + age / (age + 3) * (new - old) for new, old in zip(stepped, before, strict=True)]
+        before = stepped
+    if least_gap > close:
+        log.warning("a domain misses its target by %.2f %% of all tokens", 100 * least_gap)
+    return soft.withColumn("rate", rate(best))
 
 
 def copies(rate: Column, key: Column) -> Column:
@@ -111,7 +127,7 @@ def copies(rate: Column, key: Column) -> Column:
 
 def mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Repeat each row of ``docs`` as often as its rate (doc_id, rate) says; rows without one stay once."""
-    columns = docs.columns
-    uses = rates.select("doc_id", copies(F.col("rate"), F.col("doc_id")).alias("uses_of_row"))
-    mixed = docs.join(uses, "doc_id", "left").withColumn("uses_of_row", F.coalesce("uses_of_row", F.lit(1)))
-    return mixed.withColumn("use_number", F.explode(F.expr("array_repeat(0, uses_of_row)"))).select(columns)
+    rows = docs.select(F.col("doc_id"), F.struct("*").alias("row"))
+    uses = rates.select("doc_id", copies(F.col("rate"), F.col("doc_id")).alias("uses"))
+    mixed = rows.join(uses, "doc_id", "left").select("row", F.explode(F.expr("array_repeat(0, coalesce(uses, 1))")))
+    return mixed.select("row.*")
