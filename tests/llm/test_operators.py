@@ -286,7 +286,7 @@ def test_lexicon_holds_every_term(spark, count):
     others = [draw.randrange(-(1 << 63), 1 << 63) for _ in range(2_000)]
     known = fingerprints.placed(held)
     terms = spark.createDataFrame([(held[at : at + 500] + others[at : at + 500],) for at in range(0, 21_000, 500)], "t array<bigint>")
-    got = [x for r in terms.select(F.filter("t", known.holds).alias("t")).collect() for x in r.t]
+    got = [x for r in terms.select(F.filter("t", lambda term: known.holds(known.places, term)).alias("t")).collect() for x in r.t]
     assert sorted(got) == sorted(held)
 
 

@@ -20,28 +20,30 @@ SIZES, EACH = 6, 8
 PARTS = SIZES * EACH
 #: Texts with fewer lexicon terms than this are fingerprinted by all their terms.
 LEAST = 3
-#: A term lies at one of these places of the lexicon: those that its hash gives when shifted by so many bits.
+#: The lexicon is a table of several levels, each half as long as the one before it. On each, a term has the place that
+#: its hash gives when shifted by so many bits.
 SHIFTS = (0, 13, 26, 39, 47)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Hashes of terms as a constant array of several levels of ``size`` places, with 0 where there is none."""
+    """Hashes of terms as a constant array, with 0 where there is none; the first level has ``size`` places."""
 
     places: Column
-    levels: int
     size: int
 
-    def holds(self, term: Column) -> Column:
-        """Whether a term, given by its hash, is in the lexicon: one look at each level."""
+    def holds(self, places: Column, term: Column) -> Column:
+        """Whether a term, given by its hash, is in ``places``, the lexicon's own: one look at each level."""
         found = F.lit(False)
-        for level in range(self.levels):
-            found = found | (F.get(self.places, F.lit(level * self.size) + _place(term, level, self.size)) == term)
+        for level, shift in enumerate(SHIFTS):
+            place = F.shiftright(term, shift).bitwiseAND(F.lit((self.size >> level) - 1)).cast("int")
+            found = found | (F.get(places, place + _start(level, self.size)) == term)
         return found
 
 
-def _place(term: Column, level: int, size: int) -> Column:
-    return F.shiftright(term, SHIFTS[level]).bitwiseAND(F.lit(size - 1)).cast("int")
+def _start(level: int, size: int) -> int:
+    """The first place of a level: all earlier levels together."""
+    return 2 * size - (2 * size >> level)
 
 
 def terms(text: Column) -> Column:
@@ -63,19 +65,17 @@ def lexicon(docs: DataFrame, least: float = 0.002, most: float = 0.05) -> Lexico
 
 def placed(hashes: list[int]) -> Lexicon:
     """A lexicon of these hashes. A term takes its place on the first level where that is free."""
-    size = 1 << (2 * len(hashes)).bit_length()
+    size = 1 << max(6, len(hashes).bit_length())
     while True:
-        levels = [[0] * size for _ in SHIFTS]
+        table = [0] * _start(len(SHIFTS), size)
         for term in hashes:
-            places = [(term >> shift) & (size - 1) for shift in SHIFTS]
-            free = next((level for level, place in enumerate(places) if not levels[level][place]), None)
+            places = (_start(level, size) + ((term >> shift) & ((size >> level) - 1)) for level, shift in enumerate(SHIFTS))
+            free = next((place for place in places if not table[place]), None)
             if free is None:
                 break
-            levels[free][places[free]] = term
+            table[free] = term
         else:
-            used = [level for level in levels if any(level)] or levels[:1]
-            text = ",".join(str(term) for level in used for term in level)
-            return Lexicon(F.split(F.lit(text), ",").cast("array<bigint>"), len(used), size)
+            return Lexicon(F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>"), size)
         size *= 2
 
 
@@ -91,9 +91,9 @@ def fingerprint(text: Column, known: Lexicon) -> Column:
         return F.when(F.size(picked) >= LEAST, _parts(picked)).otherwise(F.array_repeat(whole, PARTS))
 
     hashes = F.sort_array(F.transform(terms(text), lambda term: F.xxhash64(term)))
-    return _with(hashes, lambda hashes: _with(
-        F.filter(hashes, known.holds), lambda picked: of(hashes, picked)
-    ))
+    return _with(known.places, lambda places: _with(hashes, lambda hashes: _with(
+        F.filter(hashes, lambda term: known.holds(places, term)), lambda picked: of(hashes, picked)
+    )))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
