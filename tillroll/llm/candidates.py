@@ -4,12 +4,13 @@ A candidate search puts every member that could match into the group of a leader
 the links at or above a Jaccard similarity are found without listing the pairs of a group:
 first each member is compared with its leader, which joins groups of copies at once; then
 only groups whose members still lie in different components are compared whole, in square
-blocks of bounded size, as products of membership matrices.
+blocks of bounded size, as products of membership matrices. Small blocks share a product.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from tillroll.session import cut_lineage
 BLOCK = 500
 #: Columns of the membership matrix multiplied at once.
 SLAB = 4096
+#: Members of small blocks compared in one product.
+RUN = 64
 
 
 def similar(shared: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -62,9 +65,10 @@ def group_components(groups: DataFrame, texts: DataFrame, percent: int, as_sets:
     parted = members.groupBy("leader").agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
     parted = parted.where("lo < hi").select("leader", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     blocks = in_blocks(members.join(parted, "leader"), "id").join(texts, "id")
-    more = blocks.groupBy("leader", "low", "high").applyInArrow(
-        lambda table: _block_links(table, percent, as_sets), "a bigint, b bigint"
-    )
+    # Most blocks have a few members, so a task reads them in order and compares many at once.
+    key = ["leader", "low", "high"]
+    ordered = blocks.select(*key, "id", "text").repartition(*key).sortWithinPartitions(*key, "id")
+    more = ordered.mapInArrow(lambda batches: _sorted_links(batches, percent, as_sets), "a bigint, b bigint")
     more = cut_lineage(more.distinct())
     if more.isEmpty():
         return found
@@ -94,9 +98,10 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, SLAB):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, columns, SLAB):
         part = slice(*np.searchsorted(column, [first, first + SLAB]))
-        matrix = np.zeros((len(sets), SLAB), np.float32)
+        matrix = np.zeros((len(sets), min(SLAB, columns - first)), np.float32)
         matrix[owner[part], column[part] - first] = 1
         shared += matrix @ matrix.T
     np.fill_diagonal(shared, [len(x) for x in sets])
@@ -113,12 +118,50 @@ def lowest_reachable(linked: np.ndarray) -> np.ndarray:
         lowest = new
 
 
-def _block_links(table: pa.Table, percent: int, as_sets: TextSets) -> pa.Table:
-    """Link each row of a block to the smallest id it reaches within the block."""
-    table = table.sort_by("id")
-    ids = table["id"].to_numpy()
-    sets = [one for chunk in table["text"].chunks for one in as_sets(chunk)]
-    sizes = np.array([len(x) for x in sets])
-    linked = similar(shared_counts(sets), sizes[:, None], sizes[None, :], percent)
-    low = ids[lowest_reachable(linked)]
-    return pa.table({"a": ids[low < ids], "b": low[low < ids]})
+def _sorted_links(batches: Iterator[pa.RecordBatch], percent: int, as_sets: TextSets) -> Iterator[pa.RecordBatch]:
+    """The links of all blocks in rows sorted by leader, low, high and id; a block may go on in the next batch."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        starts = _block_starts(table)
+        yield _block_links(table.slice(0, starts[-1]), starts[:-1], percent, as_sets)
+        rest = table.slice(starts[-1])
+    if rest is not None:
+        yield _block_links(rest, _block_starts(rest), percent, as_sets)
+
+
+def _block_starts(table: pa.Table) -> np.ndarray:
+    """The first row of each block."""
+    new = np.zeros(len(table), bool)
+    new[:1] = True
+    for name in ("leader", "low", "high"):
+        value = table[name].to_numpy()
+        new[1:] |= value[1:] != value[:-1]
+    return np.flatnonzero(new)
+
+
+def _block_links(table: pa.Table, starts: np.ndarray, percent: int, as_sets: TextSets) -> pa.RecordBatch:
+    """Link each row of a block to the smallest id it reaches within the block.
+
+    Blocks are taken together up to ``RUN`` rows; a larger one is taken alone.
+    """
+    ids, edges = table["id"].to_numpy(), np.append(starts, len(table))
+    block = np.repeat(np.arange(len(starts)), np.diff(edges))
+    sets = chain.from_iterable(as_sets(chunk) for chunk in table["text"].chunks)
+    a, b, first = [ids[:0]], [ids[:0]], 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(edges, edges[first] + RUN, "right")) - 1)
+        rows = slice(edges[first], edges[last])
+        members = list(islice(sets, int(edges[last] - edges[first])))
+        sizes = np.array([len(x) for x in members])
+        linked = similar(shared_counts(members), sizes[:, None], sizes[None, :], percent)
+        linked &= block[rows, None] == block[None, rows]
+        own = ids[rows]
+        low = own[lowest_reachable(linked)]
+        a.append(own[low < own])
+        b.append(low[low < own])
+        first = last
+    return pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})

@@ -30,15 +30,15 @@ _NONE = np.uint64(2**64 - 1)
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Line number and hash of every shingle; a line shorter than one is a shingle of its own."""
     padded = np.concatenate([data, np.zeros(SHINGLE, np.uint8)])
-    packed = np.lib.stride_tricks.sliding_window_view(padded, SHINGLE)[: len(data)]
-    packed = np.ascontiguousarray(packed).view(np.uint64).ravel()
+    # One 64-bit number from every byte on.
+    packed = np.ndarray(len(data), np.uint64, padded, strides=(1,))
     sizes = np.diff(offsets)
     counts = np.where(sizes > 0, np.maximum(1, sizes - SHINGLE + 1), 0)
+    first = np.cumsum(counts) - counts
     owner = np.repeat(np.arange(len(sizes)), counts)
-    start = np.arange(len(owner)) + np.repeat(offsets[:-1] - (np.cumsum(counts) - counts), counts)
-    packed = packed[start]
-    short = np.minimum(sizes, SHINGLE)[owner] < SHINGLE
-    packed[short] &= (np.uint64(1) << (sizes[owner[short]].astype(np.uint64) * np.uint64(8))) - np.uint64(1)
+    packed = packed[np.arange(len(owner)) + np.repeat(offsets[:-1] - first, counts)]
+    short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE))
+    packed[first[short]] &= (np.uint64(1) << (sizes[short].astype(np.uint64) * np.uint64(8))) - np.uint64(1)
     return owner, mix(packed)
 
 
@@ -67,7 +67,12 @@ def line_sets(lines: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each line."""
     for _, data, offsets in text_chunks(lines):
         owner, hashes = _shingles(data, offsets)
-        yield from map(np.unique, np.split(hashes, np.searchsorted(owner, np.arange(1, len(offsets) - 1))))
+        bounds = np.searchsorted(owner, np.arange(len(offsets))).tolist()
+        for start, end in zip(bounds, bounds[1:], strict=False):
+            hashes[start:end].sort()
+        keep = np.ones(len(hashes), bool)
+        keep[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        yield from np.split(hashes[keep], np.searchsorted(owner[keep], np.arange(1, len(offsets) - 1)))
 
 
 def _text_id(text: Column) -> Column:
