@@ -79,6 +79,12 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark):
     assert line_dedup.drop_duplicate_lines(docs.limit(0)).collect() == []
 
 
+def test_line_dedup_cuts_each_text_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one line\nanother"), (2, "one line")], DOC)
+    line_dedup.drop_duplicate_lines(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_deduplication_keeps_one_of_repeated_rows(spark):
     line, other, third = (" ".join(words(i, 30)) for i in (1, 2, 3))
     rows = [(2, f"{line}\n{other}")] * 5 + [(2, f"{third}\nlast words")] + [(3, None)] * 4 + [(4, "")] + [(1, line)] * 2

@@ -176,8 +176,9 @@ def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             out.append(left)
         return pa.array(out, pa.string())
 
-    out = _one_of_each(rows).join(dropped, ["doc_id", "text_id"], "left")
-    out = out.withColumn("left", without(F.when(F.col("dropped").isNotNull(), text), "dropped")).where("left is not null")
+    # Spark would run a deterministic function once for the column and once more for the filter, in workers of their own.
+    left = without.asNondeterministic()(F.when(F.col("dropped").isNotNull(), text), "dropped")
+    out = _one_of_each(rows).join(dropped, ["doc_id", "text_id"], "left").withColumn("left", left).where("left is not null")
     changed = {"text": F.col("left"), "n_chars": F.length("left").cast("bigint")}
     own = [(name, F.col(f"row.`{name}`")) for name in docs.columns]
     return out.select(*(F.when(F.col("dropped").isNull(), x).otherwise(changed.get(name, x)).alias(name) for name, x in own))
